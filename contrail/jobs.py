@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.plans import bronze, gold, silver
+from contrail.plans import (
+    bronze, gold, history, ingest, ml, network, quality, reports, silver, weather,
+)
 from contrail.plans.models import Layers
+from contrail.session import new_work_dir
 
 
 # Bronze ---------------------------------------------------------------------------
@@ -88,3 +91,263 @@ def weather_asof(spark: SparkSession, root: str) -> DataFrame:
     """Backward as-of match of each flight's cutoff to airport weather."""
     layers = Layers(spark, root)
     return gold.weather_asof(layers.flight_snapshots, layers.weather_observations)
+
+
+# Reports over current states ------------------------------------------------------
+
+
+
+def delay_by_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Flights, mean delay and delayed and cancelled shares per departure airport."""
+    return reports.delay_by_airport(Layers(spark, root).latest_flight)
+
+
+def cancellation_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled share per departure airport and scheduled day."""
+    return reports.cancellation_trend(Layers(spark, root).latest_flight)
+
+
+def weather_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Delay-label rate per weather condition at the cutoff."""
+    return reports.weather_impact(Layers(spark, root).training_rows)
+
+
+def airline_ontime_performance(spark: SparkSession, root: str) -> DataFrame:
+    """On-time share per airline and day, ranked within the day."""
+    return reports.airline_ontime_performance(Layers(spark, root).latest_flight)
+
+
+def hourly_departure_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Departures and delayed share by weekday and hour per airport."""
+    return reports.hourly_departure_profile(Layers(spark, root).latest_flight)
+
+
+def route_delay_top_k(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 routes with the highest mean delay among routes with 30+ flights."""
+    return reports.route_delay_top_k(Layers(spark, root).latest_flight)
+
+
+def flight_route_coords(spark: SparkSession, root: str) -> DataFrame:
+    """Origin and destination coordinates of each current flight."""
+    layers = Layers(spark, root)
+    return reports.flight_route_coords(layers.latest_flight, layers.airport_directory)
+
+
+def route_distance_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Great-circle distance and delay figures per route."""
+    layers = Layers(spark, root)
+    return reports.route_distance_stats(layers.latest_flight, layers.airport_directory)
+
+
+def delay_trend_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Daily delayed share with trailing seven-day sums per airport."""
+    return reports.delay_trend_7d(Layers(spark, root).latest_flight)
+
+
+def airport_day_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Daily weather summary per airport."""
+    return weather.airport_day_weather(Layers(spark, root).weather_observations)
+
+
+def airport_day_board(spark: SparkSession, root: str) -> DataFrame:
+    """Daily departures board joined with that day's weather."""
+    layers = Layers(spark, root)
+    return reports.airport_day_board(layers.latest_flight,
+                                     weather.airport_day_weather(layers.weather_observations))
+
+
+def weather_hourly_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly weather grid per airport with the last observation carried forward."""
+    return weather.weather_hourly_fill(Layers(spark, root).weather_observations)
+
+
+def rolling_weather_features(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing three-hour weather trends per observation."""
+    return weather.rolling_weather_features(Layers(spark, root).weather_observations)
+
+
+def weather_reading_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Landed readings far outside their airport's usual range."""
+    return weather.weather_reading_outliers(Layers(spark, root).raw_weather)
+
+
+def approx_distinct_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct flight counts per airport and day."""
+    return reports.approx_distinct_flights(Layers(spark, root).flight_snapshots)
+
+
+def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate delay percentiles per airport."""
+    return reports.approx_delay_quantiles(Layers(spark, root).latest_flight)
+
+
+# Flight history -------------------------------------------------------------------
+
+def status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes of each flight in load order."""
+    return history.status_history(Layers(spark, root).flight_snapshots)
+
+
+def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of status transitions between consecutive snapshots."""
+    return history.status_transition_counts(Layers(spark, root).flight_snapshots)
+
+
+def snapshot_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how early each flight was observed."""
+    return history.snapshot_coverage(Layers(spark, root).flight_snapshots)
+
+
+def delay_announce_lead(spark: SparkSession, root: str) -> DataFrame:
+    """How long before departure a delay was first shown."""
+    return history.delay_announce_lead(Layers(spark, root).flight_snapshots)
+
+
+def _load_time_bounds(layers: Layers) -> tuple:
+    """Earliest and latest load time over both landed tables (two scalars)."""
+    both = (layers.raw_departures.select("loaded_at")
+            .unionByName(layers.raw_weather.select("loaded_at")))
+    row = both.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def latest_flight_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Flight states as known midway through the loaded history."""
+    layers = Layers(spark, root)
+    lo, hi = _load_time_bounds(layers)
+    as_of = lo + (hi - lo) / 2 if lo is not None else hi
+    return history.latest_flight_as_of(layers.flight_snapshots, as_of)
+
+
+def aircraft_rotations(spark: SparkSession, root: str) -> DataFrame:
+    """Each aircraft's legs per day with turnaround and inbound delay."""
+    layers = Layers(spark, root)
+    return history.aircraft_rotations(
+        silver.latest_flight_from_bronze(layers.bronze_flights, extra_columns=["aircraft__reg"]))
+
+
+# Network --------------------------------------------------------------------------
+
+def route_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Airport groups connected by flown routes."""
+    return network.route_network_components(Layers(spark, root).latest_flight)
+
+
+def airport_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Flight-weighted PageRank of airports."""
+    return network.airport_rank(Layers(spark, root).latest_flight)
+
+
+# Quality --------------------------------------------------------------------------
+
+def _models(layers: Layers) -> dict[str, DataFrame]:
+    return {"flight_snapshots": layers.flight_snapshots, "latest_flight": layers.latest_flight,
+            "weather_observations": layers.weather_observations,
+            "latest_weather": layers.latest_weather, "training_rows": layers.training_rows}
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Failing not-null tests of the silver and gold models."""
+    return quality.check_not_null(_models(Layers(spark, root)))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicated values of the single-column uniqueness tests."""
+    return quality.check_unique(_models(Layers(spark, root)))
+
+
+def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicated combinations of the multi-column uniqueness tests."""
+    return quality.check_unique_combination(_models(Layers(spark, root)))
+
+
+def model_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The whole declarative test suite, one row per test."""
+    return quality.model_tests(_models(Layers(spark, root)))
+
+
+def check_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Freshness gate evaluated at the latest load time in the tables."""
+    layers = Layers(spark, root)
+    _, now = _load_time_bounds(layers)
+    return quality.check_freshness(layers.flight_snapshots, layers.weather_observations, now)
+
+
+def recent_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded within 75 minutes of the latest load time, per silver source."""
+    layers = Layers(spark, root)
+    _, now = _load_time_bounds(layers)
+    return quality.recent_row_count(layers.flight_snapshots, layers.weather_observations, now)
+
+
+def require_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Required columns missing from the landed inputs."""
+    layers = Layers(spark, root)
+    return quality.require_columns(spark, {"raw_departures": layers.raw_departures,
+                                           "raw_weather": layers.raw_weather,
+                                           "airport_directory": layers.airport_directory})
+
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated rows per landed table."""
+    layers = Layers(spark, root)
+    return quality.duplicate_rows_report({"raw_departures": layers.raw_departures,
+                                          "raw_weather": layers.raw_weather})
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and blank counts per fetch date and column of landed departures."""
+    return quality.null_profile(Layers(spark, root).raw_departures)
+
+
+def load_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch-to-load wait of each landed departures file."""
+    return quality.load_latency_report(Layers(spark, root).raw_departures)
+
+
+# Ingest ---------------------------------------------------------------------------
+
+def departures_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Flattened, stamped departure records from the provider payloads."""
+    return ingest.departure_records(Layers(spark, root).departure_payloads)
+
+
+def weather_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """One landed weather row per usable weather payload."""
+    return ingest.weather_rows(Layers(spark, root).weather_payloads)
+
+
+def airports_in_use(spark: SparkSession, root: str) -> DataFrame:
+    """Directory airports mentioned by landed departures."""
+    layers = Layers(spark, root)
+    return ingest.airports_in_use(layers.raw_departures, layers.airport_directory)
+
+
+def archive_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Departure payloads as keyed objects with metadata."""
+    return ingest.archive_objects(Layers(spark, root).departure_payloads)
+
+
+def payload_field_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields carried by departure records, against the landed schema."""
+    return ingest.payload_field_drift(Layers(spark, root).departure_payloads)
+
+
+def stage_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files with rows still waiting to be loaded."""
+    layers = Layers(spark, root)
+    return ingest.stage_listing(layers.raw_departures, layers.raw_weather)
+
+
+def raw_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Lineage metadata per landed batch."""
+    layers = Layers(spark, root)
+    return ingest.raw_lineage(layers.raw_departures, layers.raw_weather)
+
+
+# Models ---------------------------------------------------------------------------
+
+def delay_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Delay probabilities for held-out flights from a model trained on earlier ones."""
+    layers = Layers(spark, root)
+    return ml.train_and_score(layers.training_rows, new_work_dir(spark, "delay_classifier"))
