@@ -191,3 +191,103 @@ def verify_loads(bronze_flights_df: DataFrame, bronze_weather_df: DataFrame) ->
     """Row count and latest load time of both bronze tables, one row each."""
     return (load_summary(bronze_flights_df, "FLIGHTS")
             .unionByName(load_summary(bronze_weather_df, "WEATHER")))
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests to check the
+# Spark plans independently. Each constant is a complete query.
+
+_UTC_RE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2})(:\d{2})?Z?$"
+_LOCAL_RE = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2})(:\d{2})?([+-])(\d{2}):(\d{2})$"
+
+
+def duckdb_parse_utc(col: str) -> str:
+    """DuckDB expression parsing UTC text like ``parse_utc_time``."""
+    g = [f"regexp_extract({col}, '{_UTC_RE}', {i})" for i in (1, 2, 3)]
+    return (f"CASE WHEN regexp_matches({col}, '{_UTC_RE}') THEN TRY_CAST({g[0]} || ' ' || {g[1]}"
+            f" || CASE WHEN {g[2]} = '' THEN ':00' ELSE {g[2]} END AS TIMESTAMP) END")
+
+
+def _duckdb_local(col: str) -> tuple[str, str]:
+    g = [f"regexp_extract({col}, '{_LOCAL_RE}', {i})" for i in range(1, 7)]
+    ok = f"regexp_matches({col}, '{_LOCAL_RE}')"
+    instant = (f"CASE WHEN {ok} THEN TRY_CAST({g[0]} || ' ' || {g[1]} || CASE WHEN {g[2]} = '' "
+               f"THEN ':00' ELSE {g[2]} END || {g[3]} || {g[4]} || ':' || {g[5]} AS TIMESTAMPTZ) END")
+    offset = (f"CASE WHEN {ok} THEN CAST((CASE WHEN {g[3]} = '-' THEN -1 ELSE 1 END) * "
+              f"(CAST({g[4]} AS INTEGER) * 60 + CAST({g[5]} AS INTEGER)) AS INTEGER) END")
+    return instant, offset
+
+
+def _duckdb_hash(parts: list[str]) -> str:
+    joined = ", ".join(f"coalesce(CAST({p} AS VARCHAR), '')" for p in parts)
+    return f"unhex(sha256(concat_ws('|', {joined})))"
+
+
+def _duckdb_time_text(expr: str) -> str:
+    return f"strftime({expr}, '%Y-%m-%d %H:%M:%S.%g')"
+
+
+_SCHED = duckdb_parse_utc("movement__scheduledTime__utc")
+_SCHED_LOCAL, _SCHED_OFFSET = _duckdb_local("movement__scheduledTime__local")
+_SV_NUMBER = "CAST(TRY_CAST(schema_version AS DECIMAL(38,0)) AS BIGINT)"
+
+BRONZE_FLIGHTS_SQL = f"""
+SELECT number, callSign, status, codeshareStatus, isCargo, departure_airport_iata,
+       window_start_utc, window_end_utc, source, {_SV_NUMBER} AS schema_version,
+       CASE WHEN regexp_matches(sched_dep_date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+            THEN TRY_CAST(sched_dep_date AS DATE) END AS sched_dep_date,
+       movement__airport__iata,
+       {_SCHED} AS movement__scheduledTime__utc,
+       {_SCHED_LOCAL} AS movement__scheduledTime__local,
+       {_SCHED_OFFSET} AS movement__scheduledTime__local_offset_min,
+       {duckdb_parse_utc("movement__revisedTime__utc")} AS movement__revisedTime__utc,
+       {duckdb_parse_utc("movement__runwayTime__utc")} AS movement__runwayTime__utc,
+       movement__quality, airline__iata, airline__name, airline__icao, aircraft__reg,
+       source_file, loaded_at,
+       {_duckdb_hash(["number", "callSign", "departure_airport_iata", "movement__airport__iata",
+                      _duckdb_time_text(_SCHED), _duckdb_time_text("window_start_utc"),
+                      _duckdb_time_text("window_end_utc")])} AS row_hash
+FROM raw_departures
+WHERE loaded_at IS NOT NULL
+  AND (schema_version IS NULL OR {_SV_NUMBER} IS NOT NULL)
+"""
+
+LOAD_BRONZE_FLIGHTS_SQL = (
+    "SELECT " + ", ".join(LOAD_BRONZE_FLIGHTS_COLUMNS) + f" FROM ({BRONZE_FLIGHTS_SQL}) b")
+
+_OBS = duckdb_parse_utc("obs_ts_utc")
+_READING_FITS = " AND ".join(
+    f"({name} IS NULL OR TRY_CAST({name} AS DECIMAL({p},{s})) IS NOT NULL)"
+    for name, (p, s) in WEATHER_DECIMALS.items())
+
+BRONZE_WEATHER_SQL = f"""
+SELECT airport_code, lat, lon, {_OBS} AS obs_ts_utc,
+       {", ".join(f"TRY_CAST({n} AS DECIMAL({p},{s})) AS {n}" for n, (p, s) in WEATHER_DECIMALS.items())},
+       weather_main, weather_desc, city_id, source_file, loaded_at,
+       {_duckdb_hash(["airport_code", _duckdb_time_text(_OBS),
+                      "CAST(TRY_CAST(lat AS DECIMAL(9,6)) AS VARCHAR)",
+                      "CAST(TRY_CAST(lon AS DECIMAL(9,6)) AS VARCHAR)"])} AS row_hash
+FROM raw_weather
+WHERE loaded_at IS NOT NULL AND city_id IS NOT NULL AND {_READING_FITS}
+"""
+
+LOAD_BRONZE_WEATHER_SQL = BRONZE_WEATHER_SQL
+
+REJECT_REPORT_SQL = f"""
+SELECT source_table, source_file, reason, COUNT(*) AS rejected_rows FROM (
+  SELECT 'raw_departures' AS source_table, source_file, 'schema_version' AS reason
+  FROM raw_departures
+  WHERE loaded_at IS NOT NULL AND schema_version IS NOT NULL AND {_SV_NUMBER} IS NULL
+  UNION ALL
+  SELECT 'raw_weather', source_file,
+         CASE WHEN city_id IS NULL THEN 'city_id' ELSE 'overflow' END
+  FROM raw_weather
+  WHERE loaded_at IS NOT NULL AND (city_id IS NULL OR NOT ({_READING_FITS}))
+) r GROUP BY ALL
+"""
+
+VERIFY_LOADS_SQL = f"""
+SELECT 'FLIGHTS' AS table_name, COUNT(*) AS row_count, MAX(loaded_at) AS max_loaded_at
+FROM ({BRONZE_FLIGHTS_SQL}) f
+UNION ALL
+SELECT 'WEATHER', COUNT(*), MAX(loaded_at) FROM ({BRONZE_WEATHER_SQL}) w
+"""

@@ -15,6 +15,7 @@ from contrail.functions.text import (
 )
 from contrail.functions.time import minutes_between
 from contrail.operators.latest import latest_by
+from contrail.plans.bronze import BRONZE_FLIGHTS_SQL, BRONZE_WEATHER_SQL
 
 SNAPSHOT_COLUMNS = [
     "flight_key", "loaded_at_ts_utc", "departure_airport_iata", "arrival_airport_iata",
@@ -129,3 +130,84 @@ def weather_observations(bronze: DataFrame) -> DataFrame:
 def latest_weather(observations: DataFrame) -> DataFrame:
     """The newest observation of each airport."""
     return latest_by(observations, ["airport_iata"], LATEST_WEATHER_ORDER).select(*observations.columns)
+
+
+# Reference SQL (DuckDB), used by the tests. Each constant is a complete query.
+
+_TITLE_CASE = ("CASE WHEN status IS NULL THEN NULL ELSE array_to_string(list_transform("
+               "string_split(trim(status), ''), lambda ch, i: CASE WHEN i = 1 OR NOT "
+               "regexp_matches(string_split(trim(status), '')[i - 1], '^\\p{L}$') "
+               "THEN upper(ch) ELSE lower(ch) END), '') END")
+_STATUS = ("CASE lower(trim(status)) WHEN 'expected' THEN 'scheduled' WHEN 'scheduled' THEN "
+           "'scheduled' WHEN 'delayed' THEN 'delayed' WHEN 'departed' THEN 'departed' "
+           "WHEN 'cancelled' THEN 'cancelled' WHEN 'canceled' THEN 'cancelled' "
+           "WHEN 'arrived' THEN 'arrived' ELSE 'other' END")
+_NUMBER = "replace(upper(trim(number)), ' ', '')"
+_BEST = "coalesce(movement__revisedTime__utc, movement__scheduledTime__utc)"
+
+CLEAN_FLIGHTS_SQL = f"""
+SELECT upper(trim(departure_airport_iata)) || '|' || {_NUMBER} || '|'
+         || strftime(movement__scheduledTime__utc, '%Y%m%d%H%M') AS flight_key,
+       loaded_at AS loaded_at_ts_utc,
+       upper(trim(departure_airport_iata)) AS departure_airport_iata,
+       upper(trim(movement__airport__iata)) AS arrival_airport_iata,
+       {_NUMBER} AS flight_number_clean,
+       upper(trim(airline__iata)) AS airline_iata,
+       upper(trim(airline__icao)) AS airline_icao,
+       trim(airline__name) AS airline_name,
+       {_TITLE_CASE} AS status_raw,
+       {_STATUS} AS status_normalized,
+       isCargo AS is_cargo, trim(source) AS source, schema_version,
+       window_start_utc AS window_start_ts_utc, window_end_utc AS window_end_ts_utc,
+       movement__scheduledTime__utc AS sched_dep_ts_utc,
+       movement__revisedTime__utc AS revised_dep_ts_utc,
+       movement__runwayTime__utc AS runway_ts_utc,
+       {_BEST} AS dep_best_ts_utc,
+       CAST((epoch(date_trunc('minute', {_BEST}))
+             - epoch(date_trunc('minute', movement__scheduledTime__utc))) / 60 AS BIGINT)
+         AS dep_delay_min,
+       source_file, row_hash, aircraft__reg
+FROM ({BRONZE_FLIGHTS_SQL}) b
+WHERE movement__scheduledTime__utc IS NOT NULL
+"""
+
+_SNAPSHOT_LIST = ", ".join(SNAPSHOT_COLUMNS)
+
+FLIGHT_SNAPSHOTS_SQL = f"""
+SELECT {_SNAPSHOT_LIST} FROM ({CLEAN_FLIGHTS_SQL}) c
+QUALIFY row_number() OVER (PARTITION BY flight_key, loaded_at_ts_utc
+                           ORDER BY row_hash DESC NULLS FIRST, source_file DESC NULLS FIRST) = 1
+"""
+
+LATEST_FLIGHT_SQL = f"""
+SELECT * FROM ({FLIGHT_SNAPSHOTS_SQL}) s
+QUALIFY row_number() OVER (PARTITION BY flight_key
+                           ORDER BY loaded_at_ts_utc DESC NULLS FIRST,
+                                    window_end_ts_utc DESC NULLS FIRST,
+                                    source_file DESC NULLS FIRST) = 1
+"""
+
+CLEAN_WEATHER_SQL = f"""
+SELECT upper(trim(airport_code)) AS airport_iata, obs_ts_utc,
+       lat AS airport_latitude, lon AS airport_longitude, loaded_at AS loaded_at_ts_utc,
+       temp_c, feels_like_c, pressure, humidity, wind_speed AS wind_speed_mps, wind_deg,
+       visibility AS visibility_m, weather_main AS condition_main,
+       weather_desc AS condition_description, city_id, source_file, row_hash
+FROM ({BRONZE_WEATHER_SQL}) b
+WHERE airport_code IS NOT NULL AND obs_ts_utc IS NOT NULL
+"""
+
+WEATHER_OBSERVATIONS_SQL = f"""
+SELECT * FROM ({CLEAN_WEATHER_SQL}) c
+QUALIFY row_number() OVER (PARTITION BY airport_iata, obs_ts_utc
+                           ORDER BY loaded_at_ts_utc DESC NULLS FIRST, row_hash DESC NULLS FIRST,
+                                    source_file DESC NULLS FIRST) = 1
+"""
+
+LATEST_WEATHER_SQL = f"""
+SELECT * FROM ({WEATHER_OBSERVATIONS_SQL}) o
+QUALIFY row_number() OVER (PARTITION BY airport_iata
+                           ORDER BY obs_ts_utc DESC NULLS FIRST,
+                                    loaded_at_ts_utc DESC NULLS FIRST,
+                                    row_hash DESC NULLS FIRST, source_file DESC NULLS FIRST) = 1
+"""
