@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.time import shift_minutes, whole_minutes_between
 from contrail.operators.latest import latest_by
+from contrail.plans.silver import CLEAN_FLIGHTS_SQL, FLIGHT_SNAPSHOTS_SQL
 
 DELAY_THRESHOLD_MIN = 15
 HORIZON_MINUTES = 360
@@ -105,3 +106,65 @@ def aircraft_rotations(latest_with_reg: DataFrame) -> DataFrame:
         whole_minutes_between(F.col("sched_dep_ts_utc"), F.lead("sched_dep_ts_utc").over(w))
         .alias("next_sched_gap_min"),
         F.lag("dep_delay_min").over(w).alias("prev_delay_min"))
+
+
+# Reference SQL (DuckDB), used by the tests.
+
+_SNAPS = f"(SELECT * FROM ({FLIGHT_SNAPSHOTS_SQL}) s WHERE flight_key IS NOT NULL)"
+
+STATUS_HISTORY_SQL = f"""
+WITH p AS (SELECT *, lag(status_normalized) OVER (PARTITION BY flight_key
+                                                  ORDER BY loaded_at_ts_utc) AS prev_status
+           FROM {_SNAPS} s)
+SELECT flight_key, loaded_at_ts_utc, prev_status, status_normalized, dep_delay_min,
+       CAST(row_number() OVER (PARTITION BY flight_key ORDER BY loaded_at_ts_utc) AS INTEGER)
+         AS change_no
+FROM p WHERE prev_status IS NULL OR prev_status <> status_normalized
+"""
+
+STATUS_TRANSITION_COUNTS_SQL = f"""
+WITH p AS (SELECT *, lag(status_normalized) OVER (PARTITION BY flight_key
+                                                  ORDER BY loaded_at_ts_utc) AS prev_status
+           FROM {_SNAPS} s)
+SELECT prev_status AS from_status, status_normalized AS to_status, COUNT(*) AS transitions,
+       COUNT(DISTINCT flight_key) AS flights
+FROM p WHERE prev_status IS NOT NULL AND prev_status <> status_normalized GROUP BY 1, 2
+"""
+
+SNAPSHOT_COVERAGE_SQL = f"""
+SELECT flight_key, min(sched_dep_ts_utc) AS sched_dep_ts_utc, COUNT(*) AS snapshots,
+       min(loaded_at_ts_utc) AS first_loaded_at, max(loaded_at_ts_utc) AS last_loaded_at,
+       CAST(trunc((epoch_us(min(sched_dep_ts_utc)) - epoch_us(min(loaded_at_ts_utc)))
+                  / 60000000.0) AS BIGINT) AS first_seen_lead_min,
+       min(loaded_at_ts_utc) <= min(sched_dep_ts_utc) - INTERVAL 180 MINUTE AS seen_by_cutoff
+FROM {_SNAPS} s GROUP BY 1
+"""
+
+DELAY_ANNOUNCE_LEAD_SQL = f"""
+SELECT flight_key, arg_min(sched_dep_ts_utc, loaded_at_ts_utc) AS sched_dep_ts_utc,
+       min(loaded_at_ts_utc) AS first_delay_loaded_at,
+       arg_min(dep_delay_min, loaded_at_ts_utc) AS first_delay_min,
+       CAST(trunc((epoch_us(arg_min(sched_dep_ts_utc, loaded_at_ts_utc))
+                   - epoch_us(min(loaded_at_ts_utc))) / 60000000.0) AS BIGINT) AS announce_lead_min,
+       max(dep_delay_min) AS max_delay_min
+FROM {_SNAPS} s
+WHERE dep_delay_min >= 15 AND loaded_at_ts_utc <= sched_dep_ts_utc + INTERVAL 360 MINUTE
+GROUP BY 1
+"""
+
+AIRCRAFT_ROTATIONS_SQL = f"""
+WITH lf AS (
+  SELECT * FROM ({CLEAN_FLIGHTS_SQL}) c
+  QUALIFY row_number() OVER (PARTITION BY flight_key ORDER BY loaded_at_ts_utc DESC NULLS FIRST,
+                             row_hash DESC NULLS FIRST, source_file DESC NULLS FIRST) = 1),
+legs AS (SELECT *, upper(trim(aircraft__reg)) AS reg FROM lf
+         WHERE flight_key IS NOT NULL AND upper(trim(aircraft__reg)) <> '')
+SELECT reg, flight_key,
+       CAST(row_number() OVER w AS INTEGER) AS leg_no,
+       lead(flight_key) OVER w AS next_flight_key,
+       CAST(trunc((epoch_us(lead(sched_dep_ts_utc) OVER w) - epoch_us(sched_dep_ts_utc))
+                  / 60000000.0) AS BIGINT) AS next_sched_gap_min,
+       lag(dep_delay_min) OVER w AS prev_delay_min
+FROM legs
+WINDOW w AS (PARTITION BY reg, CAST(sched_dep_ts_utc AS DATE) ORDER BY sched_dep_ts_utc, flight_key)
+"""

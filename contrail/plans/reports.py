@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from contrail.functions.numbers import great_circle_km
 from contrail.functions.time import dow_sunday_zero
+from contrail.plans.gold import TRAINING_ROWS_SQL
+from contrail.plans.silver import LATEST_FLIGHT_SQL
+from contrail.plans.weather import AIRPORT_DAY_WEATHER_SQL
 
 DELAY_THRESHOLD_MIN = 15
 TOP_ROUTES = 20
@@ -219,3 +222,120 @@ def approx_delay_quantiles(latest: DataFrame, accuracy: int = 10_000) -> DataFra
                     F.col("_q")[0].cast("long").alias("p50_delay_min"),
                     F.col("_q")[1].cast("long").alias("p90_delay_min"),
                     F.col("_q")[2].cast("long").alias("p99_delay_min")))
+
+
+# Reference SQL (DuckDB), used by the tests.
+
+_LF = f"(SELECT * FROM ({LATEST_FLIGHT_SQL}) lf WHERE flight_key IS NOT NULL)"
+_LF_DEP = f"(SELECT * FROM {_LF} k WHERE departure_airport_iata IS NOT NULL)"
+
+DELAY_BY_AIRPORT_SQL = f"""
+SELECT departure_airport_iata, COUNT(*) AS flights, avg(dep_delay_min) AS avg_delay_min,
+       avg(CASE WHEN dep_delay_min >= 15 THEN 1.0 ELSE 0.0 END) AS delayed_15_share,
+       avg(CASE WHEN status_normalized = 'cancelled' THEN 1.0 ELSE 0.0 END) AS cancelled_share
+FROM {_LF_DEP} f GROUP BY 1
+"""
+
+CANCELLATION_TREND_SQL = f"""
+SELECT departure_airport_iata, CAST(sched_dep_ts_utc AS DATE) AS sched_date, COUNT(*) AS flights,
+       count_if(status_normalized = 'cancelled') AS cancelled,
+       count_if(status_normalized = 'cancelled') / COUNT(*) AS cancelled_share
+FROM {_LF_DEP} f GROUP BY 1, 2
+"""
+
+WEATHER_IMPACT_SQL = f"""
+SELECT condition_main, COUNT(*) AS flights, count_if(is_delayed_15 = 1) AS delayed,
+       count_if(is_delayed_15 = 1) / COUNT(*) AS delay_rate, avg(temp_c) AS avg_temp_c
+FROM ({TRAINING_ROWS_SQL}) t WHERE flight_key IS NOT NULL GROUP BY 1
+"""
+
+AIRLINE_ONTIME_PERFORMANCE_SQL = f"""
+WITH d AS (
+  SELECT airline_iata, CAST(sched_dep_ts_utc AS DATE) AS sched_date, COUNT(*) AS flights,
+         count_if(status_normalized = 'cancelled') AS cancelled,
+         count_if(status_normalized <> 'cancelled' AND dep_delay_min < 15) AS on_time,
+         avg(CASE WHEN status_normalized <> 'cancelled' THEN dep_delay_min END) AS avg_delay_min
+  FROM {_LF} f WHERE airline_iata IS NOT NULL GROUP BY 1, 2)
+SELECT airline_iata, sched_date, flights, cancelled, on_time,
+       CASE WHEN flights - cancelled > 0 THEN on_time / (flights - cancelled) END AS on_time_share,
+       avg_delay_min,
+       CAST(dense_rank() OVER (PARTITION BY sched_date ORDER BY
+            CASE WHEN flights - cancelled > 0 THEN on_time / (flights - cancelled) END
+            DESC NULLS LAST) AS INTEGER) AS day_rank
+FROM d
+"""
+
+HOURLY_DEPARTURE_PROFILE_SQL = f"""
+SELECT departure_airport_iata, CAST(dayofweek(sched_dep_ts_utc) AS INTEGER) AS dow,
+       CAST(hour(sched_dep_ts_utc) AS INTEGER) AS hour, COUNT(*) AS flights,
+       count_if(dep_delay_min >= 15) AS delayed_15,
+       count_if(dep_delay_min >= 15) / COUNT(*) AS delayed_share
+FROM {_LF_DEP} f GROUP BY 1, 2, 3
+"""
+
+ROUTE_DELAY_TOP_K_SQL = f"""
+WITH r AS (
+  SELECT departure_airport_iata, arrival_airport_iata, COUNT(*) AS flights,
+         avg(dep_delay_min) AS avg_delay_min
+  FROM {_LF_DEP} f
+  WHERE arrival_airport_iata IS NOT NULL AND status_normalized <> 'cancelled'
+  GROUP BY 1, 2 HAVING COUNT(*) >= 30)
+SELECT CAST(row_number() OVER (ORDER BY avg_delay_min DESC, flights DESC,
+            departure_airport_iata, arrival_airport_iata) AS INTEGER) AS rank,
+       departure_airport_iata, arrival_airport_iata, flights, avg_delay_min
+FROM r ORDER BY rank LIMIT 20
+"""
+
+FLIGHT_ROUTE_COORDS_SQL = f"""
+SELECT f.flight_key, f.departure_airport_iata, f.arrival_airport_iata,
+       d.lat AS dep_lat, d.lon AS dep_lon, a.lat AS arr_lat, a.lon AS arr_lon
+FROM {_LF} f
+LEFT JOIN airport_directory d ON d.airport_code = f.departure_airport_iata
+LEFT JOIN airport_directory a ON a.airport_code = f.arrival_airport_iata
+"""
+
+ROUTE_DISTANCE_STATS_SQL = f"""
+WITH r AS (
+  SELECT departure_airport_iata, arrival_airport_iata, COUNT(*) AS flights,
+         avg(dep_delay_min) AS avg_delay_min,
+         avg(CASE WHEN dep_delay_min >= 15 THEN 1.0 ELSE 0.0 END) AS delayed_share
+  FROM {_LF_DEP} f WHERE arrival_airport_iata IS NOT NULL GROUP BY 1, 2),
+c AS (
+  SELECT r.*, d.lat AS la1, d.lon AS lo1, a.lat AS la2, a.lon AS lo2 FROM r
+  LEFT JOIN airport_directory d ON d.airport_code = r.departure_airport_iata
+  LEFT JOIN airport_directory a ON a.airport_code = r.arrival_airport_iata)
+SELECT departure_airport_iata, arrival_airport_iata,
+       CASE WHEN la1 IS NULL OR lo1 IS NULL OR la2 IS NULL OR lo2 IS NULL
+                 OR isnan(la1) OR isnan(lo1) OR isnan(la2) OR isnan(lo2) THEN NULL
+            ELSE 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(la2) - radians(la1)) / 2), 2)
+                 + cos(radians(la1)) * cos(radians(la2))
+                   * pow(sin((radians(lo2) - radians(lo1)) / 2), 2)))) END AS distance_km,
+       flights, avg_delay_min, delayed_share
+FROM c
+"""
+
+_DAILY_SQL = f"""
+SELECT departure_airport_iata, CAST(sched_dep_ts_utc AS DATE) AS sched_date, COUNT(*) AS flights,
+       count_if(dep_delay_min >= 15) AS delayed_15,
+       count_if(status_normalized = 'cancelled') AS cancelled
+FROM {_LF_DEP} f GROUP BY 1, 2
+"""
+
+DELAY_TREND_7D_SQL = f"""
+SELECT departure_airport_iata, sched_date, flights, delayed_15,
+       CAST(sum(flights) OVER w AS BIGINT) AS flights_7d,
+       CAST(sum(delayed_15) OVER w AS BIGINT) AS delayed_7d,
+       sum(delayed_15) OVER w / sum(flights) OVER w AS delayed_share_7d
+FROM ({_DAILY_SQL}) d
+WINDOW w AS (PARTITION BY departure_airport_iata ORDER BY (sched_date - DATE '1970-01-01')
+             RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+AIRPORT_DAY_BOARD_SQL = f"""
+SELECT d.departure_airport_iata, d.sched_date, d.flights, d.delayed_15, d.cancelled,
+       coalesce(w.observations, 0) AS observations, w.dominant_condition,
+       coalesce(w.bad_weather_obs, 0) AS bad_weather_obs
+FROM ({_DAILY_SQL}) d
+LEFT JOIN ({AIRPORT_DAY_WEATHER_SQL}) w
+  ON w.airport_iata = d.departure_airport_iata AND w.obs_date = d.sched_date
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from contrail import jobs
-from contrail.plans import bronze, silver
+from contrail.plans import bronze, gold, history, reports, silver, weather
 from tests.duck import assert_same, assert_same_up_to_ties
 
 CASES = [
@@ -42,3 +42,58 @@ TIE_CASES = [
 def test_matches_reference_sql_up_to_ties(spark, request, which, name, job, sql, ties, candidates):
     root = request.getfixturevalue(which)
     assert_same_up_to_ties(job(spark, root), root, sql, ties, candidates)
+
+
+GOLD_CASES = [
+    ("training_rows", jobs.training_rows, gold.TRAINING_ROWS_SQL),
+    ("training_rows_known_by_cutoff", jobs.training_rows_known_by_cutoff,
+     gold.TRAINING_ROWS_KNOWN_BY_CUTOFF_SQL),
+    ("training_rows_lead_sweep", jobs.training_rows_lead_sweep, gold.TRAINING_ROWS_LEAD_SWEEP_SQL),
+    ("weather_asof", jobs.weather_asof, gold.WEATHER_ASOF_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", GOLD_CASES, ids=[c[0] for c in GOLD_CASES])
+def test_gold_matches_reference_sql(spark, sf001, name, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", GOLD_CASES, ids=[c[0] for c in GOLD_CASES])
+def test_gold_keys_match_reference_sql_on_odd_rows(spark, odd_root, name, job, sql):
+    # Snapshot ties may pick another (equally valid) row, so compare keys and times only.
+    cols = ["flight_key", "cutoff_ts_utc", "wx_obs_ts_utc"]
+    df = job(spark, odd_root)
+    if "lead_min" in df.columns:
+        cols = ["lead_min"] + cols
+    assert_same(df, odd_root, sql, cols)
+
+
+REPORT_CASES = [
+    ("delay_by_airport", jobs.delay_by_airport, reports.DELAY_BY_AIRPORT_SQL),
+    ("cancellation_trend", jobs.cancellation_trend, reports.CANCELLATION_TREND_SQL),
+    ("weather_impact", jobs.weather_impact, reports.WEATHER_IMPACT_SQL),
+    ("airline_ontime_performance", jobs.airline_ontime_performance,
+     reports.AIRLINE_ONTIME_PERFORMANCE_SQL),
+    ("hourly_departure_profile", jobs.hourly_departure_profile, reports.HOURLY_DEPARTURE_PROFILE_SQL),
+    ("route_delay_top_k", jobs.route_delay_top_k, reports.ROUTE_DELAY_TOP_K_SQL),
+    ("flight_route_coords", jobs.flight_route_coords, reports.FLIGHT_ROUTE_COORDS_SQL),
+    ("route_distance_stats", jobs.route_distance_stats, reports.ROUTE_DISTANCE_STATS_SQL),
+    ("delay_trend_7d", jobs.delay_trend_7d, reports.DELAY_TREND_7D_SQL),
+    ("airport_day_board", jobs.airport_day_board, reports.AIRPORT_DAY_BOARD_SQL),
+    ("airport_day_weather", jobs.airport_day_weather, weather.AIRPORT_DAY_WEATHER_SQL),
+    ("weather_hourly_fill", jobs.weather_hourly_fill, weather.WEATHER_HOURLY_FILL_SQL),
+    ("rolling_weather_features", jobs.rolling_weather_features,
+     weather.ROLLING_WEATHER_FEATURES_SQL),
+    ("weather_reading_outliers", jobs.weather_reading_outliers,
+     weather.WEATHER_READING_OUTLIERS_SQL),
+    ("status_history", jobs.status_history, history.STATUS_HISTORY_SQL),
+    ("status_transition_counts", jobs.status_transition_counts, history.STATUS_TRANSITION_COUNTS_SQL),
+    ("snapshot_coverage", jobs.snapshot_coverage, history.SNAPSHOT_COVERAGE_SQL),
+    ("delay_announce_lead", jobs.delay_announce_lead, history.DELAY_ANNOUNCE_LEAD_SQL),
+    ("aircraft_rotations", jobs.aircraft_rotations, history.AIRCRAFT_ROTATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", REPORT_CASES, ids=[c[0] for c in REPORT_CASES])
+def test_report_matches_reference_sql(spark, sf001, name, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
