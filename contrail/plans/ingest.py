@@ -281,3 +281,89 @@ def raw_lineage(raw_departures: DataFrame, raw_weather: DataFrame,
         "parent_key": parent,
     }, caller)
     return batches.select("source_table", "source_file", "rows", meta.alias("lineage"))
+
+
+# Reference SQL (DuckDB), used by the tests.
+
+AIRPORTS_IN_USE_SQL = """
+SELECT DISTINCT c.code AS airport_code, d.lat, d.lon
+FROM (SELECT departure_airport_iata AS code FROM raw_departures
+      UNION ALL SELECT movement__airport__iata FROM raw_departures) c
+JOIN airport_directory d ON d.airport_code = c.code
+WHERE c.code IS NOT NULL AND trim(c.code) <> ''
+"""
+
+STAGE_LISTING_SQL = """
+SELECT source_table, source_file, waiting_rows,
+       TRY_CAST(nullif(regexp_extract(source_file, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1), '') AS DATE) AS dt,
+       TRY_CAST(nullif(regexp_extract(source_file, 'hr=(\\d+)', 1), '') AS INTEGER) AS hr,
+       TRY_CAST(nullif(regexp_extract(source_file, 'min=(\\d+)', 1), '') AS INTEGER) AS min
+FROM (
+  SELECT source_table, source_file, count_if(loaded_at IS NULL) AS waiting_rows FROM (
+    SELECT 'raw_departures' AS source_table, source_file, loaded_at FROM raw_departures
+    UNION ALL SELECT 'raw_weather', source_file, loaded_at FROM raw_weather) a
+  GROUP BY 1, 2) w
+WHERE waiting_rows > 0
+"""
+
+ARCHIVE_PAYLOADS_SQL = """
+WITH p AS (SELECT *, date_trunc('second', fetched_at) AS t FROM departure_payloads)
+SELECT fetch_id,
+       'bronze/departures/dt=' || strftime(t, '%Y-%m-%d') || '/hr=' || strftime(t, '%H')
+         || '/min=' || strftime(t, '%M') || '/departures_' || strftime(t, '%Y%m%dT%H%M%S')
+         || 'Z_' || CAST(fetch_id AS VARCHAR) || '.json' AS object_key,
+       strftime(t, '%Y-%m-%d') AS dt, strftime(t, '%H') AS hr, strftime(t, '%M') AS min,
+       encode(payload) AS body, 'application/json' AS content_type, 'departures' AS meta_source,
+       strftime(t, '%Y-%m-%dT%H:%M:%SZ') AS meta_ingest_ts_utc
+FROM p
+"""
+
+WEATHER_INGEST_SQL = """
+SELECT fetch_id, airport_code, lat, lon, strftime(fetched_at, '%Y-%m-%dT%H:%M:%SZ') AS obs_ts_utc,
+       TRY_CAST(json_extract(payload, '$.main.temp') AS DOUBLE) AS temp_c,
+       TRY_CAST(json_extract(payload, '$.main.feels_like') AS DOUBLE) AS feels_like_c,
+       TRY_CAST(json_extract(payload, '$.main.pressure') AS DOUBLE) AS pressure,
+       TRY_CAST(json_extract(payload, '$.main.humidity') AS DOUBLE) AS humidity,
+       TRY_CAST(json_extract(payload, '$.wind.speed') AS DOUBLE) AS wind_speed,
+       TRY_CAST(json_extract(payload, '$.wind.deg') AS DOUBLE) AS wind_deg,
+       TRY_CAST(json_extract(payload, '$.visibility') AS DOUBLE) AS visibility,
+       json_extract_string(payload, '$.weather[0].main') AS weather_main,
+       json_extract_string(payload, '$.weather[0].description') AS weather_desc,
+       TRY_CAST(json_extract(payload, '$.id') AS BIGINT) AS city_id
+FROM weather_payloads
+WHERE lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)
+  AND (airport_code IS NULL OR trim(airport_code) <> '')
+  AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+"""
+
+_REC_PATHS = {name: "$." + name.replace("__", ".") for name in DEPARTURE_RECORD_FIELDS}
+
+
+def _record_field_sql(name: str) -> str:
+    path = _REC_PATHS[name]
+    if name == "isCargo":
+        return f"TRY_CAST(json_extract(e, '{path}') AS BOOLEAN) AS {name}"
+    if name == "movement__quality":
+        return f"CAST(json_extract(e, '{path}') AS VARCHAR[]) AS {name}"
+    return f"json_extract_string(e, '{path}') AS {name}"
+
+
+DEPARTURES_INGEST_SQL = f"""
+WITH ok AS (
+  SELECT * FROM departure_payloads
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND json_type(payload, '$.departures') = 'ARRAY'
+    AND list_bool_and(list_transform(CAST(json_extract(payload, '$.departures') AS JSON[]),
+                                     lambda x: coalesce(json_type(x) = 'OBJECT', false)))),
+el AS (
+  SELECT fetch_id, airport_code, window_start_utc,
+         unnest(range(len(CAST(json_extract(payload, '$.departures') AS JSON[])))) AS element_pos,
+         payload FROM ok)
+SELECT fetch_id, CAST(element_pos AS INTEGER) AS element_pos,
+       airport_code AS departure_airport_iata, window_start_utc,
+       window_start_utc + INTERVAL 180 MINUTE AS window_end_utc,
+       'departures_api' AS source, '1.0' AS schema_version,
+       strftime(window_start_utc, '%Y-%m-%d') AS sched_dep_date,
+       {", ".join(_record_field_sql(n) for n in DEPARTURE_RECORD_FIELDS)}
+FROM (SELECT *, json_extract(payload, '$.departures[' || element_pos || ']') AS e FROM el) x
+"""

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 from contrail.functions.time import whole_minutes_between
 from contrail.operators import checks
+from contrail.plans.gold import TRAINING_ROWS_SQL
+from contrail.plans.silver import (
+    FLIGHT_SNAPSHOTS_SQL, LATEST_FLIGHT_SQL, LATEST_WEATHER_SQL, WEATHER_OBSERVATIONS_SQL,
+)
+from contrail.sources.raw import RAW_DEPARTURES_SCHEMA
 
 FRESHNESS_MINUTES = 75
 
@@ -159,3 +164,106 @@ def load_latency_report(raw_departures: DataFrame,
     return per_file.select("source_file", "loaded_at", "fetch_ts", "rows",
                            latency.alias("latency_min"),
                            (latency > bound_minutes).alias("is_late"))
+
+
+# Reference SQL (DuckDB), used by the tests.
+
+_MODEL_SQL = {
+    "flight_snapshots": FLIGHT_SNAPSHOTS_SQL,
+    "latest_flight": LATEST_FLIGHT_SQL,
+    "weather_observations": WEATHER_OBSERVATIONS_SQL,
+    "latest_weather": LATEST_WEATHER_SQL,
+    "training_rows": TRAINING_ROWS_SQL,
+}
+_TIME_COLUMNS = {"loaded_at_ts_utc", "obs_ts_utc", "cutoff_ts_utc", "sched_dep_ts_utc"}
+
+
+def _key_text_sql(cols: list[str]) -> str:
+    parts = []
+    for c in cols:
+        text = f"strftime({c}, '%Y-%m-%d %H:%M:%S')" if c in _TIME_COLUMNS else f"CAST({c} AS VARCHAR)"
+        parts.append(f"coalesce({text}, 'NULL')")
+    return " || '|' || ".join(parts)
+
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, count_if({c} IS NULL) AS null_rows "
+    f"FROM ({_MODEL_SQL[m]}) t HAVING count_if({c} IS NULL) > 0"
+    for m, cols in NOT_NULL_TESTS for c in cols)
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+    f"COUNT(*) AS occurrences FROM ({_MODEL_SQL[m]}) t WHERE {c} IS NOT NULL "
+    f"GROUP BY {c} HAVING COUNT(*) > 1"
+    for m, c in UNIQUE_TESTS)
+
+CHECK_UNIQUE_COMBINATION_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, {_key_text_sql(cols)} AS key_text, COUNT(*) AS occurrences "
+    f"FROM ({_MODEL_SQL[m]}) t GROUP BY {', '.join(cols)} HAVING COUNT(*) > 1"
+    for m, cols in UNIQUE_COMBINATION_TESTS)
+
+_TEST_ROWS = (
+    [f"SELECT 'not_null:{m}:{c}' AS test_name, count_if({c} IS NULL) AS failures "
+     f"FROM ({_MODEL_SQL[m]}) t" for m, cols in NOT_NULL_TESTS for c in cols]
+    + [f"SELECT 'unique:{m}:{c}', coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM "
+       f"(SELECT COUNT(*) AS n FROM ({_MODEL_SQL[m]}) t WHERE {c} IS NOT NULL GROUP BY {c}) g"
+       for m, c in UNIQUE_TESTS]
+    + [f"SELECT 'unique_combination:{m}:{'+'.join(cols)}', "
+       f"coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM "
+       f"(SELECT COUNT(*) AS n FROM ({_MODEL_SQL[m]}) t GROUP BY {', '.join(cols)}) g"
+       for m, cols in UNIQUE_COMBINATION_TESTS])
+MODEL_TESTS_SQL = ("SELECT test_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed "
+                   "FROM (" + " UNION ALL ".join(_TEST_ROWS) + ") r")
+
+_NOW_SQL = ("(SELECT max(loaded_at) FROM (SELECT loaded_at FROM raw_departures UNION ALL "
+            "SELECT loaded_at FROM raw_weather) b)")
+
+RECENT_ROW_COUNT_SQL = f"""
+SELECT 'flight_snapshots' AS model,
+       count_if(loaded_at_ts_utc >= {_NOW_SQL} - INTERVAL 75 MINUTE) AS rows_recent,
+       max(loaded_at_ts_utc) AS last_loaded_at
+FROM ({FLIGHT_SNAPSHOTS_SQL}) s
+UNION ALL
+SELECT 'weather_observations',
+       count_if(loaded_at_ts_utc >= {_NOW_SQL} - INTERVAL 75 MINUTE), max(loaded_at_ts_utc)
+FROM ({WEATHER_OBSERVATIONS_SQL}) o
+"""
+
+CHECK_FRESHNESS_SQL = f"""
+SELECT model, rows_recent AS rows_last_75m FROM ({RECENT_ROW_COUNT_SQL}) r WHERE rows_recent = 0
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = """
+SELECT 'raw_departures' AS table_name, (SELECT COUNT(*) FROM raw_departures) AS total_rows,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM raw_departures) d) AS distinct_rows,
+       (SELECT COUNT(*) FROM raw_departures)
+         - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM raw_departures) d) AS repeated_rows
+UNION ALL
+SELECT 'raw_weather', (SELECT COUNT(*) FROM raw_weather),
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM raw_weather) d),
+       (SELECT COUNT(*) FROM raw_weather) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM raw_weather) d)
+"""
+
+
+def _blank_sql(field) -> str:
+    kind = field.dataType.typeName()
+    if kind == "string":
+        return f"count_if(coalesce(trim({field.name}) = '', false))"
+    if kind == "array":
+        return f"count_if(coalesce(len({field.name}) = 0, false))"
+    return "0"
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT sched_dep_date, '{f.name}' AS column_name, COUNT(*) AS rows, "
+    f"count_if({f.name} IS NULL) AS null_rows, {_blank_sql(f)} AS blank_rows "
+    f"FROM raw_departures GROUP BY sched_dep_date"
+    for f in RAW_DEPARTURES_SCHEMA.fields)
+
+LOAD_LATENCY_REPORT_SQL = """
+SELECT source_file, loaded_at, min(window_start_utc) AS fetch_ts, COUNT(*) AS rows,
+       CAST(trunc((epoch_us(loaded_at) - epoch_us(min(window_start_utc))) / 60000000.0) AS BIGINT)
+         AS latency_min,
+       trunc((epoch_us(loaded_at) - epoch_us(min(window_start_utc))) / 60000000.0) > 75 AS is_late
+FROM raw_departures WHERE loaded_at IS NOT NULL GROUP BY 1, 2
+"""

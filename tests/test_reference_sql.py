@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from contrail import jobs
-from contrail.plans import bronze, gold, history, reports, silver, weather
+from contrail.plans import bronze, gold, history, ingest, quality, reports, silver, weather
 from tests.duck import assert_same, assert_same_up_to_ties
 
 CASES = [
@@ -97,3 +97,29 @@ REPORT_CASES = [
 @pytest.mark.parametrize("name,job,sql", REPORT_CASES, ids=[c[0] for c in REPORT_CASES])
 def test_report_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+QUALITY_CASES = [
+    ("check_not_null", jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    ("check_unique", jobs.check_unique, quality.CHECK_UNIQUE_SQL),
+    ("check_unique_combination", jobs.check_unique_combination,
+     quality.CHECK_UNIQUE_COMBINATION_SQL),
+    ("model_tests", jobs.model_tests, quality.MODEL_TESTS_SQL),
+    ("recent_row_count", jobs.recent_row_count, quality.RECENT_ROW_COUNT_SQL),
+    ("check_freshness", jobs.check_freshness, quality.CHECK_FRESHNESS_SQL),
+    ("duplicate_rows_report", jobs.duplicate_rows_report, quality.DUPLICATE_ROWS_REPORT_SQL),
+    ("null_profile", jobs.null_profile, quality.NULL_PROFILE_SQL),
+    ("load_latency_report", jobs.load_latency_report, quality.LOAD_LATENCY_REPORT_SQL),
+    ("airports_in_use", jobs.airports_in_use, ingest.AIRPORTS_IN_USE_SQL),
+    ("stage_listing", jobs.stage_listing, ingest.STAGE_LISTING_SQL),
+    ("archive_payloads", jobs.archive_payloads, ingest.ARCHIVE_PAYLOADS_SQL),
+    ("weather_ingest", jobs.weather_ingest, ingest.WEATHER_INGEST_SQL),
+    ("departures_ingest", jobs.departures_ingest, ingest.DEPARTURES_INGEST_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", QUALITY_CASES, ids=[c[0] for c in QUALITY_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd_root"])
+def test_quality_and_ingest_match_reference_sql(spark, request, which, name, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
