@@ -7,14 +7,18 @@ Every job reads the landed tables (``raw_departures``, ``raw_weather``,
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.plans import (
-    bronze, gold, history, ingest, ml, network, quality, reports, silver, weather,
+    bronze, gold, history, incremental, ingest, ml, network, quality, refresh, reports, silver,
+    weather,
 )
 from contrail.plans.models import Layers
 from contrail.session import new_work_dir
+from contrail.sources.warehouse import Warehouse
 
 
 # Bronze ---------------------------------------------------------------------------
@@ -351,3 +355,47 @@ def delay_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Delay probabilities for held-out flights from a model trained on earlier ones."""
     layers = Layers(spark, root)
     return ml.train_and_score(layers.training_rows, new_work_dir(spark, "delay_classifier"))
+
+
+# Incremental and scheduled jobs ------------------------------------------------------
+
+def _next_load_time(layers: Layers) -> _dt.datetime:
+    """A load time one hour after the latest load recorded in the landed tables."""
+    _, hi = _load_time_bounds(layers)
+    return (hi or _dt.datetime(1970, 1, 1)) + _dt.timedelta(hours=1)
+
+
+def load_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Load every waiting landed file once into a fresh warehouse folder."""
+    layers = Layers(spark, root)
+    wh = Warehouse(spark, new_work_dir(spark, "load_incremental"))
+    return incremental.load_incremental(wh, layers.raw_departures, layers.raw_weather,
+                                        _next_load_time(layers))
+
+
+def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
+    """One refresh into a fresh warehouse folder, an hour after the latest landed load."""
+    layers = Layers(spark, root)
+    wh = Warehouse(spark, new_work_dir(spark, "refresh_layers"))
+    return refresh.refresh_layers(spark, wh, layers.raw_departures, layers.raw_weather,
+                                  _next_load_time(layers))
+
+
+def incremental_flight_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots extended past a mid-history high-water mark, equal to a full rebuild."""
+    layers = Layers(spark, root)
+    lo, hi = _load_time_bounds(layers)
+    mark = lo + (hi - lo) / 2 if lo is not None else None
+    wh = Warehouse(spark, new_work_dir(spark, "incremental_flight_snapshots"))
+    return incremental.incremental_flight_snapshots(wh, layers.bronze_flights, mark) \
+        .select(*incremental.SNAPSHOT_MERGE_COLUMNS)
+
+
+def upsert_latest_flight(spark: SparkSession, root: str) -> DataFrame:
+    """Latest flights stored up to mid-history, then merged with the later loads."""
+    layers = Layers(spark, root)
+    lo, hi = _load_time_bounds(layers)
+    t = lo + (hi - lo) / 2 if lo is not None else _dt.datetime(1970, 1, 1)
+    wh = Warehouse(spark, new_work_dir(spark, "upsert_latest_flight"))
+    return incremental.upsert_latest_flight(wh, layers.bronze_flights, t) \
+        .select(*incremental.LATEST_MERGE_COLUMNS)
