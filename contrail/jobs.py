@@ -18,7 +18,9 @@ from contrail.plans import (
 )
 from contrail.plans.models import Layers
 from contrail.session import new_work_dir
+from contrail.sources import raw
 from contrail.sources.warehouse import Warehouse
+from contrail.streaming import jobs as streams
 
 
 # Bronze ---------------------------------------------------------------------------
@@ -399,3 +401,70 @@ def upsert_latest_flight(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, "upsert_latest_flight"))
     return incremental.upsert_latest_flight(wh, layers.bronze_flights, t) \
         .select(*incremental.LATEST_MERGE_COLUMNS)
+
+
+# Streams ----------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = new_work_dir(spark, job)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_bronze_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Landed departures streamed into bronze; the final bronze table."""
+    out, ckpt = _stream_dirs(spark, "stream_bronze_flights")
+    streams.stream_bronze(spark, raw.table_path(root, "raw_departures"), out, ckpt, "flights")
+    return streams.read_stream_bronze(spark, out, "flights").select(
+        "number", "departure_airport_iata", "movement__scheduledTime__utc", "schema_version",
+        "source_file", "loaded_at", "row_hash")
+
+
+def stream_bronze_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Landed weather streamed into bronze; the final bronze table."""
+    out, ckpt = _stream_dirs(spark, "stream_bronze_weather")
+    streams.stream_bronze(spark, raw.table_path(root, "raw_weather"), out, ckpt, "weather")
+    return streams.read_stream_bronze(spark, out, "weather").select(
+        "airport_code", "obs_ts_utc", "temp_c", "pressure", "city_id", "source_file", "loaded_at")
+
+
+def stream_latest_flight(spark: SparkSession, root: str) -> DataFrame:
+    """Current flight states maintained by a stateful stream."""
+    out, ckpt = _stream_dirs(spark, "stream_latest_flight")
+    streams.stream_latest_flight(spark, raw.table_path(root, "raw_departures"), out, ckpt)
+    return streams.read_current(spark, out, ["flight_key"]).select(
+        "flight_key", "loaded_at_ts_utc", "status_normalized", "sched_dep_ts_utc",
+        "dep_best_ts_utc", "dep_delay_min", "source_file")
+
+
+def stream_weather_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated weather observations maintained by a stateful stream."""
+    out, ckpt = _stream_dirs(spark, "stream_weather_observations")
+    streams.stream_weather_observations(spark, raw.table_path(root, "raw_weather"), out, ckpt)
+    return streams.read_current(spark, out, ["airport_iata", "obs_ts_utc"]).select(
+        "airport_iata", "obs_ts_utc", "loaded_at_ts_utc", "temp_c", "humidity", "source_file")
+
+
+def stream_latest_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Newest observation per airport maintained by a stateful stream."""
+    out, ckpt = _stream_dirs(spark, "stream_latest_weather")
+    streams.stream_latest_weather(spark, raw.table_path(root, "raw_weather"), out, ckpt)
+    return streams.read_current(spark, out, ["airport_iata"]).select(
+        "airport_iata", "obs_ts_utc", "loaded_at_ts_utc", "temp_c", "condition_main",
+        "source_file")
+
+
+def stream_load_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded rows and files per raw table and hour of load time."""
+    out, ckpt = _stream_dirs(spark, "stream_load_monitor")
+    streams.stream_load_monitor(spark, raw.table_path(root, "raw_departures"),
+                                raw.table_path(root, "raw_weather"), out, ckpt)
+    return streams.read_current(spark, out, ["table_name", "window_start"]).select(
+        "table_name", "window_start", "rows", "files")
+
+
+def stream_delay_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The first 15-minute delay alert per flight, from a stateful stream."""
+    out, ckpt = _stream_dirs(spark, "stream_delay_alerts")
+    streams.stream_delay_alerts(spark, raw.table_path(root, "raw_departures"), out, ckpt)
+    return streams.read_alerts(spark, out).select(
+        "flight_key", "alert_loaded_at", "dep_delay_min", "status_normalized", "sched_dep_ts_utc")
