@@ -18,7 +18,7 @@ from contrail.plans import (
 )
 from contrail.plans.models import Layers
 from contrail.session import new_work_dir
-from contrail.sources import raw
+from contrail.sources import export, raw
 from contrail.sources.warehouse import Warehouse
 from contrail.streaming import jobs as streams
 
@@ -468,3 +468,19 @@ def stream_delay_alerts(spark: SparkSession, root: str) -> DataFrame:
     streams.stream_delay_alerts(spark, raw.table_path(root, "raw_departures"), out, ckpt)
     return streams.read_alerts(spark, out).select(
         "flight_key", "alert_loaded_at", "dep_delay_min", "status_normalized", "sched_dep_ts_utc")
+
+
+# Exports ----------------------------------------------------------------------------
+
+def export_weather_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Landed weather written as CSV with a header, read back as text."""
+    layers = Layers(spark, root)
+    path = f"{new_work_dir(spark, 'export_weather_csv')}/csv"
+    export.export_csv(layers.raw_weather, path)
+    return export.read_csv_text(spark, path, layers.raw_weather.columns)
+
+
+def table_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Names, types and the first five landed departure rows (by file and flight number)."""
+    return export.table_preview(Layers(spark, root).raw_departures,
+                                ["source_file", "number", "callSign"])
