@@ -136,7 +136,7 @@ class Warehouse:
         version += 1
         df.write.mode("overwrite").parquet(self.path(layer, model, f"version={version}"))
         self.spark.createDataFrame(
-            [(version, dt.datetime.utcnow().replace(microsecond=0), high_water_mark)], LOG_SCHEMA
+            [(version, dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None), high_water_mark)], LOG_SCHEMA
         ).coalesce(1).write.mode("append").parquet(self.path(layer, model, "_log"))
         return version
 
