@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Standard CSV quoting; blanks inside text are data, so nothing is trimmed.
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "",
-               "emptyValue": '""', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+               "emptyValue": '""', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _csv_ready(df: DataFrame) -> DataFrame:
@@ -28,11 +30,18 @@ def export_csv(df: DataFrame, path: str) -> None:
     _csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# An unquoted empty field is NULL and a quoted empty field ("") is empty text. The
+# reader maps the unquoted form to this marker, which cannot occur in the data.
+_NULL_MARKER = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read exported CSV back with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.schema(schema).options(header="true", escape='"', quote='"',
-                                              multiLine="true", nullValue="")
+    return (spark.read.schema(schema)
+            .options(header="true", escape='"', quote='"', multiLine="true",
+                     nullValue=_NULL_MARKER, emptyValue="",
+                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
             .csv(path))
 
 
