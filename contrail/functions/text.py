@@ -35,17 +35,16 @@ def clean_flight_number(c) -> Column:
 def title_case_words(c) -> Column:
     """Trimmed text with a capital after every non-letter, the rest lower case.
 
-    'gate-closed' -> 'Gate-Closed', 'on time' -> 'On Time'. Spark's ``initcap``
-    only splits at spaces, so each character is cased from its predecessor.
+    'gate-closed' -> 'Gate-Closed', 'on time' -> 'On Time', 'a1b' -> 'A1B'.
+    Spark's ``initcap`` only splits at spaces, so the text is cut into runs of
+    letters and of other characters, and each letter run is capitalised.
     """
-    chars = F.split(F.trim(_col(c)), "")
-    cased = F.transform(
-        chars,
-        lambda ch, i: F.when(
-            (i == 0) | ~F.get(chars, i - 1).rlike(r"^\p{L}$"), F.upper(ch)
-        ).otherwise(F.lower(ch)),
-    )
-    return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+    text = F.trim(_col(c))
+    runs = F.regexp_extract_all(text, F.lit(r"(\p{L}+|\P{L}+)"), 1)
+    cased = F.transform(runs, lambda r: F.when(
+        r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
+    ).otherwise(r))
+    return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
 
 
 def normalize_status(c) -> Column:

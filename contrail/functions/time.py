@@ -22,31 +22,35 @@ def _col(c) -> Column:
 
 
 def parse_utc_time(c) -> Column:
-    """UTC text to TIMESTAMP_NTZ; anything outside the accepted forms is NULL."""
+    """UTC text to TIMESTAMP_NTZ; anything outside the accepted forms is NULL.
+
+    One regular-expression check validates the form; the parts are then taken
+    by position, which is much cheaper than extracting each group by regex.
+    """
     s = _col(c)
-    canonical = F.concat(
-        F.regexp_extract(s, UTC_TEXT_PATTERN, 1), F.lit(" "),
-        F.regexp_extract(s, UTC_TEXT_PATTERN, 2),
-        F.when(F.regexp_extract(s, UTC_TEXT_PATTERN, 3) == "", F.lit(":00"))
-         .otherwise(F.regexp_extract(s, UTC_TEXT_PATTERN, 3)),
-    )
+    seconds = F.when(F.substring(s, 17, 1) == ":", F.substring(s, 17, 3)).otherwise(F.lit(":00"))
+    canonical = F.concat(F.substring(s, 1, 10), F.lit(" "), F.substring(s, 12, 5), seconds)
     return F.when(s.rlike(UTC_TEXT_PATTERN), canonical.try_cast("timestamp_ntz"))
 
 
 def parse_local_time(c) -> tuple[Column, Column]:
-    """Local text with an offset to (instant TIMESTAMP, offset minutes INT)."""
+    """Local text with an offset to (instant TIMESTAMP, offset minutes INT).
+
+    The instant is the wall clock minus the offset, read in the session zone
+    (UTC), which avoids parsing a zone for every row.
+    """
     s = _col(c)
-    p = LOCAL_TEXT_PATTERN
-    seconds = F.when(F.regexp_extract(s, p, 3) == "", F.lit(":00")).otherwise(F.regexp_extract(s, p, 3))
-    text = F.concat(F.regexp_extract(s, p, 1), F.lit(" "), F.regexp_extract(s, p, 2), seconds,
-                    F.regexp_extract(s, p, 4), F.regexp_extract(s, p, 5), F.lit(":"),
-                    F.regexp_extract(s, p, 6))
-    ok = s.rlike(p)
-    instant = F.when(ok, text.try_cast("timestamp"))
-    sign = F.when(F.regexp_extract(s, p, 4) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = (sign * (F.regexp_extract(s, p, 5).try_cast("int") * 60
-                      + F.regexp_extract(s, p, 6).try_cast("int")))
-    return instant, F.when(ok & instant.isNotNull(), offset.cast("int"))
+    ok = s.rlike(LOCAL_TEXT_PATTERN)
+    n = F.length(s)
+    wall = F.substring(s, F.lit(1), n - 6)
+    seconds = F.when(n == 25, F.lit("")).otherwise(F.lit(":00"))
+    wall_ts = F.concat(wall, seconds).try_cast("timestamp_ntz")
+    sign = F.when(F.substring(s, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset = (sign * (F.substring(s, -5, 2).try_cast("int") * 60
+                      + F.substring(s, -2, 2).try_cast("int"))).cast("int")
+    instant = F.timestamp_add("MINUTE", -offset, wall_ts).cast("timestamp")
+    valid = ok & wall_ts.isNotNull()
+    return F.when(valid, instant), F.when(valid, offset)
 
 
 def parse_iso_date(c) -> Column:

@@ -8,9 +8,11 @@ of rows is ever materialised.
 
 Skew: a single key (a hub airport) can hold a large share of the rows, and a
 window partition is never split by the engine. The window is therefore
-partitioned by (key, time bucket). Each bucket is seeded with the best right
-row from the buckets before it; the seeds come from a small per-(key, bucket)
-summary, so the hot key is spread over as many tasks as it has buckets.
+partitioned by (key, time bucket). Each bucket inside a key's observed span is
+seeded with the best right row of the earlier buckets; the seeds come from a
+per-(key, bucket) summary of the right side only. Left rows after a key's last
+right bucket need no window: they take the key's overall best right row from a
+one-row-per-key table. The left side is read exactly once.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from pyspark.sql import functions as F
 
 from contrail.functions.time import epoch_minutes
 
+# Left rows that need no window go to this many hashed partitions.
+SPREAD_PARTITIONS = 4096
+
 
 def asof_join(left: DataFrame, right: DataFrame, *, left_on: Sequence[str], right_on: Sequence[str],
               left_time: str, right_time: str, right_cols: Sequence[str],
@@ -41,72 +46,79 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_on: Sequence[str], righ
     """
     left_on, right_on = list(left_on), list(right_on)
     keys = [f"_k{i}" for i in range(len(left_on))]
-    payload_fields = list(right_cols)
-    if match_time_alias:
-        payload_fields = [match_time_alias] + payload_fields
+    payload_fields = ([match_time_alias] if match_time_alias else []) + list(right_cols)
+
+    def bucket_of(c: str) -> Column:
+        return F.floor(epoch_minutes(c) / bucket_minutes).cast("long")
 
-    # Right side: drop rows that can never match; one struct keeps a row's readings together.
-    r_ok = F.lit(True)
+    # Right side: rows that can match, with the time that gates them (_t), the time
+    # that ranks them (_pick) and their readings kept together in one struct (_p).
+    r_ok = F.col(right_time).isNotNull()
     for c in right_on:
         r_ok = r_ok & F.col(c).isNotNull()
-    r_ok = r_ok & F.col(right_time).isNotNull()
     gate = F.col(right_time)
     if right_available:
         r_ok = r_ok & F.col(right_available).isNotNull()
         gate = F.greatest(F.col(right_time), F.col(right_available))
-    rsel = [F.col(c).alias(k) for c, k in zip(right_on, keys)]
-    pay = [F.col(right_time).alias(match_time_alias)] if match_time_alias else []
+    pay = ([F.col(right_time).alias(match_time_alias)] if match_time_alias else [])
     pay += [F.col(c) for c in right_cols]
     r = (right.filter(r_ok)
-              .select(*rsel, gate.alias("_t"), F.col(right_time).alias("_pick"),
-                      F.struct(*pay).alias("_p"))
-              .withColumn("_b", F.floor(epoch_minutes("_t") / bucket_minutes).cast("long")))
+              .select(*[F.col(c).alias(k) for c, k in zip(right_on, keys)], gate.alias("_t"),
+                      F.col(right_time).alias("_pick"), F.struct(*pay).alias("_p"))
+              .withColumn("_b", bucket_of("_t")))
+    p_type = r.schema["_p"].dataType
+    pick_type = r.schema["_pick"].dataType
 
-    # Left side: everything rides along in one struct.
-    left_struct = F.struct(*[F.col(c) for c in left.columns]).alias("_l")
+    # Per (key, bucket): the best right row. Per key: carried best and the next bucket.
+    best = F.struct(F.col("_pick").alias("_pick"), F.col("_p").alias("_p"))
+    summary = r.groupBy(*keys, "_b").agg(F.max_by(best, F.col("_pick")).alias("_best"))
+    by_key = Window.partitionBy(*keys).orderBy("_b")
+    carried = summary.select(
+        *keys, "_b",
+        F.max_by("_best", "_best._pick").over(
+            by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_carry"),
+        F.lead("_b").over(by_key).alias("_next"))
+    # A seed for every later bucket up to the next bucket holding right rows.
+    seeds = (carried.filter(F.col("_next").isNotNull())
+             .select(*keys, F.explode(F.sequence(F.col("_b") + 1, F.col("_next"))).alias("_b"),
+                     F.col("_carry._pick").alias("_pick"), F.col("_carry._p").alias("_p")))
+    per_key = summary.groupBy(*keys).agg(F.max("_b").alias("_last_b"),
+                                         F.max_by("_best", "_best._pick").alias("_final"))
+
+    # Left side: read once. Rows past their key's last right bucket are resolved
+    # from the per-key table; ineligible rows get no match; the rest use the window.
     l_ok = F.col(left_time).isNotNull()
     for c in left_on:
         l_ok = l_ok & F.col(c).isNotNull()
     if left_eligible is not None:
         l_ok = l_ok & F.coalesce(left_eligible, F.lit(False))
-    lsel = [F.col(c).alias(k) for c, k in zip(left_on, keys)]
-    l_all = left.select(*lsel, F.col(left_time).alias("_t"), left_struct, l_ok.alias("_ok"))
-    l_nomatch = l_all.filter(~F.col("_ok")).select("_l")
-    l = (l_all.filter(F.col("_ok")).drop("_ok")
-              .withColumn("_b", F.floor(epoch_minutes("_t") / bucket_minutes).cast("long")))
-
-    # Seeds: for every (key, bucket) on the left, the best right row in earlier buckets.
-    pp = F.struct(F.col("_pick").alias("_pick"), F.col("_p").alias("_p"))
-    r_summary = (r.groupBy(*keys, "_b")
-                  .agg(F.max_by(pp, F.col("_pick")).alias("_pp"))
-                  .withColumn("_side", F.lit(1)))
-    l_buckets = (l.select(*keys, "_b").distinct()
-                  .withColumn("_pp", F.lit(None).cast(r_summary.schema["_pp"].dataType))
-                  .withColumn("_side", F.lit(0)))
-    seed_w = (Window.partitionBy(*keys).orderBy("_b", "_side")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    seeds = (l_buckets.unionByName(r_summary)
-             .withColumn("_seed", F.max_by("_pp", "_pp._pick").over(seed_w))
-             .filter((F.col("_side") == 0) & F.col("_seed").isNotNull())
-             .select(*keys, "_b", F.col("_seed._pick").alias("_pick"), F.col("_seed._p").alias("_p")))
-
-    # Main pass per (key, bucket): seeds first, then rows by time, right before left on
-    # equal times (the bound is inclusive); a running max by pick time gives the match.
+    left_struct = F.struct(*[F.col(c) for c in left.columns])
+    l = left.select(*[F.when(l_ok, F.col(c)).alias(k) for c, k in zip(left_on, keys)],
+                    F.col(left_time).alias("_t"), left_struct.alias("_l"), l_ok.alias("_ok"))
+    l = l.withColumn("_b", bucket_of("_t")).join(per_key, keys, "left")
+    past_last = F.col("_ok") & F.col("_last_b").isNotNull() & (F.col("_b") > F.col("_last_b"))
+    windowed = F.col("_ok") & F.col("_last_b").isNotNull() & ~past_last
+    spread = -1 - F.pmod(F.xxhash64("_l"), F.lit(SPREAD_PARTITIONS))
+    l_rows = l.select(
+        *[F.when(windowed, F.col(k)).alias(k) for k in keys],
+        F.when(windowed, F.col("_b")).otherwise(spread).alias("_b"),
+        "_t", F.lit(1).alias("_side"), F.lit(None).cast(p_type).alias("_p"),
+        F.lit(None).cast(pick_type).alias("_pick"), "_l",
+        F.when(past_last, F.col("_final._p")).alias("_direct"), windowed.alias("_win"))
     null_l = F.lit(None).cast(l.schema["_l"].dataType)
-    null_p = F.lit(None).cast(r.schema["_p"].dataType)
-    null_pick = F.lit(None).cast(r.schema["_pick"].dataType)
-    seed_rows = seeds.select(*keys, "_b", F.lit(None).cast("timestamp_ntz").alias("_t"),
-                             F.lit(0).alias("_side"), "_p", "_pick", null_l.alias("_l"))
-    r_rows = r.select(*keys, "_b", "_t", F.lit(0).alias("_side"), "_p", "_pick", null_l.alias("_l"))
-    l_rows = l.select(*keys, "_b", "_t", F.lit(1).alias("_side"), null_p.alias("_p"),
-                      null_pick.alias("_pick"), "_l")
+    tail = [null_l.alias("_l"), F.lit(None).cast(p_type).alias("_direct"), F.lit(True).alias("_win")]
+    r_rows = r.select(*keys, "_b", "_t", F.lit(0).alias("_side"), "_p", "_pick", *tail)
+    seed_rows = seeds.select(*keys, "_b", F.lit(None).cast(r.schema["_t"].dataType).alias("_t"),
+                             F.lit(0).alias("_side"), "_p", "_pick", *tail)
+
+    # Per (key, bucket): seeds first, then rows by time, right before left on equal
+    # times (the bound is inclusive); a running max by pick time gives the match.
     main_w = (Window.partitionBy(*keys, "_b").orderBy(F.col("_t").asc_nulls_first(), "_side")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = (seed_rows.unionByName(r_rows).unionByName(l_rows)
                .withColumn("_m", F.max_by("_p", "_pick").over(main_w))
                .filter(F.col("_side") == 1)
-               .select("_l", "_m"))
-    out = matched.unionByName(l_nomatch.withColumn("_m", null_p))
+               .select("_l", F.when(F.col("_win"), F.col("_m")).otherwise(F.col("_direct")).alias("_m")))
     cols = [F.col(f"_l.{c}").alias(c) for c in left.columns]
     cols += [F.col(f"_m.{c}").alias(c) for c in payload_fields]
-    return out.select(*cols)
+    return matched.select(*cols)

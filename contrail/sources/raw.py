@@ -113,9 +113,24 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the cluster has cores.
+
+    Landed files are split by Parquet row groups; a table landed as one
+    single-row-group file is read by one task, and the per-row typing would
+    then run on one core. Only in that case are the rows spread round-robin.
+    A large input already has far more splits than cores and is left as is,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table by name with its declared schema."""
-    return scan_parquet(spark, table_path(root, name), SCHEMAS.get(name))
+    return spread_small_input(scan_parquet(spark, table_path(root, name), SCHEMAS.get(name)))
 
 
 def raw_departures(spark: SparkSession, root: str) -> DataFrame:
