@@ -353,11 +353,13 @@ WITH ok AS (
   SELECT * FROM departure_payloads
   WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
     AND json_type(payload, '$.departures') = 'ARRAY'
-    AND list_bool_and(list_transform(CAST(json_extract(payload, '$.departures') AS JSON[]),
-                                     lambda x: coalesce(json_type(x) = 'OBJECT', false)))),
+    AND coalesce(list_bool_and(list_transform(
+          TRY_CAST(json_extract(payload, '$.departures') AS JSON[]),
+          lambda x: coalesce(json_type(x) = 'OBJECT', false))), true)),
 el AS (
   SELECT fetch_id, airport_code, window_start_utc,
-         unnest(range(len(CAST(json_extract(payload, '$.departures') AS JSON[])))) AS element_pos,
+         unnest(range(coalesce(len(TRY_CAST(json_extract(payload, '$.departures') AS JSON[])), 0)))
+           AS element_pos,
          payload FROM ok)
 SELECT fetch_id, CAST(element_pos AS INTEGER) AS element_pos,
        airport_code AS departure_airport_iata, window_start_utc,
