@@ -18,7 +18,7 @@ from contrail.plans import (
 )
 from contrail.plans.models import Layers
 from contrail.session import new_work_dir
-from contrail.sources import export, raw
+from contrail.sources import export, landing, raw
 from contrail.sources.warehouse import Warehouse
 from contrail.streaming import jobs as streams
 
@@ -330,8 +330,10 @@ def airports_in_use(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Departure payloads as keyed objects with metadata."""
-    return ingest.archive_objects(Layers(spark, root).departure_payloads)
+    """Departure payloads stored as keyed objects, partitioned by fetch time; read back."""
+    path = f"{new_work_dir(spark, 'archive_payloads')}/objects"
+    landing.write_archive(ingest.archive_objects(Layers(spark, root).departure_payloads), path)
+    return landing.read_landed(spark, path).select(*ingest.ARCHIVE_COLUMNS)
 
 
 def payload_field_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -166,6 +166,10 @@ def airports_in_use(raw_departures: DataFrame, directory: DataFrame) -> DataFram
     return codes.join(directory.select("airport_code", "lat", "lon"), "airport_code", "inner")
 
 
+ARCHIVE_COLUMNS = ["fetch_id", "object_key", "dt", "hr", "min", "body", "content_type",
+                   "meta_source", "meta_ingest_ts_utc"]
+
+
 def archive_objects(payloads: DataFrame, source: str = "departures") -> DataFrame:
     """Each payload as an opaque object with a time-partitioned key and metadata."""
     t = F.date_trunc("second", F.col("fetched_at")).cast("timestamp_ntz")

@@ -9,6 +9,7 @@ empty batch fails the run before anything is written.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,3 +88,50 @@ def land_weather(payloads: DataFrame, out_path: str, quarantine_path: str,
     with_time = rows.join(fetched, "fetch_id", "left")
     land(with_time, out_path, "_fetched_at", ingest.lineage_map(defaults, caller_lineage))
     return rows
+
+
+def raw_object_key(source: str, ts: Column, include_minute: bool = True,
+                   ext: str = "parquet") -> Column:
+    """``bronze/{source}/dt=YYYY-MM-DD/hr=HH[/min=MM]/{source}_YYYYMMDDTHHMMSSZ.{ext}``.
+
+    ``ts`` is a TIMESTAMP_NTZ read as UTC, or a zoned TIMESTAMP converted to UTC
+    by the (UTC) session. The extension loses leading dots and is lower-cased.
+    """
+    t = F.date_trunc("second", ts.cast("timestamp")).cast("timestamp_ntz")
+    ext = ext.lstrip(".").lower()
+    parts = [F.lit(f"bronze/{source}/dt="), F.date_format(t, "yyyy-MM-dd"),
+             F.lit("/hr="), F.date_format(t, "HH")]
+    if include_minute:
+        parts += [F.lit("/min="), F.date_format(t, "mm")]
+    parts += [F.lit(f"/{source}_"), F.date_format(t, "yyyyMMdd'T'HHmmss"), F.lit(f"Z.{ext}")]
+    return F.concat(*parts)
+
+
+def scan_stage(spark, prefix: str, schema: T.StructType) -> DataFrame:
+    """Every Parquet file under ``prefix``, fields picked by name, plus audit columns.
+
+    Absent fields read as NULL and extra ones are ignored. ``source_file`` is the
+    file's key relative to ``prefix``, taken from the file metadata column.
+    """
+    base = prefix.rstrip("/") + "/"
+    df = (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(prefix)
+          .withColumn("_path", F.col("_metadata.file_path")))
+    rel = F.regexp_replace(F.col("_path"), r"^.*?" + _escape_regex(base.split("://")[-1]), "")
+    return df.withColumn("source_file", rel).drop("_path")
+
+
+def _escape_regex(text: str) -> str:
+    return re.escape(text)
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Concatenate batches whose columns differ; missing columns become NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def write_archive(objects: DataFrame, path: str) -> None:
+    """Store archived payload objects as a table partitioned by dt, hr and min."""
+    objects.write.mode("append").partitionBy("dt", "hr", "min").parquet(path)
