@@ -22,15 +22,3 @@ def leaf_columns(schema: T.StructType, prefix: str = "", sep: str = "__",
         else:
             out.append(F.col(ref).alias(name))
     return out
-
-
-def leaf_names(schema: T.StructType, sep: str = "__", path: str = "") -> list[str]:
-    """The flattened names ``leaf_columns`` would produce."""
-    out = []
-    for field in schema.fields:
-        name = f"{path}{sep}{field.name}" if path else field.name
-        if isinstance(field.dataType, T.StructType):
-            out.extend(leaf_names(field.dataType, sep, name))
-        else:
-            out.append(name)
-    return out
