@@ -14,6 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ def build_pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=imputed + [f"{c}_missing" for c in NUMERIC_FEATURES]
         + [f"{c}_vec" for c in CATEGORICAL_FEATURES], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=100,
+    model = LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=50,
                                regParam=0.01, elasticNetParam=0.0, standardization=True)
     return Pipeline(stages=[imputer, *indexers, encoder, assembler, model])
 
@@ -78,17 +79,30 @@ def train_and_score(training_rows: DataFrame, model_dir: str | None = None,
                     split_at: dt.datetime = SPLIT_AT) -> DataFrame:
     """Fit on flights before ``split_at`` and score those on or after it.
 
-    When ``model_dir`` is given the fitted pipeline and its feature list are saved there.
+    With ``model_dir``, the prepared rows are kept in memory (spilling to
+    disk) during the iterative fit so the training rows are computed once;
+    the fitted pipeline, its feature list and the scores are saved there and
+    the scores are returned from that table. Without it, the scores are
+    returned as a lazy DataFrame.
     """
-    train, held_out = split(training_rows, split_at)
-    model = fit(train)
-    if model_dir:
-        model.write().overwrite().save(f"{model_dir}/model")
+    rows = _prepare(training_rows.filter(F.col("flight_key").isNotNull()))
+    cut = F.lit(split_at).cast("timestamp_ntz")
+    if not model_dir:
+        model = fit(rows.filter(F.col("sched_dep_ts_utc") < cut))
+        return score(model, rows.filter(F.col("sched_dep_ts_utc") >= cut))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit(rows.filter(F.col("sched_dep_ts_utc") < cut))
+        scores = score(model, rows.filter(F.col("sched_dep_ts_utc") >= cut))
         spark = training_rows.sparkSession
+        model.write().overwrite().save(f"{model_dir}/model")
         spark.createDataFrame([(json.dumps(feature_list()), LABEL, split_at.isoformat())],
                               "features string, label string, split_at string") \
              .write.mode("overwrite").json(f"{model_dir}/features")
-    return score(model, held_out)
+        scores.write.mode("overwrite").parquet(f"{model_dir}/scores")
+        return spark.read.parquet(f"{model_dir}/scores")
+    finally:
+        rows.unpersist()
 
 
 def auc(scores: DataFrame, labels: DataFrame, score_col: str = "p_delayed") -> float:

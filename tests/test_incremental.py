@@ -75,3 +75,19 @@ def test_upsert_latest_equals_rebuild_for_any_cut(spark, sf001):
         assert normalize(spark_rows(merged.select(cols))) == want
         again = incremental.upsert_latest_flight(wh, flights, cut)
         assert normalize(spark_rows(again.select(cols))) == want
+
+
+def test_refresh_rerun_loads_nothing_twice(spark, sf0001):
+    from contrail.plans.refresh import STAGES, refresh_layers
+    deps, wx = raw.raw_departures(spark, sf0001), raw.raw_weather(spark, sf0001)
+    wh = _wh(spark)
+    first = [r["status"] for r in refresh_layers(spark, wh, deps, wx, NOW).orderBy("stage_no").collect()]
+    assert len(first) == len(STAGES) and first[:3] == ["ok", "ok", "ok"]
+    if "failed" in first:
+        assert all(s == "skipped" for s in first[first.index("failed") + 1:])
+    loaded = wh.bronze("flights").count()
+    second = [r["status"] for r in refresh_layers(spark, wh, deps, wx, NOW).orderBy("stage_no").collect()]
+    assert second == first
+    assert wh.bronze("flights").count() == loaded
+    ledger = wh.ledger().groupBy("source_table", "source_file").count()
+    assert ledger.filter("count > 1").count() == 0
