@@ -232,6 +232,13 @@ def aircraft_rotations(spark: SparkSession, root: str) -> DataFrame:
         silver.latest_flight_from_bronze(layers.bronze_flights, extra_columns=["aircraft__reg"]))
 
 
+def delay_propagation(spark: SparkSession, root: str) -> DataFrame:
+    """Delayed inbound legs followed by delayed departures, per airport and day."""
+    layers = Layers(spark, root)
+    return history.delay_propagation(
+        silver.latest_flight_from_bronze(layers.bronze_flights, extra_columns=["aircraft__reg"]))
+
+
 # Network --------------------------------------------------------------------------
 
 def route_network_components(spark: SparkSession, root: str) -> DataFrame:

@@ -108,6 +108,39 @@ def aircraft_rotations(latest_with_reg: DataFrame) -> DataFrame:
         F.lag("dep_delay_min").over(w).alias("prev_delay_min"))
 
 
+def delay_propagation(latest_with_reg: DataFrame,
+                      threshold_min: int = DELAY_THRESHOLD_MIN) -> DataFrame:
+    """How often an aircraft's delayed inbound leg is followed by a delayed departure.
+
+    Per departure airport and UTC day, over legs that have an earlier leg of the
+    same aircraft that day: legs, inbound_delayed (previous leg delayed by the
+    threshold or more), propagated (both delayed), propagation_rate
+    (propagated / inbound_delayed, NULL when none) and the mean delay of legs
+    whose inbound leg was delayed.
+    """
+    legs = (_keyed(latest_with_reg)
+            .withColumn("reg", F.upper(F.trim(F.col("aircraft__reg"))))
+            .filter(F.col("reg").isNotNull() & (F.col("reg") != "")))
+    w = (Window.partitionBy("reg", F.to_date("sched_dep_ts_utc"))
+         .orderBy("sched_dep_ts_utc", "flight_key"))
+    with_prev = legs.select("departure_airport_iata", F.to_date("sched_dep_ts_utc").alias("sched_date"),
+                            "dep_delay_min", F.lag("dep_delay_min").over(w).alias("prev_delay_min"),
+                            F.row_number().over(w).alias("leg_no"))
+    inbound = F.col("prev_delay_min") >= threshold_min
+    return (with_prev.filter(F.col("leg_no") > 1)
+            .groupBy("departure_airport_iata", "sched_date")
+            .agg(F.count(F.lit(1)).alias("legs"),
+                 F.count_if(inbound).cast("long").alias("inbound_delayed"),
+                 F.count_if(inbound & (F.col("dep_delay_min") >= threshold_min)).cast("long")
+                  .alias("propagated"),
+                 F.avg(F.when(inbound, F.col("dep_delay_min"))).cast("double")
+                  .alias("avg_delay_after_delayed_inbound_min"))
+            .withColumn("propagation_rate",
+                        F.when(F.col("inbound_delayed") > 0,
+                               F.col("propagated") / F.col("inbound_delayed")))
+            .select("departure_airport_iata", "sched_date", "legs", "inbound_delayed", "propagated",
+                    "propagation_rate", "avg_delay_after_delayed_inbound_min"))
+
 # Reference SQL (DuckDB), used by the tests.
 
 _SNAPS = f"(SELECT * FROM ({FLIGHT_SNAPSHOTS_SQL}) s WHERE flight_key IS NOT NULL)"
@@ -168,3 +201,25 @@ SELECT reg, flight_key,
 FROM legs
 WINDOW w AS (PARTITION BY reg, CAST(sched_dep_ts_utc AS DATE) ORDER BY sched_dep_ts_utc, flight_key)
 """
+
+DELAY_PROPAGATION_SQL = f"""
+WITH lf AS (
+  SELECT * FROM ({CLEAN_FLIGHTS_SQL}) c
+  QUALIFY row_number() OVER (PARTITION BY flight_key ORDER BY loaded_at_ts_utc DESC NULLS FIRST,
+                             row_hash DESC NULLS FIRST, source_file DESC NULLS FIRST) = 1),
+legs AS (
+  SELECT departure_airport_iata, CAST(sched_dep_ts_utc AS DATE) AS sched_date, dep_delay_min,
+         lag(dep_delay_min) OVER w AS prev_delay_min, row_number() OVER w AS leg_no
+  FROM lf WHERE flight_key IS NOT NULL AND upper(trim(aircraft__reg)) <> ''
+  WINDOW w AS (PARTITION BY upper(trim(aircraft__reg)), CAST(sched_dep_ts_utc AS DATE)
+               ORDER BY sched_dep_ts_utc, flight_key))
+SELECT departure_airport_iata, sched_date, COUNT(*) AS legs,
+       count_if(prev_delay_min >= 15) AS inbound_delayed,
+       count_if(prev_delay_min >= 15 AND dep_delay_min >= 15) AS propagated,
+       CASE WHEN count_if(prev_delay_min >= 15) > 0
+            THEN count_if(prev_delay_min >= 15 AND dep_delay_min >= 15) / count_if(prev_delay_min >= 15)
+       END AS propagation_rate,
+       avg(CASE WHEN prev_delay_min >= 15 THEN dep_delay_min END)
+         AS avg_delay_after_delayed_inbound_min
+FROM legs WHERE leg_no > 1 GROUP BY 1, 2
+"""

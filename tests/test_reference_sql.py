@@ -91,6 +91,7 @@ REPORT_CASES = [
     ("snapshot_coverage", jobs.snapshot_coverage, history.SNAPSHOT_COVERAGE_SQL),
     ("delay_announce_lead", jobs.delay_announce_lead, history.DELAY_ANNOUNCE_LEAD_SQL),
     ("aircraft_rotations", jobs.aircraft_rotations, history.AIRCRAFT_ROTATIONS_SQL),
+    ("delay_propagation", jobs.delay_propagation, history.DELAY_PROPAGATION_SQL),
 ]
 
 
