@@ -8,6 +8,7 @@ of the run; the ledger row written afterwards commits the run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from contrail.operators.latest import latest_by
 from contrail.plans import bronze, silver
 from contrail.sources.warehouse import BRONZE_TABLES, Warehouse
 
+BOOTSTRAP_PREFIX = "initial-"
+
 SUMMARY_COLUMNS = ["source_table", "source_file", "rows_read", "rows_accepted", "rows_rejected",
                    "loaded_at"]
 
@@ -41,7 +44,7 @@ def load_table(wh: Warehouse, table: str, raw: DataFrame, now: dt.datetime) -> D
     run_id = Warehouse.new_run_id(now)
     out = typed.withColumn("outcome", F.when(F.col("_reject_reason").isNull(), "accepted")
                                         .otherwise("rejected"))
-    out.write.mode("overwrite").partitionBy("outcome").parquet(wh.load_path(table, run_id))
+    out.write.partitionBy("outcome").parquet(wh.load_path(table, run_id))
     written = spark.read.parquet(wh.load_path(table, run_id)) if _has_rows(spark, wh, table, run_id) \
         else None
     if written is None:
@@ -68,17 +71,18 @@ def _has_rows(spark, wh: Warehouse, table: str, run_id: str) -> bool:
 def bootstrap(wh: Warehouse, raw_departures: DataFrame, raw_weather: DataFrame) -> None:
     """Seed bronze with the rows the landed tables already mark as loaded, once."""
     wh.ensure_layers()
-    if not wh.ledger().filter(F.col("run_id") == "initial").isEmpty():
+    if not wh.ledger().filter(F.col("run_id").startswith(BOOTSTRAP_PREFIX)).isEmpty():
         return
+    run_id = f"{BOOTSTRAP_PREFIX}{uuid.uuid4().hex[:12]}"
     for table, raw in (("flights", raw_departures), ("weather", raw_weather)):
         loaded = raw.filter(F.col("loaded_at").isNotNull())
         typed = bronze.type_flights(loaded) if table == "flights" else bronze.type_weather(loaded)
         (typed.withColumn("outcome", F.when(F.col("_reject_reason").isNull(), "accepted")
                                       .otherwise("rejected"))
-              .write.mode("overwrite").partitionBy("outcome").parquet(wh.load_path(table, "initial")))
+              .write.partitionBy("outcome").parquet(wh.load_path(table, run_id)))
     summaries = []
     for table, raw in (("flights", raw_departures), ("weather", raw_weather)):
-        loaded = wh.spark.read.parquet(wh.load_path(table, "initial"))
+        loaded = wh.spark.read.parquet(wh.load_path(table, run_id))
         summaries.append(
             loaded.groupBy("source_file").agg(
                 F.count(F.lit(1)).alias("rows_read"),
@@ -86,7 +90,7 @@ def bootstrap(wh: Warehouse, raw_departures: DataFrame, raw_weather: DataFrame)
                 F.count_if(F.col("outcome") == "rejected").cast("long").alias("rows_rejected"),
                 F.max("loaded_at").alias("loaded_at"))
             .withColumn("source_table", F.lit(BRONZE_TABLES[table])))
-    wh.commit_run("initial", summaries[0].unionByName(summaries[1]))
+    wh.commit_run(run_id, summaries[0].unionByName(summaries[1]))
 
 
 def load_incremental(wh: Warehouse, raw_departures: DataFrame, raw_weather: DataFrame,
@@ -130,9 +134,7 @@ def incremental_flight_snapshots(wh: Warehouse, bronze_flights: DataFrame,
 
 def stored_snapshots(wh: Warehouse) -> DataFrame:
     """All committed snapshot batches; a replayed batch is deduplicated by the model's rule."""
-    base = wh.path("silver", "flight_snapshots_incremental")
-    version, _ = wh.current_version("silver", "flight_snapshots_incremental")
-    paths = [f"{base}/version={v}" for v in range(1, version + 1)]
+    paths = wh.version_folders("silver", "flight_snapshots_incremental")
     if not paths:
         return wh.spark.createDataFrame([], "flight_key string")
     batches = wh.spark.read.parquet(*paths)

@@ -95,11 +95,11 @@ def train_and_score(training_rows: DataFrame, model_dir: str | None = None,
         model = fit(rows.filter(F.col("sched_dep_ts_utc") < cut))
         scores = score(model, rows.filter(F.col("sched_dep_ts_utc") >= cut))
         spark = training_rows.sparkSession
-        model.write().overwrite().save(f"{model_dir}/model")
+        model.write().save(f"{model_dir}/model")
         spark.createDataFrame([(json.dumps(feature_list()), LABEL, split_at.isoformat())],
                               "features string, label string, split_at string") \
-             .write.mode("overwrite").json(f"{model_dir}/features")
-        scores.write.mode("overwrite").parquet(f"{model_dir}/scores")
+             .write.json(f"{model_dir}/features")
+        scores.write.parquet(f"{model_dir}/scores")
         return spark.read.parquet(f"{model_dir}/scores")
     finally:
         rows.unpersist()

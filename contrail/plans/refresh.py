@@ -85,5 +85,5 @@ def refresh_layers(spark: SparkSession, wh: Warehouse, raw_departures: DataFrame
     rows = [(i + 1, name, status) for i, (name, status) in enumerate(zip(STAGES, statuses))]
     result = spark.createDataFrame(rows, "stage_no int, stage string, status string")
     run_id = Warehouse.new_run_id(now)
-    result.coalesce(1).write.mode("overwrite").parquet(wh.path("_runs", f"run_id={run_id}"))
+    result.coalesce(1).write.parquet(wh.path("_runs", f"run_id={run_id}"))
     return spark.read.parquet(wh.path("_runs", f"run_id={run_id}"))

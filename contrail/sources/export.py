@@ -26,8 +26,11 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write CSV files with a header row (one per file) and no index column."""
-    _csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write CSV files with a header row (one per file) and no index column.
+
+    The target folder must not exist yet; nothing is ever overwritten.
+    """
+    _csv_ready(df).write.options(**CSV_OPTIONS).csv(path)
 
 
 # An unquoted empty field is NULL and a quoted empty field ("") is empty text. The

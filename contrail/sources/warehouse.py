@@ -36,6 +36,7 @@ LEDGER_READ_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("run_id"
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
+    T.StructField("folder", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("high_water_mark", T.TimestampNTZType()),
 ])
@@ -88,7 +89,7 @@ class Warehouse:
     def commit_run(self, run_id: str, files: DataFrame) -> None:
         """Record a run's loaded files; this single-file write is the run's commit."""
         (files.select(*[f.name for f in LEDGER_SCHEMA.fields]).coalesce(1)
-              .write.mode("overwrite").parquet(self.path("_ledger", f"run_id={run_id}")))
+              .write.parquet(self.path("_ledger", f"run_id={run_id}")))
 
     @staticmethod
     def new_run_id(now: dt.datetime) -> str:
@@ -129,19 +130,32 @@ class Warehouse:
         row = log.orderBy(F.col("version").desc()).select("version", "high_water_mark").first()
         return (row["version"], row["high_water_mark"]) if row else (0, None)
 
+    def version_folders(self, layer: str, model: str) -> list[str]:
+        """Folders of all committed versions, oldest first (one small log read)."""
+        log = self._log(layer, model)
+        if log is None:
+            return []
+        rows = log.orderBy("version").select("folder").collect()
+        return [self.path(layer, model, r["folder"]) for r in rows]
+
     def publish(self, layer: str, model: str, df: DataFrame,
                 high_water_mark: dt.datetime | None = None) -> int:
-        """Write a new version of a model, then commit it in the model's log."""
+        """Write a new version of a model to a new folder, then commit it in the model's log.
+
+        A publish stopped before its log row leaves an uncommitted folder that
+        readers never see; nothing existing is overwritten.
+        """
         version, _ = self.current_version(layer, model)
         version += 1
-        df.write.mode("overwrite").parquet(self.path(layer, model, f"version={version}"))
-        self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None), high_water_mark)], LOG_SCHEMA
-        ).coalesce(1).write.mode("append").parquet(self.path(layer, model, "_log"))
+        folder = f"version={version}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(self.path(layer, model, folder))
+        now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+        self.spark.createDataFrame([(version, folder, now, high_water_mark)], LOG_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.path(layer, model, "_log"))
         return version
 
     def read_model(self, layer: str, model: str) -> DataFrame | None:
-        version, _ = self.current_version(layer, model)
-        if version == 0:
+        folders = self.version_folders(layer, model)
+        if not folders:
             return None
-        return self.spark.read.parquet(self.path(layer, model, f"version={version}"))
+        return self.spark.read.parquet(folders[-1])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,16 +33,20 @@ def read_landed_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 def batch_writer(out_path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                  partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each micro-batch to its own ``batch_id=`` folder.
+    """foreachBatch function writing each micro-batch attempt to its own new folder.
 
-    Overwriting the folder makes a replayed batch idempotent.
+    A batch replayed after a failure carries the same rows and lands in a newer
+    ``attempt=`` folder of the same ``batch_id=``; readers keep only the newest
+    attempt of each batch, so a replay replaces its own output without anything
+    being deleted or overwritten.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         df = transform(batch) if transform else batch
-        writer = df.write.mode("overwrite")
+        attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{out_path}/batch_id={batch_id}")
+        writer.parquet(f"{out_path}/batch_id={batch_id}/attempt={attempt}")
     return write
 
 
@@ -54,12 +60,11 @@ def run_available(query_builder, checkpoint: str, foreach_batch, output_mode: st
         raise q.exception()
 
 
-def read_batches(spark: SparkSession, out_path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Everything the batch-keyed sink wrote, with its ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
-    return reader.parquet(out_path)
+def read_batches(spark: SparkSession, out_path: str) -> DataFrame:
+    """Everything the batch-keyed sink wrote, with its ``batch_id``; newest attempt per batch."""
+    rows = spark.read.parquet(out_path)
+    newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(newest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
