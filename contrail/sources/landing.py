@@ -135,3 +135,39 @@ def union_batches(*frames: DataFrame) -> DataFrame:
 def write_archive(objects: DataFrame, path: str) -> None:
     """Store archived payload objects as a table partitioned by dt, hr and min."""
     objects.write.mode("append").partitionBy("dt", "hr", "min").parquet(path)
+
+
+def list_parquet_files(spark, prefix: str) -> list[str]:
+    """Parquet files under ``prefix`` (recursive listing of file metadata only)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(prefix)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(path, True)
+    out = []
+    while it.hasNext():
+        name = it.next().getPath().toString()
+        leaf = name.rsplit("/", 1)[-1]
+        if name.endswith(".parquet") and not leaf.startswith(("_", ".")):
+            out.append(name)
+    return sorted(out)
+
+
+def scan_drifting(spark, prefix: str, schema: T.StructType) -> DataFrame:
+    """Landed files whose physical column types differ, read as one typed table.
+
+    Files are grouped by their own footer schema; each group is read with that
+    schema, cast by name to ``schema`` (absent fields as NULL), and the groups
+    are unioned. Only footers are read on the driver, one per file.
+    """
+    groups: dict[str, list[str]] = {}
+    for f in list_parquet_files(spark, prefix):
+        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
+    frames = []
+    for paths in groups.values():
+        df = spark.read.parquet(*paths)
+        cols = [(F.col(field.name).cast(field.dataType) if field.name in df.columns
+                 else F.lit(None).cast(field.dataType)).alias(field.name) for field in schema.fields]
+        frames.append(df.select(*cols, F.col("_metadata.file_path").alias("_file")))
+    if not frames:
+        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("_file", T.StringType())]))
+    return union_batches(*frames)

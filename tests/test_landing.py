@@ -63,3 +63,13 @@ def test_scan_stage_picks_fields_and_file_keys(spark):
     rows = landing.scan_stage(spark, out, schema).collect()
     assert sorted(r["x"] for r in rows) == [1, 2]
     assert all(r["source_file"].startswith("dt=2026-03-0") for r in rows)
+
+
+def test_scan_drifting_reads_int_and_double_files(spark):
+    out = tempfile.mkdtemp(prefix="drift-")
+    spark.createDataFrame([(1, 10)], "id long, visibility long").write.parquet(f"{out}/a")
+    spark.createDataFrame([(2, 9.5)], "id long, visibility double").write.parquet(f"{out}/b")
+    spark.createDataFrame([(3,)], "id long").write.parquet(f"{out}/c")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("visibility", T.DoubleType())])
+    rows = sorted((r["id"], r["visibility"]) for r in landing.scan_drifting(spark, out, schema).collect())
+    assert rows == [(1, 10.0), (2, 9.5), (3, None)]
