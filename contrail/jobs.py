@@ -467,8 +467,7 @@ def stream_load_monitor(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream_load_monitor")
     streams.stream_load_monitor(spark, raw.table_path(root, "raw_departures"),
                                 raw.table_path(root, "raw_weather"), out, ckpt)
-    return streams.read_current(spark, out, ["table_name", "window_start"]).select(
-        "table_name", "window_start", "rows", "files")
+    return streams.read_load_monitor(spark, out).select("table_name", "window_start", "rows", "files")
 
 
 def stream_delay_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,7 @@ def load_table(wh: Warehouse, table: str, raw: DataFrame, now: dt.datetime) -> D
     return spark.read.parquet(wh.path("_ledger", f"run_id={run_id}")).select(*SUMMARY_COLUMNS)
 
 
+
 def _has_rows(spark, wh: Warehouse, table: str, run_id: str) -> bool:
     try:
         return not spark.read.parquet(wh.load_path(table, run_id)).isEmpty()

@@ -9,6 +9,7 @@ which readers ignore and a rerun replaces, so nothing is lost or counted twice.
 Layout under ``root``:
     loads/<table>/run_id=<id>/outcome=accepted|rejected/   bronze and quarantine
     _ledger/run_id=<id>/                                    loaded files per run
+    _commits/run_id=<id>/                                   one-row commit marker per run
     <layer>/<model>/version=<n>/ and <layer>/<model>/_log/  published models
 """
 
@@ -71,25 +72,46 @@ class Warehouse:
 
     def ensure_layers(self) -> None:
         """Create the layer folders and the ledger if absent."""
-        for layer in LAYERS + ["loads", "_ledger"]:
+        for layer in LAYERS + ["loads", "_ledger", "_commits"]:
             _mkdirs(self.spark, self.path(layer))
 
     # Ledger ---------------------------------------------------------------------
+    def committed_runs(self) -> DataFrame:
+        """Run ids whose commit marker exists."""
+        path = self.path("_commits")
+        empty = self.spark.createDataFrame([], "run_id string")
+        if not _exists(self.spark, path):
+            return empty
+        try:
+            return self.spark.read.schema("run_id string, committed_at timestamp_ntz") \
+                .parquet(path).select("run_id")
+        except Exception:
+            return empty
+
     def ledger(self) -> DataFrame:
-        """Committed loaded-file rows (one per file and run)."""
+        """Loaded-file rows of committed runs (one per file and run)."""
         path = self.path("_ledger")
         empty = self.spark.createDataFrame([], LEDGER_READ_SCHEMA)
         if not _exists(self.spark, path):
             return empty
         try:
-            return self.spark.read.schema(LEDGER_READ_SCHEMA).parquet(path)
+            rows = self.spark.read.schema(LEDGER_READ_SCHEMA).parquet(path)
         except Exception:
             return empty
+        return rows.join(self.committed_runs(), "run_id", "left_semi").select(
+            *[f.name for f in LEDGER_READ_SCHEMA.fields])
 
     def commit_run(self, run_id: str, files: DataFrame) -> None:
-        """Record a run's loaded files; this single-file write is the run's commit."""
-        (files.select(*[f.name for f in LEDGER_SCHEMA.fields]).coalesce(1)
-              .write.parquet(self.path("_ledger", f"run_id={run_id}")))
+        """Record a run's loaded files in parallel, then commit the run with a one-row marker.
+
+        The marker is a single small file, so the commit is atomic however many
+        files the run loaded; ledger rows of a run without a marker are ignored.
+        """
+        files.select(*[f.name for f in LEDGER_SCHEMA.fields]) \
+             .write.parquet(self.path("_ledger", f"run_id={run_id}"))
+        now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+        self.spark.createDataFrame([(run_id, now)], "run_id string, committed_at timestamp_ntz") \
+            .coalesce(1).write.parquet(self.path("_commits", f"run_id={run_id}"))
 
     @staticmethod
     def new_run_id(now: dt.datetime) -> str:
@@ -104,8 +126,7 @@ class Warehouse:
         if not _exists(self.spark, path):
             return None
         rows = self.spark.read.parquet(path).filter(F.col("outcome") == outcome)
-        committed = self.ledger().select("run_id").distinct()
-        return rows.join(committed, "run_id", "left_semi").select(*columns)
+        return rows.join(self.committed_runs(), "run_id", "left_semi").select(*columns)
 
     def bronze(self, table: str) -> DataFrame | None:
         cols = BRONZE_FLIGHT_COLUMNS if table == "flights" else BRONZE_WEATHER_COLUMNS

@@ -97,15 +97,21 @@ def stream_load_monitor(spark: SparkSession, departures_source: str, weather_sou
     wx = read_landed_stream(spark, weather_source, RAW_WEATHER_SCHEMA, max_files_per_trigger) \
         .select(F.lit("raw_weather").alias("table_name"), "source_file", "loaded_at")
     both = dep.unionByName(wx).filter(F.col("loaded_at").isNotNull())
-    # The set of files per window is bounded by the files landed in one hour.
-    counts = (both.groupBy("table_name", truncate_ntz("loaded_at", "hour").alias("window_start"))
-                  .agg(F.count(F.lit(1)).alias("rows"),
-                       F.collect_set("source_file").alias("_files"))
-                  .select("table_name", "window_start", "rows",
-                          F.size("_files").cast("long").alias("files")))
+    # State holds one counter per (table, hour, file); files per hour are counted
+    # when the table is read, so no state row ever holds a set of files.
+    counts = (both.groupBy("table_name", truncate_ntz("loaded_at", "hour").alias("window_start"),
+                           "source_file")
+                  .agg(F.count(F.lit(1)).alias("rows")))
     run_available(counts, checkpoint, batch_writer(out), output_mode="update")
 
 
+def read_load_monitor(spark: SparkSession, out: str) -> DataFrame:
+    """Rows and distinct files per (table, hour) from the monitor's change log."""
+    per_file = read_current(spark, out, ["table_name", "window_start", "source_file"])
+    return (per_file.groupBy("table_name", "window_start")
+            .agg(F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("files")))
+
+
 ALERT_SCHEMA = T.StructType([
     T.StructField("flight_key", T.StringType()),
     T.StructField("alert_loaded_at", T.TimestampNTZType()),

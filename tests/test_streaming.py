@@ -104,7 +104,7 @@ def test_stream_load_monitor_counts(spark, sf001, staged):
     out, ckpt = landing + "/out", landing + "/ckpt"
     streams.stream_load_monitor(spark, f"{sf001}/raw_departures.parquet",
                                 f"{sf001}/raw_weather.parquet", out, ckpt)
-    got = streams.read_current(spark, out, ["table_name", "window_start"])
+    got = streams.read_load_monitor(spark, out)
     dep = (spark.read.parquet(f"{sf001}/raw_departures.parquet").filter("loaded_at is not null")
            .groupBy(F.date_trunc("hour", "loaded_at").cast("timestamp_ntz").alias("window_start"))
            .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("source_file").alias("files"))
