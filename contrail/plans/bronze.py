@@ -211,7 +211,8 @@ def _duckdb_local(col: str) -> tuple[str, str]:
     g = [f"regexp_extract({col}, '{_LOCAL_RE}', {i})" for i in range(1, 7)]
     ok = f"regexp_matches({col}, '{_LOCAL_RE}')"
     instant = (f"CASE WHEN {ok} THEN TRY_CAST({g[0]} || ' ' || {g[1]} || CASE WHEN {g[2]} = '' "
-               f"THEN ':00' ELSE {g[2]} END || {g[3]} || {g[4]} || ':' || {g[5]} AS TIMESTAMPTZ) END")
+               f"THEN ':00' ELSE {g[2]} END || {g[3]} || {g[4]} || ':' || {g[5]} AS TIMESTAMPTZ) "
+               f"AT TIME ZONE 'UTC' END")
     offset = (f"CASE WHEN {ok} THEN CAST((CASE WHEN {g[3]} = '-' THEN -1 ELSE 1 END) * "
               f"(CAST({g[4]} AS INTEGER) * 60 + CAST({g[5]} AS INTEGER)) AS INTEGER) END")
     return instant, offset

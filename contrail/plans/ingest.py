@@ -190,17 +190,22 @@ def archive_objects(payloads: DataFrame, source: str = "departures") -> DataFram
 def payload_field_drift(payloads: DataFrame, max_depth: int = 16) -> DataFrame:
     """Leaf fields the departures records actually carry, against the landed schema.
 
+    Every object element of a valid departures list counts, also in payloads
+    whose list holds other elements as well.
+
     Records are walked level by level as string maps: object values are parsed
     again one level down, every other value (lists and nulls included) is a
     leaf. The walk ends when no object values remain (one small check per
     level) or after ``max_depth`` levels.
     """
-    usable = classify_departure_payloads(payloads).filter(F.col("bad_reason").isNull())
-    elems = usable.select("fetch_id", F.posexplode(F.from_json(
-        F.from_json("payload", "departures STRING")["departures"], T.ArrayType(_S)))
-        .alias("element_pos", "_text"))
-    level = elems.select("fetch_id", "element_pos", F.lit("").alias("_path"),
-                         F.col("_text").alias("_value"))
+    dep_text = F.from_json("payload", "departures STRING")["departures"]
+    lists = payloads.filter(F.json_object_keys("payload").isNotNull()
+                            & F.coalesce(F.ltrim(dep_text).startswith("["), F.lit(False)))
+    elems = lists.select("fetch_id", F.posexplode(F.from_json(dep_text, T.ArrayType(_S)))
+                         .alias("element_pos", "_text"))
+    level = (elems.filter(F.coalesce(_is_json_object_text(F.col("_text")), F.lit(False)))
+             .select("fetch_id", "element_pos", F.lit("").alias("_path"),
+                     F.col("_text").alias("_value")))
     leaves = []
     for _ in range(max_depth):
         entries = level.select(

@@ -89,13 +89,17 @@ def test_field_drift_matches_python_walk(spark, sf001):
     got = {r["field"]: (r["records"], r["payloads"], r["known"])
            for r in jobs.payload_field_drift(spark, sf001).collect()}
     payloads = spark.read.parquet(f"{sf001}/departure_payloads.parquet").select("fetch_id", "payload")
-    good = {r["fetch_id"] for r in ingest.departure_records(
-        spark.read.parquet(f"{sf001}/departure_payloads.parquet")).select("fetch_id").distinct().collect()}
     records, fetches = {}, {}
     for row in payloads.collect():
-        if row["fetch_id"] not in good:
+        try:
+            doc = json.loads(row["payload"])
+        except ValueError:
             continue
-        for rec in json.loads(row["payload"])["departures"]:
+        if not isinstance(doc, dict) or not isinstance(doc.get("departures"), list):
+            continue
+        for rec in doc["departures"]:
+            if not isinstance(rec, dict):
+                continue
             for f in set(_leaf_paths(rec)):
                 records[f] = records.get(f, 0) + 1
                 fetches.setdefault(f, set()).add(row["fetch_id"])
@@ -116,3 +120,13 @@ def test_table_preview_shape(spark, sf001):
     prev = jobs.table_preview(spark, sf001)
     assert prev.select("row_no").distinct().count() == 5
     assert prev.count() == 5 * len(spark.read.parquet(f"{sf001}/raw_departures.parquet").columns)
+
+
+def test_field_drift_counts_objects_in_mixed_lists(spark):
+    bodies = ['{"departures": [{"number": "A 1", "odd": {"x": null}}, null, 5]}',
+              '{"departures": [{"number": "B 2", "movement": {"airport": {"iata": "JFK"}}}]}',
+              '{"departures": null}', "not json"]
+    got = {r["field"]: (r["records"], r["payloads"], r["known"])
+           for r in ingest.payload_field_drift(_payloads(spark, bodies)).collect()}
+    assert got == {"number": (2, 2, True), "odd__x": (1, 1, False),
+                   "movement__airport__iata": (1, 1, True)}
