@@ -8,7 +8,7 @@ of rows is ever materialised.
 
 Skew: a single key (a hub airport) can hold a large share of the rows, and a
 window partition is never split by the engine. The window is therefore
-partitioned by (key, time bucket). Each bucket inside a key's observed span is
+partitioned by (key, time bucket), and optionally by a salt of the left rows. Each bucket inside a key's observed span is
 seeded with the best right row of the earlier buckets; the seeds come from a
 per-(key, bucket) summary of the right side only. Left rows after a key's last
 right bucket need no window: they take the key's overall best right row from a
@@ -31,7 +31,8 @@ SPREAD_PARTITIONS = 4096
 def asof_join(left: DataFrame, right: DataFrame, *, left_on: Sequence[str], right_on: Sequence[str],
               left_time: str, right_time: str, right_cols: Sequence[str],
               right_available: str | None = None, left_eligible: Column | None = None,
-              bucket_minutes: int = 1440, match_time_alias: str | None = None) -> DataFrame:
+              bucket_minutes: int = 1440, match_time_alias: str | None = None,
+              left_salts: int = 1) -> DataFrame:
     """Left-outer backward as-of join.
 
     left_on / right_on: equality keys (exact match; NULL keys never match).
@@ -43,6 +44,9 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_on: Sequence[str], righ
     left_eligible: optional condition; left rows failing it get no match.
     bucket_minutes: width of the time buckets that partition each key.
     match_time_alias: name for the matched right_time in the output.
+    left_salts: split the left rows of every (key, bucket) over this many
+        partitions; the bucket's right rows and seed are copied to each of
+        them. Worth it when the left side is much larger than the right.
     """
     left_on, right_on = list(left_on), list(right_on)
     keys = [f"_k{i}" for i in range(len(left_on))]
@@ -99,21 +103,27 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_on: Sequence[str], righ
     past_last = F.col("_ok") & F.col("_last_b").isNotNull() & (F.col("_b") > F.col("_last_b"))
     windowed = F.col("_ok") & F.col("_last_b").isNotNull() & ~past_last
     spread = -1 - F.pmod(F.xxhash64("_l"), F.lit(SPREAD_PARTITIONS))
+    salts = max(int(left_salts), 1)
     l_rows = l.select(
         *[F.when(windowed, F.col(k)).alias(k) for k in keys],
         F.when(windowed, F.col("_b")).otherwise(spread).alias("_b"),
+        F.pmod(F.xxhash64("_l", F.lit(7)), F.lit(salts)).cast("int").alias("_salt"),
         "_t", F.lit(1).alias("_side"), F.lit(None).cast(p_type).alias("_p"),
         F.lit(None).cast(pick_type).alias("_pick"), "_l",
         F.when(past_last, F.col("_final._p")).alias("_direct"), windowed.alias("_win"))
     null_l = F.lit(None).cast(l.schema["_l"].dataType)
     tail = [null_l.alias("_l"), F.lit(None).cast(p_type).alias("_direct"), F.lit(True).alias("_win")]
-    r_rows = r.select(*keys, "_b", "_t", F.lit(0).alias("_side"), "_p", "_pick", *tail)
-    seed_rows = seeds.select(*keys, "_b", F.lit(None).cast(r.schema["_t"].dataType).alias("_t"),
+    # Right rows and seeds go to every salt of their bucket.
+    every_salt = (F.explode(F.sequence(F.lit(0), F.lit(salts - 1))) if salts > 1
+                  else F.lit(0)).alias("_salt")
+    r_rows = r.select(*keys, "_b", every_salt, "_t", F.lit(0).alias("_side"), "_p", "_pick", *tail)
+    seed_rows = seeds.select(*keys, "_b", every_salt,
+                             F.lit(None).cast(r.schema["_t"].dataType).alias("_t"),
                              F.lit(0).alias("_side"), "_p", "_pick", *tail)
 
-    # Per (key, bucket): seeds first, then rows by time, right before left on equal
-    # times (the bound is inclusive); a running max by pick time gives the match.
-    main_w = (Window.partitionBy(*keys, "_b").orderBy(F.col("_t").asc_nulls_first(), "_side")
+    # Per (key, bucket, salt): seeds first, then rows by time, right before left on
+    # equal times (the bound is inclusive); a running max by pick time gives the match.
+    main_w = (Window.partitionBy(*keys, "_b", "_salt").orderBy(F.col("_t").asc_nulls_first(), "_side")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = (seed_rows.unionByName(r_rows).unionByName(l_rows)
                .withColumn("_m", F.max_by("_p", "_pick").over(main_w))

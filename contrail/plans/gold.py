@@ -98,8 +98,14 @@ def _training_projection(df: DataFrame, with_lead: bool = False) -> DataFrame:
     )
 
 
+# Flights far outnumber observations, so each (airport, day) of flights is split
+# over this many partitions, each receiving a copy of that day's observations.
+FLIGHT_SALTS = 8
+
+
 def attach_weather_asof(states: DataFrame, observations: DataFrame,
-                        known_by_cutoff: bool = False, bucket_minutes: int = 1440) -> DataFrame:
+                        known_by_cutoff: bool = False, bucket_minutes: int = 1440,
+                        salts: int = FLIGHT_SALTS) -> DataFrame:
     """Left as-of join of each flight state's cutoff to its departure airport's weather.
 
     The NULL flight key never receives weather. With ``known_by_cutoff`` an
@@ -113,7 +119,7 @@ def attach_weather_asof(states: DataFrame, observations: DataFrame,
         right_cols=list(WEATHER_FEATURES.values()),
         right_available="loaded_at_ts_utc" if known_by_cutoff else None,
         left_eligible=F.col("flight_key").isNotNull(),
-        bucket_minutes=bucket_minutes, match_time_alias="wx_obs_ts_utc")
+        bucket_minutes=bucket_minutes, match_time_alias="wx_obs_ts_utc", left_salts=salts)
 
 
 def training_rows_for_leads(snapshots: DataFrame, observations: DataFrame, leads: Sequence[int],

@@ -49,8 +49,8 @@ def _brute(left, right, known: bool):
 
 
 @pytest.mark.parametrize("known", [False, True])
-@pytest.mark.parametrize("bucket", [60, 1440, 100000])
-def test_asof_equals_join_then_rank(spark, known, bucket):
+@pytest.mark.parametrize("bucket,salts", [(60, 1), (1440, 1), (100000, 1), (1440, 5)])
+def test_asof_equals_join_then_rank(spark, known, bucket, salts):
     left, right = _make(7 + bucket)
     ldf = spark.createDataFrame(left, "id int, k string, t timestamp_ntz")
     rdf = spark.createDataFrame(right, "rk string, rt timestamp_ntz, ra timestamp_ntz, val double, j int")
@@ -59,7 +59,7 @@ def test_asof_equals_join_then_rank(spark, known, bucket):
     right_unique = [tuple(r) for r in rdf.collect()]
     got = asof_join(ldf, rdf, left_on=["k"], right_on=["rk"], left_time="t", right_time="rt",
                     right_cols=["val", "j"], right_available="ra" if known else None,
-                    bucket_minutes=bucket, match_time_alias="match_t")
+                    bucket_minutes=bucket, match_time_alias="match_t", left_salts=salts)
     rows = {r["id"]: r for r in got.collect()}
     assert len(rows) == len(left) and got.count() == len(left)
     want = _brute(left, right_unique, known)
