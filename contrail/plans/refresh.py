@@ -23,7 +23,10 @@ STAGES = ["load_flights", "load_weather", "silver_build", "silver_tests", "fresh
 
 def refresh_layers(spark: SparkSession, wh: Warehouse, raw_departures: DataFrame,
                    raw_weather: DataFrame, now: dt.datetime) -> DataFrame:
-    """Run the seven stages and return (stage_no, stage, status)."""
+    """Run the seven stages and return (stage_no, stage, status).
+
+    The stored run record under ``_runs`` also keeps each failed stage's error.
+    """
     incremental.bootstrap(wh, raw_departures, raw_weather)
     state: dict = {}
 
@@ -70,20 +73,26 @@ def refresh_layers(spark: SparkSession, wh: Warehouse, raw_departures: DataFrame
 
     steps = [load_flights, load_weather, silver_build, silver_tests, freshness, gold_build,
              gold_tests]
-    statuses = []
+    statuses, errors = [], []
     failed = False
     for step in steps:
         if failed:
             statuses.append("skipped")
+            errors.append(None)
             continue
+        error = None
         try:
             ok = step()
-        except Exception:
-            ok = False
+            if not ok:
+                error = "violations returned"
+        except Exception as exc:
+            ok, error = False, f"{type(exc).__name__}: {exc}"[:2000]
         statuses.append("ok" if ok else "failed")
+        errors.append(error)
         failed = not ok
-    rows = [(i + 1, name, status) for i, (name, status) in enumerate(zip(STAGES, statuses))]
-    result = spark.createDataFrame(rows, "stage_no int, stage string, status string")
+    rows = [(i + 1, name, status, err)
+            for i, (name, status, err) in enumerate(zip(STAGES, statuses, errors))]
+    result = spark.createDataFrame(rows, "stage_no int, stage string, status string, error string")
     run_id = Warehouse.new_run_id(now)
     result.coalesce(1).write.parquet(wh.path("_runs", f"run_id={run_id}"))
-    return spark.read.parquet(wh.path("_runs", f"run_id={run_id}"))
+    return spark.read.parquet(wh.path("_runs", f"run_id={run_id}")).select("stage_no", "stage", "status")
