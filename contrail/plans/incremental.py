@@ -107,6 +107,25 @@ SNAPSHOT_MERGE_COLUMNS = ["flight_key", "loaded_at_ts_utc", "status_normalized",
                           "source_file"]
 
 
+def append_batch(wh: Warehouse, model: str, bronze_rows: DataFrame, build) -> DataFrame | None:
+    """Append the model rows built from bronze rows loaded after the model's high-water mark.
+
+    The new rows are bounded by the largest load time seen now, which becomes
+    the new mark in the batch's commit row. Returns the committed batch, or
+    None when nothing new was loaded.
+    """
+    _, hwm = wh.current_version("silver", model)
+    new_rows = bronze_rows
+    if hwm is not None:
+        new_rows = new_rows.filter(F.col("loaded_at") > F.lit(hwm).cast("timestamp_ntz"))
+    new_hwm = new_rows.agg(F.max("loaded_at")).first()[0]
+    if new_hwm is None:
+        return None
+    batch = build(new_rows.filter(F.col("loaded_at") <= F.lit(new_hwm).cast("timestamp_ntz")))
+    wh.publish("silver", model, batch, high_water_mark=new_hwm)
+    return wh.spark.read.parquet(wh.version_folders("silver", model)[-1])
+
+
 def incremental_flight_snapshots(wh: Warehouse, bronze_flights: DataFrame,
                                  initial_high_water_mark: dt.datetime | None = None) -> DataFrame:
     """Extend the stored snapshots with loads after the stored high-water mark.
@@ -115,32 +134,48 @@ def incremental_flight_snapshots(wh: Warehouse, bronze_flights: DataFrame,
     stored ones: each run appends one committed batch folder instead of
     rewriting the table. The mark is stored in the commit log row.
     """
-    spark = wh.spark
-    version, hwm = wh.current_version("silver", "flight_snapshots_incremental")
-    if version == 0 and initial_high_water_mark is not None:
+    model = "flight_snapshots_incremental"
+    if wh.current_version("silver", model)[0] == 0 and initial_high_water_mark is not None:
         seed = bronze_flights.filter(F.col("loaded_at") <= F.lit(initial_high_water_mark))
-        snaps = silver.flight_snapshots(seed)
-        wh.publish("silver", "flight_snapshots_incremental", snaps,
+        wh.publish("silver", model, silver.flight_snapshots(seed),
                    high_water_mark=initial_high_water_mark)
-        version, hwm = 1, initial_high_water_mark
-    new_rows = bronze_flights
-    if hwm is not None:
-        new_rows = bronze_flights.filter(F.col("loaded_at") > F.lit(hwm).cast("timestamp_ntz"))
-    new_hwm = new_rows.agg(F.max("loaded_at")).first()[0]
-    if new_hwm is not None:
-        wh.publish("silver", "flight_snapshots_incremental", silver.flight_snapshots(new_rows),
-                   high_water_mark=new_hwm)
-    return stored_snapshots(wh)
+    append_batch(wh, model, bronze_flights, silver.flight_snapshots)
+    return stored_snapshots(wh, model)
 
 
-def stored_snapshots(wh: Warehouse) -> DataFrame:
-    """All committed snapshot batches; a replayed batch is deduplicated by the model's rule."""
-    paths = wh.version_folders("silver", "flight_snapshots_incremental")
+def stored_snapshots(wh: Warehouse, model: str = "flight_snapshots_incremental") -> DataFrame:
+    """All committed snapshot batches.
+
+    Batches hold disjoint load times (each starts above the previous mark) and
+    an uncommitted batch is never read, so the union needs no deduplication.
+    """
+    paths = wh.version_folders("silver", model)
     if not paths:
-        return wh.spark.createDataFrame([], "flight_key string")
+        return None
+    return wh.spark.read.parquet(*paths).select(*silver.SNAPSHOT_COLUMNS)
+
+
+def stored_observations(wh: Warehouse, model: str = "weather_observations") -> DataFrame:
+    """All committed observation batches, keeping the most recently loaded copy per key.
+
+    A later load can carry another copy of an observation already stored, so
+    the batches are reduced with the model's own ranking.
+    """
+    paths = wh.version_folders("silver", model)
+    if not paths:
+        return None
     batches = wh.spark.read.parquet(*paths)
-    return latest_by(batches, ["flight_key", "loaded_at_ts_utc"],
-                     silver.SNAPSHOT_DEDUP_ORDER).select(*silver.SNAPSHOT_COLUMNS)
+    return latest_by(batches, ["airport_iata", "obs_ts_utc"],
+                     silver.OBSERVATION_DEDUP_ORDER).select(*silver.OBSERVATION_COLUMNS)
+
+
+def merge_latest(wh: Warehouse, model: str, candidates: DataFrame, keys: list[str],
+                 order: list[str]) -> DataFrame:
+    """Merge new candidate rows into a stored latest-state table and publish a new version."""
+    stored = wh.read_model("silver", model)
+    merged = candidates if stored is None else stored.unionByName(candidates)
+    wh.publish("silver", model, latest_by(merged, keys, order).select(*candidates.columns))
+    return wh.read_model("silver", model)
 
 
 LATEST_MERGE_COLUMNS = ["flight_key", "loaded_at_ts_utc", "status_normalized", "sched_dep_ts_utc",

@@ -91,3 +91,29 @@ def test_refresh_rerun_loads_nothing_twice(spark, sf0001):
     assert wh.bronze("flights").count() == loaded
     ledger = wh.ledger().groupBy("source_table", "source_file").count()
     assert ledger.filter("count > 1").count() == 0
+
+
+def test_refresh_builds_silver_incrementally(spark, sf0001):
+    from contrail.plans.refresh import refresh_layers
+    deps, wx = raw.raw_departures(spark, sf0001), raw.raw_weather(spark, sf0001)
+    waiting = (deps.groupBy("source_file").agg(F.count_if(F.col("loaded_at").isNotNull()).alias("n"))
+               .filter("n = 0").select("source_file"))
+    held = waiting.filter(F.abs(F.hash("source_file")) % 2 == 0)
+    assert held.count() > 0
+    wh = _wh(spark)
+    refresh_layers(spark, wh, deps.join(held, "source_file", "left_anti"), wx, NOW).collect()
+    refresh_layers(spark, wh, deps, wx, NOW + dt.timedelta(hours=6)).collect()
+    flights, weather = wh.bronze("flights"), wh.bronze("weather")
+    assert flights.filter(F.col("loaded_at") == NOW + dt.timedelta(hours=6)).count() > 0
+    full_snaps = silver.flight_snapshots(flights)
+    full_obs = silver.weather_observations(weather)
+    snap_cols = ["flight_key", "loaded_at_ts_utc", "row_hash", "source_file"]
+    obs_cols = ["airport_iata", "obs_ts_utc", "loaded_at_ts_utc", "row_hash", "source_file"]
+    pairs = [
+        (incremental.stored_snapshots(wh, "flight_snapshots"), full_snaps, snap_cols),
+        (wh.read_model("silver", "latest_flight"), silver.latest_flight(full_snaps), snap_cols),
+        (incremental.stored_observations(wh, "weather_observations"), full_obs, obs_cols),
+        (wh.read_model("silver", "latest_weather"), silver.latest_weather(full_obs), obs_cols),
+    ]
+    for got, want, cols in pairs:
+        assert normalize(spark_rows(got.select(cols))) == normalize(spark_rows(want.select(cols)))
