@@ -113,7 +113,12 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
+# Input partition counts already probed in this application, by path. The count
+# only decides whether a scan is rebalanced, never what a job returns.
+_SPLITS_SEEN: dict[tuple[str, str], int] = {}
+
+
+def spread_small_input(df: DataFrame, path: str | None = None) -> DataFrame:
     """Rebalance a scan that yields fewer partitions than the cluster has cores.
 
     Landed files are split by Parquet row groups; a table landed as one
@@ -122,15 +127,22 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     A large input already has far more splits than cores and is left as is,
     so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    sc = df.sparkSession.sparkContext
+    key = (sc.applicationId, path) if path else None
+    splits = _SPLITS_SEEN.get(key) if key else None
+    if splits is None:
+        splits = df.rdd.getNumPartitions()
+        if key:
+            _SPLITS_SEEN[key] = splits
+    if splits < sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism)
     return df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table by name with its declared schema."""
-    return spread_small_input(scan_parquet(spark, table_path(root, name), SCHEMAS.get(name)))
+    path = table_path(root, name)
+    return spread_small_input(scan_parquet(spark, path, SCHEMAS.get(name)), path)
 
 
 def raw_departures(spark: SparkSession, root: str) -> DataFrame:
