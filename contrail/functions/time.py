@@ -21,6 +21,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal holding exactly this wall clock, whatever the session zone.
+
+    A Python datetime literal is a zoned timestamp in Spark, and casting it to
+    TIMESTAMP_NTZ would go through the session zone; text does not.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_utc_time(c) -> Column:
     """UTC text to TIMESTAMP_NTZ; anything outside the accepted forms is NULL.
 
@@ -36,8 +45,9 @@ def parse_utc_time(c) -> Column:
 def parse_local_time(c) -> tuple[Column, Column]:
     """Local text with an offset to (instant TIMESTAMP, offset minutes INT).
 
-    The instant is the wall clock minus the offset, read in the session zone
-    (UTC), which avoids parsing a zone for every row.
+    The instant is the UTC wall clock (wall clock minus the offset) taken as an
+    instant through its epoch microseconds; no zone is parsed per row. Like all
+    time arithmetic here it relies on the UTC session the jobs run in.
     """
     s = _col(c)
     ok = s.rlike(LOCAL_TEXT_PATTERN)
@@ -48,7 +58,7 @@ def parse_local_time(c) -> tuple[Column, Column]:
     sign = F.when(F.substring(s, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset = (sign * (F.substring(s, -5, 2).try_cast("int") * 60
                       + F.substring(s, -2, 2).try_cast("int"))).cast("int")
-    instant = F.timestamp_add("MINUTE", -offset, wall_ts).cast("timestamp")
+    instant = F.timestamp_micros(epoch_micros(F.timestamp_add("MINUTE", -offset, wall_ts)))
     valid = ok & wall_ts.isNotNull()
     return F.when(valid, instant), F.when(valid, offset)
 
@@ -66,8 +76,8 @@ def epoch_minutes(c) -> Column:
 
 
 def epoch_micros(c) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c))
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ (in the UTC session)."""
+    return F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), _col(c))
 
 
 def minutes_between(start, end) -> Column:
@@ -89,10 +99,22 @@ def shift_minutes(c, minutes: int) -> Column:
 
 
 def truncate_ntz(c, unit: str) -> Column:
-    """``date_trunc`` that keeps the TIMESTAMP_NTZ type (the session zone is UTC)."""
+    """``date_trunc`` that keeps the TIMESTAMP_NTZ type (jobs run in a UTC session)."""
     return F.date_trunc(unit, _col(c)).cast("timestamp_ntz")
 
 
 def dow_sunday_zero(c) -> Column:
     """Weekday with Sunday = 0 through Saturday = 6."""
     return (F.dayofweek(_col(c)) - 1).cast("int")
+
+
+def utc_wall_clock(c, zoned: bool) -> Column:
+    """UTC wall clock (TIMESTAMP_NTZ) of a time.
+
+    A zoned TIMESTAMP is converted through its epoch microseconds; a
+    TIMESTAMP_NTZ is already a UTC wall clock and is returned as is.
+    """
+    col = _col(c)
+    if not zoned:
+        return col
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), ntz_literal(_EPOCH))

@@ -17,7 +17,7 @@ from contrail.plans import (
     weather,
 )
 from contrail.plans.models import Layers
-from contrail.session import new_work_dir
+from contrail.session import apply_session_conf, new_work_dir
 from contrail.sources import export, landing, raw
 from contrail.sources.warehouse import Warehouse
 from contrail.streaming import jobs as streams
@@ -415,6 +415,7 @@ def upsert_latest_flight(spark: SparkSession, root: str) -> DataFrame:
 # Streams ----------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    apply_session_conf(spark)
     base = new_work_dir(spark, job)
     return f"{base}/out", f"{base}/checkpoint"
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions.time import ntz_literal
+
 KEY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -73,7 +75,7 @@ def unique_failures_count(df: DataFrame, columns: Sequence[str], ignore_nulls: b
 def rows_since(df: DataFrame, time_col: str, now: dt.datetime, window_minutes: int) -> DataFrame:
     """One row: rows with ``time_col`` >= now - window (inclusive) and the latest time."""
     since = F.timestamp_add("MINUTE", F.lit(-int(window_minutes)),
-                            F.lit(now).cast("timestamp_ntz"))
+                            ntz_literal(now))
     return df.agg(F.count_if(F.col(time_col) >= since).cast("long").alias("rows_recent"),
                   F.max(time_col).alias("last_loaded_at"))
 

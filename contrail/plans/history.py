@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.time import shift_minutes, whole_minutes_between
+from contrail.functions.time import ntz_literal, shift_minutes, whole_minutes_between
 from contrail.operators.latest import latest_by
 from contrail.plans.silver import CLEAN_FLIGHTS_SQL, FLIGHT_SNAPSHOTS_SQL
 
@@ -82,7 +82,7 @@ def delay_announce_lead(snapshots: DataFrame, threshold_min: int = DELAY_THRESHO
 
 def latest_flight_as_of(snapshots: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """Every keyed flight's newest snapshot loaded at or before ``as_of``."""
-    t = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    t = as_of if isinstance(as_of, Column) else ntz_literal(as_of)
     known = _keyed(snapshots).filter(F.col("loaded_at_ts_utc") <= t)
     latest = latest_by(known, ["flight_key"], ["loaded_at_ts_utc"])
     return latest.select(t.alias("as_of"), "flight_key", "loaded_at_ts_utc", "status_normalized",

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.time import ntz_literal
 from contrail.operators.latest import latest_by
 from contrail.plans import bronze, silver
 from contrail.sources.warehouse import BRONZE_TABLES, Warehouse
@@ -38,7 +39,7 @@ def load_table(wh: Warehouse, table: str, raw: DataFrame, now: dt.datetime) -> D
     spark = wh.spark
     files = waiting_files(raw, source_table, wh.ledger())
     rows = raw.join(files, "source_file", "left_semi")
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = ntz_literal(now)
     typed = (bronze.type_flights(rows, loaded_at=stamp) if table == "flights"
              else bronze.type_weather(rows, loaded_at=stamp))
     run_id = Warehouse.new_run_id(now)
@@ -117,11 +118,11 @@ def append_batch(wh: Warehouse, model: str, bronze_rows: DataFrame, build) -> Da
     _, hwm = wh.current_version("silver", model)
     new_rows = bronze_rows
     if hwm is not None:
-        new_rows = new_rows.filter(F.col("loaded_at") > F.lit(hwm).cast("timestamp_ntz"))
+        new_rows = new_rows.filter(F.col("loaded_at") > ntz_literal(hwm))
     new_hwm = new_rows.agg(F.max("loaded_at")).first()[0]
     if new_hwm is None:
         return None
-    batch = build(new_rows.filter(F.col("loaded_at") <= F.lit(new_hwm).cast("timestamp_ntz")))
+    batch = build(new_rows.filter(F.col("loaded_at") <= ntz_literal(new_hwm)))
     wh.publish("silver", model, batch, high_water_mark=new_hwm)
     return wh.spark.read.parquet(wh.version_folders("silver", model)[-1])
 
@@ -136,7 +137,7 @@ def incremental_flight_snapshots(wh: Warehouse, bronze_flights: DataFrame,
     """
     model = "flight_snapshots_incremental"
     if wh.current_version("silver", model)[0] == 0 and initial_high_water_mark is not None:
-        seed = bronze_flights.filter(F.col("loaded_at") <= F.lit(initial_high_water_mark))
+        seed = bronze_flights.filter(F.col("loaded_at") <= ntz_literal(initial_high_water_mark))
         wh.publish("silver", model, silver.flight_snapshots(seed),
                    high_water_mark=initial_high_water_mark)
     append_batch(wh, model, bronze_flights, silver.flight_snapshots)
@@ -190,7 +191,7 @@ def upsert_latest_flight(wh: Warehouse, bronze_flights: DataFrame, t: dt.datetim
     new snapshot ranks above them, new flights are inserted, nothing is
     deleted. Applying the same new rows twice changes nothing.
     """
-    stamp = F.lit(t).cast("timestamp_ntz")
+    stamp = ntz_literal(t)
     if wh.current_version("silver", "latest_flight")[0] == 0:
         existing = silver.latest_flight(
             silver.flight_snapshots(bronze_flights.filter(F.col("loaded_at") <= stamp)))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions.time import truncate_ntz
 from contrail.operators.flatten import leaf_columns
 
 _S = T.StringType()
@@ -172,7 +173,7 @@ ARCHIVE_COLUMNS = ["fetch_id", "object_key", "dt", "hr", "min", "body", "content
 
 def archive_objects(payloads: DataFrame, source: str = "departures") -> DataFrame:
     """Each payload as an opaque object with a time-partitioned key and metadata."""
-    t = F.date_trunc("second", F.col("fetched_at")).cast("timestamp_ntz")
+    t = truncate_ntz("fetched_at", "second")
     dt_text = F.date_format(t, "yyyy-MM-dd")
     hr_text = F.date_format(t, "HH")
     min_text = F.date_format(t, "mm")

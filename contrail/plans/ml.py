@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.time import ntz_literal
+
 SPLIT_AT = dt.datetime(2026, 3, 22)
 LABEL = "is_delayed_15"
 NUMERIC_FEATURES = ["delay_so_far_min", "temp_c", "pressure_hpa", "humidity_pct",
@@ -59,7 +61,7 @@ def build_pipeline() -> Pipeline:
 
 def split(training_rows: DataFrame, split_at: dt.datetime = SPLIT_AT) -> tuple[DataFrame, DataFrame]:
     rows = _prepare(training_rows.filter(F.col("flight_key").isNotNull()))
-    cut = F.lit(split_at).cast("timestamp_ntz")
+    cut = ntz_literal(split_at)
     return rows.filter(F.col("sched_dep_ts_utc") < cut), rows.filter(F.col("sched_dep_ts_utc") >= cut)
 
 
@@ -86,7 +88,7 @@ def train_and_score(training_rows: DataFrame, model_dir: str | None = None,
     returned as a lazy DataFrame.
     """
     rows = _prepare(training_rows.filter(F.col("flight_key").isNotNull()))
-    cut = F.lit(split_at).cast("timestamp_ntz")
+    cut = ntz_literal(split_at)
     if not model_dir:
         model = fit(rows.filter(F.col("sched_dep_ts_utc") < cut))
         return score(model, rows.filter(F.col("sched_dep_ts_utc") >= cut))

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.plans import bronze, gold, silver
+from contrail.session import apply_session_conf
 from contrail.sources import raw
 
 
@@ -19,6 +20,7 @@ class Layers:
     """Raw, bronze, silver and gold DataFrames for the tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_session_conf(spark)
         self.spark = spark
         self.root = root
 

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.time import ntz_literal
 from contrail.plans import ingest
 from contrail.sources import fetch, landing
 from contrail.sources.raw import DEPARTURE_PAYLOADS_SCHEMA, WEATHER_PAYLOADS_SCHEMA
@@ -45,7 +46,7 @@ def run_ingest(spark: SparkSession, polled_airports: DataFrame, directory: DataF
     paths["raw_departures"] = f"{out_root.rstrip('/')}/raw/departures"
     paths["raw_weather"] = f"{out_root.rstrip('/')}/raw/weather"
     quarantine = f"{out_root.rstrip('/')}/quarantine"
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = ntz_literal(now)
 
     requests = polled_airports.select("airport_code", stamp.alias("window_start_utc"))
     responses = fetch.fetch_departures(requests, transport, sleep=sleep)

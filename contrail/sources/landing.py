@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions.time import truncate_ntz, utc_wall_clock
 from contrail.plans import ingest
 
 
@@ -91,13 +92,14 @@ def land_weather(payloads: DataFrame, out_path: str, quarantine_path: str,
 
 
 def raw_object_key(source: str, ts: Column, include_minute: bool = True,
-                   ext: str = "parquet") -> Column:
+                   ext: str = "parquet", zoned: bool = True) -> Column:
     """``bronze/{source}/dt=YYYY-MM-DD/hr=HH[/min=MM]/{source}_YYYYMMDDTHHMMSSZ.{ext}``.
 
-    ``ts`` is a TIMESTAMP_NTZ read as UTC, or a zoned TIMESTAMP converted to UTC
-    by the (UTC) session. The extension loses leading dots and is lower-cased.
+    ``ts`` is a zoned TIMESTAMP (converted to UTC) or, with ``zoned=False``, a
+    TIMESTAMP_NTZ read as UTC. The extension loses
+    leading dots and is lower-cased.
     """
-    t = F.date_trunc("second", ts.cast("timestamp")).cast("timestamp_ntz")
+    t = truncate_ntz(utc_wall_clock(ts, zoned), "second")
     ext = ext.lstrip(".").lower()
     parts = [F.lit(f"bronze/{source}/dt="), F.date_format(t, "yyyy-MM-dd"),
              F.lit("/hr="), F.date_format(t, "HH")]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.plans.bronze import BRONZE_FLIGHT_COLUMNS, BRONZE_WEATHER_COLUMNS
+from contrail.session import apply_session_conf
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("source_table", T.StringType()),
@@ -63,6 +64,7 @@ class Warehouse:
     """Bronze loads, the loaded-files ledger and versioned silver and gold models."""
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_session_conf(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 

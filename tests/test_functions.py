@@ -57,3 +57,24 @@ def test_decimal_fit_and_distance(spark):
     r = df.select(great_circle_km("a", "b", "c", "d").alias("k"),
                   great_circle_km("a", "b", "n", "d").alias("z")).first()
     assert abs(r["k"] - 111.195) < 0.01 and r["z"] is None
+
+
+def test_jobs_pin_the_session_to_utc(spark, sf0001):
+    from contrail import jobs
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = jobs.training_rows(spark, sf0001)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert rows.count() > 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_wall_clock_literals_keep_their_text(spark):
+    from contrail.functions.time import ntz_literal
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        value = dt.datetime(2026, 3, 8, 2, 30, 59, 123)
+        assert spark.range(1).select(ntz_literal(value).alias("t")).first()["t"] == value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
