@@ -20,8 +20,8 @@ def test_training_rows_plan(spark, sf0001):
     # Every landed table is scanned once.
     scans = re.findall(r"FileScan parquet \[(\w+)", plan)
     assert len(scans) == len(set(scans)) == 2
-    # The as-of window is partitioned by key and time bucket.
-    assert re.search(r"Window \[max_by\(.*windowspecdefinition\(_k0#\d+L?, _b#\d+L?", plan)
+    # The as-of window is partitioned by key, time bucket and salt.
+    assert re.search(r"Window \[max_by\(.*windowspecdefinition\(_k0#\d+L?, _b#\d+L?, _salt#\d+", plan)
 
 
 def test_top1_models_limit_before_the_shuffle(spark, sf0001):
