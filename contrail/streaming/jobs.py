@@ -37,6 +37,7 @@ def stream_bronze(spark: SparkSession, source: str, out: str, checkpoint: str, t
 
 
 def read_stream_bronze(spark: SparkSession, out: str, table: str, outcome: str = "accepted") -> DataFrame:
+    """Bronze rows (``accepted``) or quarantined rows (``rejected``) a bronze stream wrote."""
     cols = bronze.BRONZE_FLIGHT_COLUMNS if table == "flights" else bronze.BRONZE_WEATHER_COLUMNS
     return read_batches(spark, out).filter(F.col("outcome") == outcome).select(*cols)
 

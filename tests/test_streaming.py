@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail import jobs
 from contrail.streaming import jobs as streams
+from contrail.streaming.common import read_batches
 from tests.duck import normalize, spark_rows
 
 
@@ -112,3 +113,12 @@ def test_stream_load_monitor_counts(spark, sf001, staged):
     cols = ["table_name", "window_start", "rows", "files"]
     assert normalize(spark_rows(got.filter(F.col("table_name") == "raw_departures").select(cols))) == \
         normalize(spark_rows(dep.select(cols)))
+
+
+def test_stream_quarantine_matches_reject_report(spark, sf001):
+    work = tempfile.mkdtemp(prefix="quarantine-")
+    streams.stream_bronze(spark, f"{sf001}/raw_weather.parquet", work + "/out", work + "/ckpt",
+                          "weather")
+    rejected = read_batches(spark, work + "/out").filter(F.col("outcome") == "rejected").count()
+    report = jobs.reject_report(spark, sf001).filter(F.col("source_table") == "raw_weather")
+    assert rejected == report.agg(F.sum("rejected_rows")).first()[0]
