@@ -7,7 +7,6 @@ session zone.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -87,9 +86,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    """A new, unique folder under the shared checkpoint root for one run of a job.
+
+    The folder is created through Spark's own file system layer, so the root may be
+    any store that Spark reaches.
+    """
+    path = f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
