@@ -253,7 +253,7 @@ def drop_repeated_strings(documents: DataFrame) -> DataFrame:
         .applyInPandas(repeats_in_shard, "anchor long, content long, spans array<struct<a: int, b: int>>")
     equal = kinds.filter("not differ").select("anchor", "content", F.array(F.struct(
         F.lit(0).alias("a"), (F.col("last") - F.col("first")).alias("b"))).alias("spans"))
-    spans = store(compared.unionByName(equal).filter(F.size("spans") > 0), "suffixes")
+    spans = compared.unionByName(equal).filter(F.size("spans") > 0)
     found = shared.select(*DOCUMENT, "first", "anchor", "content").distinct().join(spans, ["anchor", "content"])
     removed = found.groupBy(*[F.col(c).alias(f"of_{c}") for c in DOCUMENT]).agg(F.flatten(F.collect_list(
         F.transform("spans", lambda s: F.struct((F.col("first") + s.a).alias("a"),
