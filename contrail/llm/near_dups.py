@@ -30,7 +30,7 @@ from contrail.session import apply_session_conf
 from contrail.sources.stored import store
 
 SHINGLE_WORDS = 5
-SKETCH, TREES, DEPTH, BRANCHES = 32, 10, 3, 4
+SKETCH, TREES, DEPTH, BRANCHES = 32, 10, 3, 2
 SMALL_NODE, BLOCK = 64, 256
 MIXERS = np.random.default_rng(11).integers(1, 2**63, (2, SKETCH), np.uint64) | np.uint64(1)
 
@@ -130,7 +130,7 @@ def in_blocks(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.count_if("pivot").alias("pivots"))
     rows = members.join(sizes, "node").select(
         "node", "doc_id", "pivot", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
-        F.ceil(F.col("pivots") / SMALL_NODE).cast("int").alias("chunks"))
+        F.ceil(F.col("pivots") / BLOCK).cast("int").alias("chunks"))
     own = lambda count: F.pmod(F.xxhash64("doc_id", "node"), count).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     as_member = rows.select("node", "doc_id", F.lit(False).alias("pivot"), own(F.col("blocks")).alias("block"),
