@@ -11,10 +11,10 @@ _EPOCH = _dt.datetime(1970, 1, 1)
 
 # 'YYYY-MM-DD HH:MM' or 'YYYY-MM-DD HH:MM:SS', space or 'T' before the hour,
 # optional trailing 'Z'.
-UTC_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2})(:\d{2})?Z?$"
+UTC_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2})(:\d{2})?Z?\z"
 # 'YYYY-MM-DD HH:MM[:SS]' followed by a '+HH:MM' or '-HH:MM' offset.
-LOCAL_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2})(:\d{2})?([+-])(\d{2}):(\d{2})$"
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+LOCAL_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2})(:\d{2})?([+-])(\d{2}):(\d{2})\z"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c) -> Column:

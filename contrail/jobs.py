@@ -294,11 +294,10 @@ def recent_row_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def require_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Required columns missing from the landed inputs."""
-    layers = Layers(spark, root)
-    return quality.require_columns(spark, {"raw_departures": layers.raw_departures,
-                                           "raw_weather": layers.raw_weather,
-                                           "airport_directory": layers.airport_directory})
+    """Required columns that the landed files themselves lack, whatever schema readers declare."""
+    return quality.require_columns(spark, {
+        name: raw.scan_parquet(spark, raw.table_path(root, name))
+        for name in ("raw_departures", "raw_weather", "airport_directory")})
 
 
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:

@@ -58,8 +58,8 @@ BRONZE_WEATHER_COLUMNS = [
 
 
 def schema_version_number(c: Column) -> Column:
-    """Version text rounded to a whole number ('1.0' -> 1); NULL when not numeric."""
-    return c.try_cast("decimal(38,0)").cast("long")
+    """Version text rounded to a whole number ('1.0' -> 1); NULL when not numeric or too large."""
+    return c.try_cast("decimal(38,0)").try_cast("long")
 
 
 def flight_reject_reason(raw: DataFrame) -> Column:

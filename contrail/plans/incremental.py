@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from contrail.functions.time import ntz_literal
 from contrail.operators.latest import latest_by
 from contrail.plans import bronze, silver
-from contrail.sources.warehouse import BRONZE_TABLES, Warehouse
+from contrail.sources.warehouse import BRONZE_TABLES, Warehouse, path_exists
 
 BOOTSTRAP_PREFIX = "initial-"
 
@@ -64,10 +64,8 @@ def load_table(wh: Warehouse, table: str, raw: DataFrame, now: dt.datetime) -> D
 
 
 def _has_rows(spark, wh: Warehouse, table: str, run_id: str) -> bool:
-    try:
-        return not spark.read.parquet(wh.load_path(table, run_id)).isEmpty()
-    except Exception:
-        return False
+    path = wh.load_path(table, run_id)
+    return path_exists(spark, path) and not spark.read.schema("source_file string").parquet(path).isEmpty()
 
 
 def bootstrap(wh: Warehouse, raw_departures: DataFrame, raw_weather: DataFrame) -> None:

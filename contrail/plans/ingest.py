@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from contrail.functions.time import truncate_ntz
 from contrail.operators.flatten import leaf_columns
+from contrail.sources.stored import store
 
 _S = T.StringType()
 
@@ -188,7 +189,7 @@ def archive_objects(payloads: DataFrame, source: str = "departures") -> DataFram
         F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("meta_ingest_ts_utc"))
 
 
-def payload_field_drift(payloads: DataFrame, max_depth: int = 16) -> DataFrame:
+def payload_field_drift(payloads: DataFrame) -> DataFrame:
     """Leaf fields the departures records actually carry, against the landed schema.
 
     Every object element of a valid departures list counts, also in payloads
@@ -196,8 +197,7 @@ def payload_field_drift(payloads: DataFrame, max_depth: int = 16) -> DataFrame:
 
     Records are walked level by level as string maps: object values are parsed
     again one level down, every other value (lists and nulls included) is a
-    leaf. The walk ends when no object values remain (one small check per
-    level) or after ``max_depth`` levels.
+    leaf. Each level is stored once, and the walk ends when no object values remain.
     """
     dep_text = F.from_json("payload", "departures STRING")["departures"]
     lists = payloads.filter(F.json_object_keys("payload").isNotNull()
@@ -208,23 +208,21 @@ def payload_field_drift(payloads: DataFrame, max_depth: int = 16) -> DataFrame:
              .select("fetch_id", "element_pos", F.lit("").alias("_path"),
                      F.col("_text").alias("_value")))
     leaves = []
-    for _ in range(max_depth):
+    while not level.isEmpty():
         entries = level.select(
             "fetch_id", "element_pos", "_path",
             F.explode(F.from_json("_value", T.MapType(_S, _S))).alias("_k", "_v"))
-        named = entries.select(
+        named = store(entries.select(
             "fetch_id", "element_pos",
             F.when(F.col("_path") == "", F.col("_k"))
              .otherwise(F.concat(F.col("_path"), F.lit("__"), F.col("_k"))).alias("_path"),
-            F.col("_v").alias("_value"))
+            F.col("_v").alias("_value")), "field_drift")
         is_obj = F.coalesce(_is_json_object_text(F.col("_value")), F.lit(False))
         leaves.append(named.filter(~is_obj).select("fetch_id", "element_pos",
                                                    F.col("_path").alias("field")))
         level = named.filter(is_obj)
-        if level.isEmpty():
-            break
-    found = leaves[0]
-    for extra in leaves[1:]:
+    found = payloads.select("fetch_id", F.lit(0).alias("element_pos"), F.lit("").alias("field")).limit(0)
+    for extra in leaves:
         found = found.unionByName(extra)
     per_record = found.distinct()
     return (per_record.groupBy("field")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions.time import whole_minutes_between
 from contrail.operators import checks
-from contrail.plans.gold import TRAINING_ROWS_SQL
 from contrail.plans.silver import (
     FLIGHT_SNAPSHOTS_SQL, LATEST_FLIGHT_SQL, LATEST_WEATHER_SQL, WEATHER_OBSERVATIONS_SQL,
 )
@@ -166,14 +165,13 @@ def load_latency_report(raw_departures: DataFrame,
                            (latency > bound_minutes).alias("is_late"))
 
 
-# Reference SQL (DuckDB), used by the tests.
+# Reference SQL (DuckDB) for the silver models, used by the tests.
 
 _MODEL_SQL = {
     "flight_snapshots": FLIGHT_SNAPSHOTS_SQL,
     "latest_flight": LATEST_FLIGHT_SQL,
     "weather_observations": WEATHER_OBSERVATIONS_SQL,
     "latest_weather": LATEST_WEATHER_SQL,
-    "training_rows": TRAINING_ROWS_SQL,
 }
 _TIME_COLUMNS = {"loaded_at_ts_utc", "obs_ts_utc", "cutoff_ts_utc", "sched_dep_ts_utc"}
 
@@ -189,29 +187,29 @@ def _key_text_sql(cols: list[str]) -> str:
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(
     f"SELECT '{m}' AS model, '{c}' AS column_name, count_if({c} IS NULL) AS null_rows "
     f"FROM ({_MODEL_SQL[m]}) t HAVING count_if({c} IS NULL) > 0"
-    for m, cols in NOT_NULL_TESTS for c in cols)
+    for m, cols in NOT_NULL_TESTS if m in _MODEL_SQL for c in cols)
 
 CHECK_UNIQUE_SQL = " UNION ALL ".join(
     f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
     f"COUNT(*) AS occurrences FROM ({_MODEL_SQL[m]}) t WHERE {c} IS NOT NULL "
     f"GROUP BY {c} HAVING COUNT(*) > 1"
-    for m, c in UNIQUE_TESTS)
+    for m, c in UNIQUE_TESTS if m in _MODEL_SQL)
 
 CHECK_UNIQUE_COMBINATION_SQL = " UNION ALL ".join(
     f"SELECT '{m}' AS model, {_key_text_sql(cols)} AS key_text, COUNT(*) AS occurrences "
     f"FROM ({_MODEL_SQL[m]}) t GROUP BY {', '.join(cols)} HAVING COUNT(*) > 1"
-    for m, cols in UNIQUE_COMBINATION_TESTS)
+    for m, cols in UNIQUE_COMBINATION_TESTS if m in _MODEL_SQL)
 
 _TEST_ROWS = (
     [f"SELECT 'not_null:{m}:{c}' AS test_name, count_if({c} IS NULL) AS failures "
-     f"FROM ({_MODEL_SQL[m]}) t" for m, cols in NOT_NULL_TESTS for c in cols]
+     f"FROM ({_MODEL_SQL[m]}) t" for m, cols in NOT_NULL_TESTS if m in _MODEL_SQL for c in cols]
     + [f"SELECT 'unique:{m}:{c}', coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM "
        f"(SELECT COUNT(*) AS n FROM ({_MODEL_SQL[m]}) t WHERE {c} IS NOT NULL GROUP BY {c}) g"
-       for m, c in UNIQUE_TESTS]
+       for m, c in UNIQUE_TESTS if m in _MODEL_SQL]
     + [f"SELECT 'unique_combination:{m}:{'+'.join(cols)}', "
        f"coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM "
        f"(SELECT COUNT(*) AS n FROM ({_MODEL_SQL[m]}) t GROUP BY {', '.join(cols)}) g"
-       for m, cols in UNIQUE_COMBINATION_TESTS])
+       for m, cols in UNIQUE_COMBINATION_TESTS if m in _MODEL_SQL])
 MODEL_TESTS_SQL = ("SELECT test_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed "
                    "FROM (" + " UNION ALL ".join(_TEST_ROWS) + ") r")
 

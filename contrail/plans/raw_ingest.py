@@ -20,6 +20,7 @@ from contrail.functions.time import ntz_literal
 from contrail.plans import ingest
 from contrail.sources import fetch, landing
 from contrail.sources.raw import DEPARTURE_PAYLOADS_SCHEMA, WEATHER_PAYLOADS_SCHEMA
+from contrail.sources.stored import store
 
 
 def _store_payloads(responses: DataFrame, path: str, extra: list) -> DataFrame:
@@ -49,7 +50,8 @@ def run_ingest(spark: SparkSession, polled_airports: DataFrame, directory: DataF
     stamp = ntz_literal(now)
 
     requests = polled_airports.select("airport_code", stamp.alias("window_start_utc"))
-    responses = fetch.fetch_departures(requests, transport, sleep=sleep)
+    # Stored once, because every evaluation would send all requests again.
+    responses = store(fetch.fetch_departures(requests, transport, sleep=sleep), "departure_responses")
     responses.filter(F.col("error").isNotNull()).write.parquet(paths["departure_failures"])
     dep_payloads = _store_payloads(responses, paths["departure_payloads"],
                                    [stamp.alias("window_start_utc"), stamp.alias("fetched_at")])

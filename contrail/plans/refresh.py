@@ -105,7 +105,7 @@ def refresh_layers(spark: SparkSession, wh: Warehouse, raw_departures: DataFrame
             if not ok:
                 error = "violations returned"
         except Exception as exc:
-            ok, error = False, f"{type(exc).__name__}: {exc}"[:2000]
+            ok, error = False, f"{type(exc).__name__}: {exc}"
         statuses.append("ok" if ok else "failed")
         errors.append(error)
         failed = not ok

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions.numbers import great_circle_km
 from contrail.functions.time import dow_sunday_zero
-from contrail.plans.gold import TRAINING_ROWS_SQL
 from contrail.plans.silver import LATEST_FLIGHT_SQL
 from contrail.plans.weather import AIRPORT_DAY_WEATHER_SQL
 
@@ -243,12 +242,6 @@ SELECT departure_airport_iata, CAST(sched_dep_ts_utc AS DATE) AS sched_date, COU
 FROM {_LF_DEP} f GROUP BY 1, 2
 """
 
-WEATHER_IMPACT_SQL = f"""
-SELECT condition_main, COUNT(*) AS flights, count_if(is_delayed_15 = 1) AS delayed,
-       count_if(is_delayed_15 = 1) / COUNT(*) AS delay_rate, avg(temp_c) AS avg_temp_c
-FROM ({TRAINING_ROWS_SQL}) t WHERE flight_key IS NOT NULL GROUP BY 1
-"""
-
 AIRLINE_ONTIME_PERFORMANCE_SQL = f"""
 WITH d AS (
   SELECT airline_iata, CAST(sched_dep_ts_utc AS DATE) AS sched_date, COUNT(*) AS flights,

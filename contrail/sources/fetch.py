@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,18 +33,25 @@ class FetchError(RuntimeError):
     """A request that failed for good."""
 
 
-def call_with_backoff(transport, url: str, params: dict, max_attempts: int = MAX_ATTEMPTS,
-                      sleep: Callable[[float], None] = time.sleep) -> tuple[int, str, int]:
-    """Retry on HTTP 429 after 1, 2, 4, ... seconds; raise on other errors or exhaustion."""
-    for attempt in range(max_attempts):
-        status, body = transport(url, params)
-        if status == RATE_LIMITED:
-            sleep(2 ** attempt)
-            continue
-        if status >= 400:
-            raise FetchError(f"HTTP {status} for {url}")
-        return status, body, attempt + 1
-    raise FetchError(f"rate limited {max_attempts} times for {url}")
+class Answer(NamedTuple):
+    """The last response to a request, and how many times it was sent."""
+
+    status: int
+    body: str
+    attempts: int
+
+    @property
+    def error(self) -> str | None:
+        return f"HTTP {self.status} after {self.attempts} attempts" if self.status >= 400 else None
+
+
+def ask(send: Callable[[], tuple[int, str]], max_attempts: int, sleep: Callable[[float], None]) -> Answer:
+    """Send a request, and again while the provider asks to slow down, pausing twice as long each time."""
+    answer = Answer(*send(), 1)
+    while answer.status == RATE_LIMITED and answer.attempts < max_attempts:
+        sleep(2 ** (answer.attempts - 1))
+        answer = Answer(*send(), answer.attempts + 1)
+    return answer
 
 
 def _departures_requests(batches: Iterator[pd.DataFrame], transport, max_attempts: int,
@@ -54,11 +63,8 @@ def _departures_requests(batches: Iterator[pd.DataFrame], transport, max_attempt
                       "withLeg": "false", "direction": "Departure", "withCancelled": "true",
                       "withCodeshared": "true", "withCargo": "true", "withPrivate": "false"}
             url = DEPARTURES_URL.format(code=code)
-            try:
-                status, body, attempts = call_with_backoff(transport, url, params, max_attempts, sleep)
-                out.append((code, status, attempts, body, None))
-            except FetchError as exc:
-                out.append((code, None, max_attempts, None, str(exc)))
+            answer = ask(partial(transport, url, params), max_attempts, sleep)
+            out.append((code, answer.status, answer.attempts, answer.body, answer.error))
         yield pd.DataFrame(out, columns=["request_key", "status", "attempts", "body", "error"])
 
 

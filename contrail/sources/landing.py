@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions.time import truncate_ntz, utc_wall_clock
 from contrail.plans import ingest
 
 
@@ -91,24 +90,6 @@ def land_weather(payloads: DataFrame, out_path: str, quarantine_path: str,
     return rows
 
 
-def raw_object_key(source: str, ts: Column, include_minute: bool = True,
-                   ext: str = "parquet", zoned: bool = True) -> Column:
-    """``bronze/{source}/dt=YYYY-MM-DD/hr=HH[/min=MM]/{source}_YYYYMMDDTHHMMSSZ.{ext}``.
-
-    ``ts`` is a zoned TIMESTAMP (converted to UTC) or, with ``zoned=False``, a
-    TIMESTAMP_NTZ read as UTC. The extension loses
-    leading dots and is lower-cased.
-    """
-    t = truncate_ntz(utc_wall_clock(ts, zoned), "second")
-    ext = ext.lstrip(".").lower()
-    parts = [F.lit(f"bronze/{source}/dt="), F.date_format(t, "yyyy-MM-dd"),
-             F.lit("/hr="), F.date_format(t, "HH")]
-    if include_minute:
-        parts += [F.lit("/min="), F.date_format(t, "mm")]
-    parts += [F.lit(f"/{source}_"), F.date_format(t, "yyyyMMdd'T'HHmmss"), F.lit(f"Z.{ext}")]
-    return F.concat(*parts)
-
-
 def scan_stage(spark, prefix: str, schema: T.StructType) -> DataFrame:
     """Every Parquet file under ``prefix``, fields picked by name, plus audit columns.
 

@@ -47,7 +47,7 @@ LAYERS = ["bronze", "silver", "gold"]
 BRONZE_TABLES = {"flights": "raw_departures", "weather": "raw_weather"}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -82,24 +82,18 @@ class Warehouse:
         """Run ids whose commit marker exists."""
         path = self.path("_commits")
         empty = self.spark.createDataFrame([], "run_id string")
-        if not _exists(self.spark, path):
-            return empty
-        try:
-            return self.spark.read.schema("run_id string, committed_at timestamp_ntz") \
-                .parquet(path).select("run_id")
-        except Exception:
+        if not path_exists(self.spark, path):
             return empty
+        return self.spark.read.schema("run_id string, committed_at timestamp_ntz") \
+            .parquet(path).select("run_id")
 
     def ledger(self) -> DataFrame:
         """Loaded-file rows of committed runs (one per file and run)."""
         path = self.path("_ledger")
         empty = self.spark.createDataFrame([], LEDGER_READ_SCHEMA)
-        if not _exists(self.spark, path):
-            return empty
-        try:
-            rows = self.spark.read.schema(LEDGER_READ_SCHEMA).parquet(path)
-        except Exception:
+        if not path_exists(self.spark, path):
             return empty
+        rows = self.spark.read.schema(LEDGER_READ_SCHEMA).parquet(path)
         return rows.join(self.committed_runs(), "run_id", "left_semi").select(
             *[f.name for f in LEDGER_READ_SCHEMA.fields])
 
@@ -125,7 +119,7 @@ class Warehouse:
 
     def _loads(self, table: str, outcome: str, columns: list[str]) -> DataFrame:
         path = self.path("loads", table)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return None
         rows = self.spark.read.parquet(path).filter(F.col("outcome") == outcome)
         return rows.join(self.committed_runs(), "run_id", "left_semi").select(*columns)
@@ -141,7 +135,7 @@ class Warehouse:
     # Versioned models -----------------------------------------------------------
     def _log(self, layer: str, model: str) -> DataFrame | None:
         path = self.path(layer, model, "_log")
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return None
         return self.spark.read.schema(LOG_SCHEMA).parquet(path)
 

@@ -45,16 +45,6 @@ def test_require_columns_names_missing(spark):
         landing.require_columns(df, ["airport_code", "lat"])
 
 
-def test_raw_object_key_converts_zoned_time(spark):
-    from pyspark.sql import functions as F
-    df = spark.createDataFrame([("2026-02-01T01:05:09-05:00",)], "t string")
-    key = df.select(landing.raw_object_key("wx", F.col("t").cast("timestamp"), ext=".JSON")).first()[0]
-    assert key == "bronze/wx/dt=2026-02-01/hr=06/min=05/wx_20260201T060509Z.json"
-    key2 = df.select(landing.raw_object_key("wx", F.col("t").cast("timestamp"),
-                                            include_minute=False)).first()[0]
-    assert key2 == "bronze/wx/dt=2026-02-01/hr=06/wx_20260201T060509Z.parquet"
-
-
 def test_scan_stage_picks_fields_and_file_keys(spark):
     out = tempfile.mkdtemp(prefix="stage-")
     spark.createDataFrame([(1, "a")], "x long, extra string").write.parquet(f"{out}/dt=2026-03-01/b1")

@@ -13,7 +13,7 @@ import tempfile
 
 from contrail.plans.raw_ingest import run_ingest
 from contrail.sources import landing
-from contrail.sources.fetch import FetchError, call_with_backoff
+from contrail.sources.fetch import ask
 
 NOW = dt.datetime(2026, 3, 1, 6, 0)
 
@@ -38,13 +38,12 @@ class MadeUpProvider:
 def test_backoff_sleeps_then_gives_up():
     sleeps = []
     calls = iter([(429, ""), (429, ""), (200, "ok")])
-    status, body, attempts = call_with_backoff(lambda u, p: next(calls), "u", {}, sleep=sleeps.append)
-    assert (status, body, attempts, sleeps) == (200, "ok", 3, [1, 2])
-    try:
-        call_with_backoff(lambda u, p: (429, ""), "u", {}, sleep=sleeps.append)
-        raise AssertionError("expected a failure")
-    except FetchError:
-        pass
+    assert ask(lambda: next(calls), 5, sleeps.append) == (200, "ok", 3) and sleeps == [1, 2]
+    sleeps.clear()
+    limited = ask(lambda: (429, "slow down"), 3, sleeps.append)
+    assert limited == (429, "slow down", 3) and limited.error and sleeps == [1, 2]
+    refused = ask(lambda: (404, "no such airport"), 3, sleeps.append)
+    assert refused == (404, "no such airport", 1) and refused.error
 
 
 def test_run_ingest_lands_both_feeds(spark):
