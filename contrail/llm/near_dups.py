@@ -8,8 +8,8 @@ least one of them: at a similarity of 0.85 a tree of depth 3 brings a pair toget
 probability 0.61, ten trees with 0.9999.
 
 Large nodes are groups of near copies. Their sets are first compared with one of them,
-which joins most of a group. A node that still holds several groups branches on, several
-times over so that no similar pair is likely to part. In the nodes below it, all sets
+which joins most of a group. A node that still holds several groups branches on, twice
+over so that a similar pair is unlikely to part. In the nodes below it, all sets
 outside the largest group are compared with the whole node, in blocks. So no pair is dropped
 for the size of its node.
 """
