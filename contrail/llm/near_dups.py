@@ -176,8 +176,8 @@ def similar_documents(documents: DataFrame, similarity: float = 0.85) -> DataFra
         deeper = large.join(first.select(F.col("first_id").alias("doc_id"), "sketch"), "doc_id").select(
             "doc_id", F.explode(F.array(*[branch(F.xxhash64("node", F.lit(t)), DEPTH)
                                           for t in range(BRANCHES)])).alias("node"))
-        open_nodes = deeper.join(shared_nodes(deeper), "node").join(groups, "doc_id", "left").select(
-            "node", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        open_nodes = store(deeper.join(shared_nodes(deeper), "node").join(groups, "doc_id", "left").select(
+            "node", "doc_id", F.coalesce("component", "doc_id").alias("component")), "near_dups")
         parts = open_nodes.groupBy("node", "component").count()
         largest = parts.groupBy("node").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
                                             F.count("*").alias("parts")).filter("parts > 1")
