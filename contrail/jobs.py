@@ -26,13 +26,17 @@ from contrail.streaming import jobs as streams
 # Bronze ---------------------------------------------------------------------------
 
 def load_bronze_flights(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted, typed and hashed bronze flight rows."""
-    return Layers(spark, root).bronze_flights.select(*bronze.LOAD_BRONZE_FLIGHTS_COLUMNS)
+    """Load landed departures into bronze, rejects into quarantine; the bronze table."""
+    wh = Warehouse(spark, new_work_dir(spark, "load_bronze_flights"))
+    incremental.load_history(wh, "flights", raw.raw_departures(spark, root))
+    return wh.bronze("flights").select(*bronze.LOAD_BRONZE_FLIGHTS_COLUMNS)
 
 
 def load_bronze_weather(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted, typed and hashed bronze weather rows."""
-    return Layers(spark, root).bronze_weather.select(*bronze.LOAD_BRONZE_WEATHER_COLUMNS)
+    """Load landed weather into bronze, rejects into quarantine; the bronze table."""
+    wh = Warehouse(spark, new_work_dir(spark, "load_bronze_weather"))
+    incremental.load_history(wh, "weather", raw.raw_weather(spark, root))
+    return wh.bronze("weather").select(*bronze.LOAD_BRONZE_WEATHER_COLUMNS)
 
 
 def reject_report(spark: SparkSession, root: str) -> DataFrame:
@@ -49,31 +53,40 @@ def verify_loads(spark: SparkSession, root: str) -> DataFrame:
 
 # Silver ---------------------------------------------------------------------------
 
+def publish_tested(spark: SparkSession, layer: str, model: str, table: DataFrame) -> DataFrame:
+    """Publish a model and, beside it, the results of its tests; the published table."""
+    wh = Warehouse(spark, new_work_dir(spark, model))
+    wh.publish(layer, model, table)
+    published = wh.read_model(layer, model)
+    wh.publish(layer, f"{model}_tests", quality.model_tests({model: published}))
+    return published
+
+
 def flight_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """One cleaned snapshot per flight and load."""
-    return Layers(spark, root).flight_snapshots
+    return publish_tested(spark, "silver", "flight_snapshots", Layers(spark, root).flight_snapshots)
 
 
 def latest_flight(spark: SparkSession, root: str) -> DataFrame:
     """The current state of each flight."""
-    return Layers(spark, root).latest_flight
+    return publish_tested(spark, "silver", "latest_flight", Layers(spark, root).latest_flight)
 
 
 def weather_observations(spark: SparkSession, root: str) -> DataFrame:
     """One observation per airport and observation time, latest load kept."""
-    return Layers(spark, root).weather_observations
+    return publish_tested(spark, "silver", "weather_observations", Layers(spark, root).weather_observations)
 
 
 def latest_weather(spark: SparkSession, root: str) -> DataFrame:
     """The newest observation per airport."""
-    return Layers(spark, root).latest_weather
+    return publish_tested(spark, "silver", "latest_weather", Layers(spark, root).latest_weather)
 
 
 # Gold -----------------------------------------------------------------------------
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Point-in-time training rows at the default 180-minute lead."""
-    return Layers(spark, root).training_rows
+    return publish_tested(spark, "gold", "training_rows", Layers(spark, root).training_rows)
 
 
 def training_rows_known_by_cutoff(spark: SparkSession, root: str) -> DataFrame:
@@ -320,13 +333,21 @@ def load_latency_report(spark: SparkSession, root: str) -> DataFrame:
 # Ingest ---------------------------------------------------------------------------
 
 def departures_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Flattened, stamped departure records from the provider payloads."""
-    return ingest.departure_records(Layers(spark, root).departure_payloads)
+    """Departure records of the provider payloads, flattened, stamped and landed."""
+    out = new_work_dir(spark, "departures_ingest")
+    records = landing.land_departures(
+        Layers(spark, root).departure_payloads, f"{out}/raw", f"{out}/quarantine",
+        _dt.datetime.now(_dt.timezone.utc), parent_key=raw.table_path(root, "departure_payloads"))
+    return landing.read_landed(spark, f"{out}/raw").select(*records.columns)
 
 
 def weather_ingest(spark: SparkSession, root: str) -> DataFrame:
     """One landed weather row per usable weather payload."""
-    return ingest.weather_rows(Layers(spark, root).weather_payloads)
+    out = new_work_dir(spark, "weather_ingest")
+    rows = landing.land_weather(
+        Layers(spark, root).weather_payloads, f"{out}/raw", f"{out}/quarantine",
+        _dt.datetime.now(_dt.timezone.utc), parent_key=raw.table_path(root, "weather_payloads"))
+    return landing.read_landed(spark, f"{out}/raw").select(*rows.columns)
 
 
 def airports_in_use(spark: SparkSession, root: str) -> DataFrame:

@@ -97,8 +97,14 @@ def weather_row_hash(obs_ts: Column) -> Column:
     )
 
 
+def judged(raw: DataFrame, reason: Column) -> DataFrame:
+    """Landed rows with ``_reject_reason`` and, where there is one, the row as it landed."""
+    return raw.withColumns({"_reject_reason": reason,
+                            "_landed": F.when(reason.isNotNull(), F.struct(*raw.columns))})
+
+
 def type_flights(raw: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """Typed bronze flight columns plus ``_reject_reason``; one output row per input row.
+    """Typed bronze flight columns plus ``_reject_reason`` and ``_landed``, row by row.
 
     ``loaded_at`` overrides the landed load time (an incremental load stamps its own).
     """
@@ -114,32 +120,32 @@ def type_flights(raw: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     if loaded_at is not None:
         cols["loaded_at"] = loaded_at
     cols["row_hash"] = flight_row_hash(parse_utc_time(F.col("movement__scheduledTime__utc")))
-    typed = raw.withColumn("_reject_reason", flight_reject_reason(raw)).withColumns(cols)
-    return typed.select(*BRONZE_FLIGHT_COLUMNS, "_reject_reason")
+    typed = judged(raw, flight_reject_reason(raw)).withColumns(cols)
+    return typed.select(*BRONZE_FLIGHT_COLUMNS, "_reject_reason", "_landed")
 
 
 def type_weather(raw: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """Typed bronze weather columns plus ``_reject_reason``; one output row per input row."""
+    """Typed bronze weather columns plus ``_reject_reason`` and ``_landed``, row by row."""
     obs = parse_utc_time(F.col("obs_ts_utc"))
     cols = {name: fit_decimal(name, p, s) for name, (p, s) in WEATHER_DECIMALS.items()}
     cols["obs_ts_utc"] = obs
     if loaded_at is not None:
         cols["loaded_at"] = loaded_at
     cols["row_hash"] = weather_row_hash(obs)
-    typed = raw.withColumn("_reject_reason", weather_reject_reason(raw)).withColumns(cols)
-    return typed.select(*BRONZE_WEATHER_COLUMNS, "_reject_reason")
+    typed = judged(raw, weather_reject_reason(raw)).withColumns(cols)
+    return typed.select(*BRONZE_WEATHER_COLUMNS, "_reject_reason", "_landed")
 
 
 def bronze_flights(raw: DataFrame) -> DataFrame:
     """Accepted bronze flight rows: loaded rows that pass every hard cast. Repeats stay."""
     typed = type_flights(raw.filter(F.col("loaded_at").isNotNull()))
-    return typed.filter(F.col("_reject_reason").isNull()).drop("_reject_reason")
+    return typed.filter(F.col("_reject_reason").isNull()).drop("_reject_reason", "_landed")
 
 
 def bronze_weather(raw: DataFrame) -> DataFrame:
     """Accepted bronze weather rows. Repeats stay."""
     typed = type_weather(raw.filter(F.col("loaded_at").isNotNull()))
-    return typed.filter(F.col("_reject_reason").isNull()).drop("_reject_reason")
+    return typed.filter(F.col("_reject_reason").isNull()).drop("_reject_reason", "_landed")
 
 
 def rejected_flights(raw: DataFrame) -> DataFrame:

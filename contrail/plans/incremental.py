@@ -10,15 +10,15 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.time import ntz_literal
 from contrail.operators.latest import latest_by
 from contrail.plans import bronze, silver
-from contrail.sources.warehouse import BRONZE_TABLES, Warehouse, path_exists
+from contrail.sources.warehouse import BRONZE_TABLES, Warehouse
 
-BOOTSTRAP_PREFIX = "initial-"
+HISTORY_PREFIX = "initial-"
 
 SUMMARY_COLUMNS = ["source_table", "source_file", "rows_read", "rows_accepted", "rows_rejected",
                    "loaded_at"]
@@ -33,64 +33,43 @@ def waiting_files(raw: DataFrame, source_table: str, ledger: DataFrame) -> DataF
     return files.join(done, "source_file", "left_anti")
 
 
-def load_table(wh: Warehouse, table: str, raw: DataFrame, now: dt.datetime) -> DataFrame:
-    """Load the waiting files of one landed table; return one summary row per loaded file."""
-    source_table = BRONZE_TABLES[table]
-    spark = wh.spark
-    files = waiting_files(raw, source_table, wh.ledger())
-    rows = raw.join(files, "source_file", "left_semi")
-    stamp = ntz_literal(now)
-    typed = (bronze.type_flights(rows, loaded_at=stamp) if table == "flights"
-             else bronze.type_weather(rows, loaded_at=stamp))
-    run_id = Warehouse.new_run_id(now)
-    out = typed.withColumn("outcome", F.when(F.col("_reject_reason").isNull(), "accepted")
-                                        .otherwise("rejected"))
-    out.write.partitionBy("outcome").parquet(wh.load_path(table, run_id))
-    written = spark.read.parquet(wh.load_path(table, run_id)) if _has_rows(spark, wh, table, run_id) \
-        else None
-    if written is None:
-        return spark.createDataFrame([], "source_table string, source_file string, rows_read long, "
-                                         "rows_accepted long, rows_rejected long, "
-                                         "loaded_at timestamp_ntz")
-    summary = (written.groupBy("source_file")
-               .agg(F.count(F.lit(1)).alias("rows_read"),
-                    F.count_if(F.col("outcome") == "accepted").cast("long").alias("rows_accepted"),
-                    F.count_if(F.col("outcome") == "rejected").cast("long").alias("rows_rejected"))
-               .select(F.lit(source_table).alias("source_table"), "source_file", "rows_read",
-                       "rows_accepted", "rows_rejected", stamp.alias("loaded_at")))
-    wh.commit_run(run_id, summary)
-    return spark.read.parquet(wh.path("_ledger", f"run_id={run_id}")).select(*SUMMARY_COLUMNS)
+def write_load(wh: Warehouse, table: str, rows: DataFrame, run_id: str,
+               loaded_at: Column | None = None) -> DataFrame:
+    """Type landed rows and store accepted and rejected ones as one run, then commit it.
 
+    Returns one summary row per file. A run without rows commits nothing.
+    """
+    typed = bronze.type_flights(rows, loaded_at) if table == "flights" else bronze.type_weather(rows, loaded_at)
+    path = wh.load_path(table, run_id)
+    (typed.withColumn("outcome", F.when(F.col("_reject_reason").isNull(), "accepted").otherwise("rejected"))
+          .write.partitionBy("outcome").parquet(path))
+    count = lambda outcome: F.count_if(F.col("outcome") == outcome).cast("long")
+    summary = (wh.spark.read.schema(wh.load_schema(table)).parquet(path).groupBy("source_file")
+               .agg(F.count("*").alias("rows_read"), count("accepted").alias("rows_accepted"),
+                    count("rejected").alias("rows_rejected"), F.max("loaded_at").alias("loaded_at"))
+               .select(F.lit(BRONZE_TABLES[table]).alias("source_table"), "source_file", "rows_read",
+                       "rows_accepted", "rows_rejected", "loaded_at"))
+    if summary.isEmpty():
+        return summary
+    wh.commit_run(run_id, summary)
+    return wh.ledger().filter(F.col("run_id") == run_id).select(*SUMMARY_COLUMNS)
 
 
-def _has_rows(spark, wh: Warehouse, table: str, run_id: str) -> bool:
-    path = wh.load_path(table, run_id)
-    return path_exists(spark, path) and not spark.read.schema("source_file string").parquet(path).isEmpty()
+def load_table(wh: Warehouse, table: str, raw: DataFrame, now: dt.datetime) -> DataFrame:
+    """Load the waiting files of one landed table; return one summary row per loaded file."""
+    files = waiting_files(raw, BRONZE_TABLES[table], wh.ledger())
+    return write_load(wh, table, raw.join(files, "source_file", "left_semi"), Warehouse.new_run_id(now),
+                      ntz_literal(now))
 
 
-def bootstrap(wh: Warehouse, raw_departures: DataFrame, raw_weather: DataFrame) -> None:
-    """Seed bronze with the rows the landed tables already mark as loaded, once."""
+def load_history(wh: Warehouse, table: str, raw: DataFrame) -> None:
+    """Load the rows that the landed table marks as loaded, once, with their own load times."""
     wh.ensure_layers()
-    if not wh.ledger().filter(F.col("run_id").startswith(BOOTSTRAP_PREFIX)).isEmpty():
-        return
-    run_id = f"{BOOTSTRAP_PREFIX}{uuid.uuid4().hex[:12]}"
-    for table, raw in (("flights", raw_departures), ("weather", raw_weather)):
-        loaded = raw.filter(F.col("loaded_at").isNotNull())
-        typed = bronze.type_flights(loaded) if table == "flights" else bronze.type_weather(loaded)
-        (typed.withColumn("outcome", F.when(F.col("_reject_reason").isNull(), "accepted")
-                                      .otherwise("rejected"))
-              .write.partitionBy("outcome").parquet(wh.load_path(table, run_id)))
-    summaries = []
-    for table, raw in (("flights", raw_departures), ("weather", raw_weather)):
-        loaded = wh.spark.read.parquet(wh.load_path(table, run_id))
-        summaries.append(
-            loaded.groupBy("source_file").agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_if(F.col("outcome") == "accepted").cast("long").alias("rows_accepted"),
-                F.count_if(F.col("outcome") == "rejected").cast("long").alias("rows_rejected"),
-                F.max("loaded_at").alias("loaded_at"))
-            .withColumn("source_table", F.lit(BRONZE_TABLES[table])))
-    wh.commit_run(run_id, summaries[0].unionByName(summaries[1]))
+    done = wh.ledger().filter(F.col("run_id").startswith(HISTORY_PREFIX)
+                              & (F.col("source_table") == BRONZE_TABLES[table]))
+    if done.isEmpty():
+        write_load(wh, table, raw.filter(F.col("loaded_at").isNotNull()),
+                   f"{HISTORY_PREFIX}{uuid.uuid4().hex[:12]}")
 
 
 def load_incremental(wh: Warehouse, raw_departures: DataFrame, raw_weather: DataFrame,
@@ -149,32 +128,50 @@ def stored_snapshots(wh: Warehouse, model: str = "flight_snapshots_incremental")
     an uncommitted batch is never read, so the union needs no deduplication.
     """
     paths = wh.version_folders("silver", model)
-    if not paths:
-        return None
-    return wh.spark.read.parquet(*paths).select(*silver.SNAPSHOT_COLUMNS)
+    return wh.spark.read.parquet(*paths).select(*silver.SNAPSHOT_COLUMNS) if paths else None
+
 
+# Silver models that refreshes keep up to date: bronze table, builder from bronze rows, key,
+# order within the key, and whether new rows are appended as a batch or merged into the table.
+SILVER = {
+    "flight_snapshots": ("flights", silver.flight_snapshots, ["flight_key", "loaded_at_ts_utc"],
+                         silver.SNAPSHOT_DEDUP_ORDER, "append"),
+    "latest_flight": ("flights", silver.latest_flight_from_bronze, ["flight_key"],
+                      ["loaded_at_ts_utc", *silver.SNAPSHOT_DEDUP_ORDER], "merge"),
+    "weather_observations": ("weather", silver.weather_observations, ["airport_iata", "obs_ts_utc"],
+                             silver.OBSERVATION_DEDUP_ORDER, "append"),
+    "latest_weather": ("weather", lambda rows: silver.latest_weather(silver.weather_observations(rows)),
+                       ["airport_iata"], silver.LATEST_WEATHER_ORDER, "merge"),
+}
 
-def stored_observations(wh: Warehouse, model: str = "weather_observations") -> DataFrame:
-    """All committed observation batches, keeping the most recently loaded copy per key.
 
-    A later load can carry another copy of an observation already stored, so
-    the batches are reduced with the model's own ranking.
+def take_new_loads(wh: Warehouse, model: str) -> None:
+    """Bring a silver model up to date with the loads that it has not taken in yet.
+
+    Each version's commit row names the loads in it. So a model that a stop left behind
+    catches up in the next run, whatever load times its rows carry, and no load counts twice.
     """
-    paths = wh.version_folders("silver", model)
-    if not paths:
-        return None
-    batches = wh.spark.read.parquet(*paths)
-    return latest_by(batches, ["airport_iata", "obs_ts_utc"],
-                     silver.OBSERVATION_DEDUP_ORDER).select(*silver.OBSERVATION_COLUMNS)
-
-
-def merge_latest(wh: Warehouse, model: str, candidates: DataFrame, keys: list[str],
-                 order: list[str]) -> DataFrame:
-    """Merge new candidate rows into a stored latest-state table and publish a new version."""
-    stored = wh.read_model("silver", model)
-    merged = candidates if stored is None else stored.unionByName(candidates)
-    wh.publish("silver", model, latest_by(merged, keys, order).select(*candidates.columns))
-    return wh.read_model("silver", model)
+    table, build, keys, order, how = SILVER[model]
+    runs = wh.new_runs(table, "silver", model)
+    if not runs:
+        return
+    rows = build(wh.bronze(table, runs))
+    stored = wh.read_model("silver", model) if how == "merge" else None
+    if stored is not None:
+        rows = latest_by(stored.unionByName(rows), keys, order).select(*rows.columns)
+    wh.publish("silver", model, rows, runs=runs)
+
+
+def stored_silver(wh: Warehouse, model: str) -> DataFrame:
+    """A silver model as stored; batches are reduced by key, since loads can share keys."""
+    table, build, keys, order, how = SILVER[model]
+    folders = wh.version_folders("silver", model)
+    if not folders:
+        return build(wh.bronze(table, []))
+    if how == "merge":
+        return wh.spark.read.parquet(folders[-1])
+    batches = wh.spark.read.parquet(*folders)
+    return latest_by(batches, keys, order).select(*batches.columns)
 
 
 LATEST_MERGE_COLUMNS = ["flight_key", "loaded_at_ts_utc", "status_normalized", "sched_dep_ts_utc",

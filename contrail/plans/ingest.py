@@ -1,6 +1,6 @@
 """Ingest: provider payloads to flattened raw rows, archives and landing.
 
-Payloads are parsed on the executors with ``from_json`` against fixed
+Payloads are checked as typed JSON values and read with ``from_json`` against fixed
 schemas; nothing is parsed in Python.
 """
 
@@ -70,8 +70,26 @@ WEATHER_PAYLOAD_SCHEMA = T.StructType([
 ])
 
 
-def _is_json_object_text(c: Column) -> Column:
-    return F.ltrim(c).startswith("{")
+def json_value(text: Column) -> Column:
+    """The text as a typed JSON value; NULL when it isn't exactly one valid value.
+
+    The parser stops after the first value, so the text must also parse as a list's only
+    element and as an object's only field, which text that goes on after its value cannot.
+    An object that names a key twice counts as invalid.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+
+
+def json_fields(value: Column) -> Column:
+    """The fields of a JSON object as a map; NULL for every other value."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
+def json_elements(value: Column) -> Column:
+    """The elements of a JSON list; NULL for every other value."""
+    return F.try_variant_get(value, "$", "array<variant>")
 
 
 def classify_departure_payloads(payloads: DataFrame) -> DataFrame:
@@ -81,18 +99,16 @@ def classify_departure_payloads(payloads: DataFrame) -> DataFrame:
     JSON null included), 'non_object_element'. A missing key or an empty list
     is usable and yields no rows.
     """
-    keys = F.json_object_keys("payload")
-    top = F.from_json("payload", "departures STRING")
-    has_key = F.array_contains(keys, "departures")
-    dep_text = top["departures"]
-    elems = F.from_json(dep_text, T.ArrayType(_S))
-    non_object = F.exists(elems, lambda e: e.isNull() | ~_is_json_object_text(e))
-    reason = (F.when(keys.isNull(), F.lit("invalid_json"))
-               .when(has_key & (dep_text.isNull() | ~F.ltrim(dep_text).startswith("[")),
+    fields = json_fields(F.col("_json"))
+    elements = json_elements(F.try_element_at(fields, F.lit("departures")))
+    reason = (F.when(F.col("_json").isNull(), F.lit("invalid_json"))
+               .when(F.map_contains_key(fields, "departures") & elements.isNull(),
                      F.lit("departures_not_list"))
-               .when(has_key & non_object, F.lit("non_object_element")))
-    records = F.when(has_key, F.from_json(dep_text, T.ArrayType(DEPARTURE_RECORD_SCHEMA)))
-    return payloads.withColumn("bad_reason", reason).withColumn("_records", records)
+               .when(F.exists(elements, lambda e: json_fields(e).isNull()), F.lit("non_object_element")))
+    text = F.from_json("payload", "departures STRING")["departures"]
+    records = F.when(elements.isNotNull(), F.from_json(text, T.ArrayType(DEPARTURE_RECORD_SCHEMA)))
+    return (payloads.withColumn("_json", json_value(F.col("payload")))
+            .withColumns({"bad_reason": reason, "_records": records}).drop("_json"))
 
 
 def departure_records(payloads: DataFrame) -> DataFrame:
@@ -128,8 +144,8 @@ def weather_rows(payloads: DataFrame) -> DataFrame:
     lat, lon, code = F.col("lat"), F.col("lon"), F.col("airport_code")
     usable = payloads.filter(lat.isNotNull() & ~F.isnan(lat) & lon.isNotNull() & ~F.isnan(lon)
                              & (code.isNull() | (F.trim(code) != "")))
-    valid = usable.filter(F.json_object_keys("payload").isNotNull())
-    p = F.from_json("payload", WEATHER_PAYLOAD_SCHEMA)
+    valid = usable.withColumn("_json", json_value(F.col("payload"))).filter("_json is not null")
+    p = F.when(json_fields(F.col("_json")).isNotNull(), F.from_json("payload", WEATHER_PAYLOAD_SCHEMA))
     first = F.try_element_at(F.col("_p.weather"), F.lit(1))
     return valid.withColumn("_p", p).select(
         "fetch_id", "airport_code", "lat", "lon",
@@ -148,7 +164,7 @@ def weather_rows(payloads: DataFrame) -> DataFrame:
 
 def bad_weather_payloads(payloads: DataFrame) -> DataFrame:
     """Quarantine: weather payloads that are not valid JSON."""
-    return (payloads.filter(F.json_object_keys("payload").isNull())
+    return (payloads.filter(json_value(F.col("payload")).isNull())
             .select("fetch_id", "airport_code", "fetched_at",
                     F.lit("invalid_json").alias("reason"), "payload"))
 
@@ -195,29 +211,25 @@ def payload_field_drift(payloads: DataFrame) -> DataFrame:
     Every object element of a valid departures list counts, also in payloads
     whose list holds other elements as well.
 
-    Records are walked level by level as string maps: object values are parsed
-    again one level down, every other value (lists and nulls included) is a
-    leaf. Each level is stored once, and the walk ends when no object values remain.
+    Records are walked level by level: objects are opened one level down, every other
+    value (texts, lists and nulls included) is a leaf. Each level is stored once, and the
+    walk ends when no objects remain.
     """
-    dep_text = F.from_json("payload", "departures STRING")["departures"]
-    lists = payloads.filter(F.json_object_keys("payload").isNotNull()
-                            & F.coalesce(F.ltrim(dep_text).startswith("["), F.lit(False)))
-    elems = lists.select("fetch_id", F.posexplode(F.from_json(dep_text, T.ArrayType(_S)))
-                         .alias("element_pos", "_text"))
-    level = (elems.filter(F.coalesce(_is_json_object_text(F.col("_text")), F.lit(False)))
-             .select("fetch_id", "element_pos", F.lit("").alias("_path"),
-                     F.col("_text").alias("_value")))
+    departures = F.try_element_at(json_fields(json_value(F.col("payload"))), F.lit("departures"))
+    elems = payloads.select("fetch_id", F.posexplode(json_elements(departures)).alias("element_pos", "_value"))
+    level = (elems.filter(json_fields(F.col("_value")).isNotNull())
+             .select("fetch_id", "element_pos", F.lit("").alias("_path"), "_value"))
     leaves = []
     while not level.isEmpty():
         entries = level.select(
             "fetch_id", "element_pos", "_path",
-            F.explode(F.from_json("_value", T.MapType(_S, _S))).alias("_k", "_v"))
+            F.explode(json_fields(F.col("_value"))).alias("_k", "_v"))
         named = store(entries.select(
             "fetch_id", "element_pos",
             F.when(F.col("_path") == "", F.col("_k"))
              .otherwise(F.concat(F.col("_path"), F.lit("__"), F.col("_k"))).alias("_path"),
             F.col("_v").alias("_value")), "field_drift")
-        is_obj = F.coalesce(_is_json_object_text(F.col("_value")), F.lit(False))
+        is_obj = json_fields(F.col("_value")).isNotNull()
         leaves.append(named.filter(~is_obj).select("fetch_id", "element_pos",
                                                    F.col("_path").alias("field")))
         level = named.filter(is_obj)

@@ -7,13 +7,14 @@ lets several reports share one plan prefix.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import bronze, gold, silver
+from contrail.plans import bronze, gold, quality, silver
 from contrail.session import apply_session_conf
-from contrail.sources import raw
+from contrail.sources import landing, raw
 
 
 class Layers:
@@ -24,17 +25,23 @@ class Layers:
         self.spark = spark
         self.root = root
 
+    def _complete(self, name: str, read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        """A landed table; its jobs stop here when the files lack a required column."""
+        files = raw.scan_parquet(self.spark, raw.table_path(self.root, name))
+        landing.require_columns(files, quality.REQUIRED_COLUMNS[name])
+        return read(self.spark, self.root)
+
     @cached_property
     def raw_departures(self) -> DataFrame:
-        return raw.raw_departures(self.spark, self.root)
+        return self._complete("raw_departures", raw.raw_departures)
 
     @cached_property
     def raw_weather(self) -> DataFrame:
-        return raw.raw_weather(self.spark, self.root)
+        return self._complete("raw_weather", raw.raw_weather)
 
     @cached_property
     def airport_directory(self) -> DataFrame:
-        return raw.airport_directory(self.spark, self.root)
+        return self._complete("airport_directory", raw.airport_directory)
 
     @cached_property
     def departure_payloads(self) -> DataFrame:

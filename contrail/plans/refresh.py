@@ -5,7 +5,7 @@ freshness gate, when any violation is returned. Every stage after a failure
 is skipped and writes nothing. Loads go through the ledger, so rerunning or
 resuming a stopped refresh never loads a file twice; models are published as
 new committed versions only after their upstream stage passed. Silver is built
-incrementally: each run processes only the loads committed since the last one.
+incrementally: each model takes in the loads that it does not hold yet.
 """
 
 from __future__ import annotations
@@ -15,24 +15,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.plans import gold, incremental, quality, silver
+from contrail.plans import gold, incremental, quality
 from contrail.sources.warehouse import Warehouse
 
 STAGES = ["load_flights", "load_weather", "silver_build", "silver_tests", "freshness",
           "gold_build", "gold_tests"]
 
 
-def _or_empty(df: DataFrame | None, empty: DataFrame) -> DataFrame:
-    return empty if df is None else df
-
-
 def refresh_layers(spark: SparkSession, wh: Warehouse, raw_departures: DataFrame,
                    raw_weather: DataFrame, now: dt.datetime) -> DataFrame:
     """Run the seven stages and return (stage_no, stage, status).
 
     The stored run record under ``_runs`` also keeps each failed stage's error.
     """
-    incremental.bootstrap(wh, raw_departures, raw_weather)
+    incremental.load_history(wh, "flights", raw_departures)
+    incremental.load_history(wh, "weather", raw_weather)
     state: dict = {}
 
     def load_flights():
@@ -44,30 +41,9 @@ def refresh_layers(spark: SparkSession, wh: Warehouse, raw_departures: DataFrame
         return True
 
     def silver_build():
-        # Only loads committed since the previous build are processed: snapshot and
-        # observation batches are appended, the latest-state tables are merged.
-        flights, weather = wh.bronze("flights"), wh.bronze("weather")
-        new_snaps = incremental.append_batch(wh, "flight_snapshots", flights, silver.flight_snapshots)
-        new_obs = incremental.append_batch(wh, "weather_observations", weather,
-                                           silver.weather_observations)
-        if new_snaps is not None:
-            incremental.merge_latest(wh, "latest_flight", silver.latest_flight(new_snaps),
-                                     ["flight_key"], silver.LATEST_FLIGHT_ORDER)
-        if new_obs is not None:
-            incremental.merge_latest(wh, "latest_weather", silver.latest_weather(new_obs),
-                                     ["airport_iata"], silver.LATEST_WEATHER_ORDER)
-        empty_snaps = silver.flight_snapshots(flights).limit(0)
-        empty_obs = silver.weather_observations(weather).limit(0)
-        state["models"] = {
-            "flight_snapshots": _or_empty(incremental.stored_snapshots(wh, "flight_snapshots"),
-                                          empty_snaps),
-            "weather_observations": _or_empty(
-                incremental.stored_observations(wh, "weather_observations"), empty_obs),
-            "latest_flight": _or_empty(wh.read_model("silver", "latest_flight"),
-                                       silver.latest_flight(empty_snaps)),
-            "latest_weather": _or_empty(wh.read_model("silver", "latest_weather"),
-                                        silver.latest_weather(empty_obs)),
-        }
+        for model in incremental.SILVER:
+            incremental.take_new_loads(wh, model)
+        state["models"] = {model: incremental.stored_silver(wh, model) for model in incremental.SILVER}
         return True
 
     def silver_tests():

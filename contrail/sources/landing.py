@@ -46,8 +46,13 @@ def partition_columns(time_col: str) -> dict[str, Column]:
 
 def land(df: DataFrame, out_path: str, time_col: str, lineage: Column) -> None:
     """Append rows partitioned by dt, hr and min of ``time_col``, with a lineage map."""
-    (df.withColumns(partition_columns(time_col)).withColumn("lineage", lineage)
-       .write.mode("append").partitionBy("dt", "hr", "min").parquet(out_path))
+    append_by_minute(df.withColumns(partition_columns(time_col)).withColumn("lineage", lineage), out_path)
+
+
+def append_by_minute(df: DataFrame, path: str) -> None:
+    """Append to folders by dt, hr and min; rows of a minute meet first, unless they are too many for one task."""
+    (df.hint("rebalance", *map(F.col, PARTITIONS))
+       .write.mode("append").partitionBy(*PARTITIONS).parquet(path))
 
 
 def read_landed(spark, path: str) -> DataFrame:
@@ -84,9 +89,9 @@ def land_weather(payloads: DataFrame, out_path: str, quarantine_path: str,
     defaults = {"ingest_ts_utc": ingest_ts.strftime("%Y-%m-%dT%H:%M:%SZ"), "source": "weather"}
     if parent_key:
         defaults["parent_key"] = parent_key
-    fetched = payloads.select("fetch_id", F.col("fetched_at").alias("_fetched_at"))
-    with_time = rows.join(fetched, "fetch_id", "left")
-    land(with_time, out_path, "_fetched_at", ingest.lineage_map(defaults, caller_lineage))
+    fetched = F.to_timestamp_ntz("obs_ts_utc", F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    land(rows.withColumn("_fetched_at", fetched), out_path, "_fetched_at",
+         ingest.lineage_map(defaults, caller_lineage))
     return rows
 
 
@@ -117,7 +122,7 @@ def union_batches(*frames: DataFrame) -> DataFrame:
 
 def write_archive(objects: DataFrame, path: str) -> None:
     """Store archived payload objects as a table partitioned by dt, hr and min."""
-    objects.write.mode("append").partitionBy("dt", "hr", "min").parquet(path)
+    append_by_minute(objects, path)
 
 
 def list_parquet_files(spark, prefix: str) -> list[str]:

@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.plans.bronze import BRONZE_FLIGHT_COLUMNS, BRONZE_WEATHER_COLUMNS
+from contrail.plans.bronze import (
+    BRONZE_FLIGHT_COLUMNS, BRONZE_WEATHER_COLUMNS, type_flights, type_weather)
 from contrail.session import apply_session_conf
+from contrail.sources.raw import RAW_DEPARTURES_SCHEMA, RAW_WEATHER_SCHEMA
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("source_table", T.StringType()),
@@ -41,6 +43,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("folder", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("high_water_mark", T.TimestampNTZType()),
+    T.StructField("runs", T.ArrayType(T.StringType())),
 ])
 
 LAYERS = ["bronze", "silver", "gold"]
@@ -117,20 +120,34 @@ class Warehouse:
     def load_path(self, table: str, run_id: str) -> str:
         return self.path("loads", table, f"run_id={run_id}")
 
-    def _loads(self, table: str, outcome: str, columns: list[str]) -> DataFrame:
+    def load_schema(self, table: str) -> T.StructType:
+        """What a load of the table writes, so that loads without rows can be read too."""
+        if table == "flights":
+            typed = type_flights(self.spark.createDataFrame([], RAW_DEPARTURES_SCHEMA))
+        else:
+            typed = type_weather(self.spark.createDataFrame([], RAW_WEATHER_SCHEMA))
+        return typed.schema.add("outcome", "string")
+
+    def _loads(self, table: str, outcome: str, runs: list[str] | None) -> DataFrame | None:
         path = self.path("loads", table)
         if not path_exists(self.spark, path):
             return None
-        rows = self.spark.read.parquet(path).filter(F.col("outcome") == outcome)
-        return rows.join(self.committed_runs(), "run_id", "left_semi").select(*columns)
-
-    def bronze(self, table: str) -> DataFrame | None:
-        cols = BRONZE_FLIGHT_COLUMNS if table == "flights" else BRONZE_WEATHER_COLUMNS
-        return self._loads(table, "accepted", cols)
+        rows = self.spark.read.schema(self.load_schema(table).add("run_id", "string")).parquet(path)
+        rows = rows.filter(F.col("outcome") == outcome)
+        if runs is not None:
+            rows = rows.filter(F.col("run_id").isin(runs))
+        return rows.join(self.committed_runs(), "run_id", "left_semi")
+
+    def bronze(self, table: str, runs: list[str] | None = None) -> DataFrame | None:
+        """Accepted rows of all committed loads, or of the given ones (only their folders are read)."""
+        rows = self._loads(table, "accepted", runs)
+        columns = BRONZE_FLIGHT_COLUMNS if table == "flights" else BRONZE_WEATHER_COLUMNS
+        return None if rows is None else rows.select(*columns)
 
     def quarantine(self, table: str) -> DataFrame | None:
-        cols = BRONZE_FLIGHT_COLUMNS if table == "flights" else BRONZE_WEATHER_COLUMNS
-        return self._loads(table, "rejected", cols + ["_reject_reason"])
+        """Rejected rows as they landed, with the reason."""
+        rows = self._loads(table, "rejected", None)
+        return None if rows is None else rows.select("source_file", "loaded_at", "_reject_reason", "_landed")
 
     # Versioned models -----------------------------------------------------------
     def _log(self, layer: str, model: str) -> DataFrame | None:
@@ -147,6 +164,14 @@ class Warehouse:
         row = log.orderBy(F.col("version").desc()).select("version", "high_water_mark").first()
         return (row["version"], row["high_water_mark"]) if row else (0, None)
 
+    def new_runs(self, table: str, layer: str, model: str) -> list[str]:
+        """Committed loads of a table that no committed version of the model has taken in."""
+        runs = self.ledger().filter(F.col("source_table") == BRONZE_TABLES[table]).select("run_id").distinct()
+        log = self._log(layer, model)
+        if log is not None:
+            runs = runs.join(log.select(F.explode("runs").alias("run_id")), "run_id", "left_anti")
+        return [r["run_id"] for r in runs.collect()]
+
     def version_folders(self, layer: str, model: str) -> list[str]:
         """Folders of all committed versions, oldest first (one small log read)."""
         log = self._log(layer, model)
@@ -156,18 +181,19 @@ class Warehouse:
         return [self.path(layer, model, r["folder"]) for r in rows]
 
     def publish(self, layer: str, model: str, df: DataFrame,
-                high_water_mark: dt.datetime | None = None) -> int:
+                high_water_mark: dt.datetime | None = None, runs: list[str] | None = None) -> int:
         """Write a new version of a model to a new folder, then commit it in the model's log.
 
         A publish stopped before its log row leaves an uncommitted folder that
-        readers never see; nothing existing is overwritten.
+        readers never see; nothing existing is overwritten. ``runs`` names the loads that
+        the version took in.
         """
         version, _ = self.current_version(layer, model)
         version += 1
         folder = f"version={version}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(self.path(layer, model, folder))
         now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-        self.spark.createDataFrame([(version, folder, now, high_water_mark)], LOG_SCHEMA) \
+        self.spark.createDataFrame([(version, folder, now, high_water_mark, runs)], LOG_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.path(layer, model, "_log"))
         return version
 

@@ -37,19 +37,21 @@ def stream_bronze(spark: SparkSession, source: str, out: str, checkpoint: str, t
 
 
 def read_stream_bronze(spark: SparkSession, out: str, table: str, outcome: str = "accepted") -> DataFrame:
-    """Bronze rows (``accepted``) or quarantined rows (``rejected``) a bronze stream wrote."""
+    """Bronze rows (``accepted``), or ``rejected`` ones with the reason and the row as landed."""
     cols = bronze.BRONZE_FLIGHT_COLUMNS if table == "flights" else bronze.BRONZE_WEATHER_COLUMNS
+    if outcome == "rejected":
+        cols = ["source_file", "loaded_at", "_reject_reason", "_landed"]
     return read_batches(spark, out).filter(F.col("outcome") == outcome).select(*cols)
 
 
 def _accepted_flights(stream: DataFrame) -> DataFrame:
     typed = bronze.type_flights(stream.filter(F.col("loaded_at").isNotNull()))
-    return typed.filter(F.col("_reject_reason").isNull()).drop("_reject_reason")
+    return typed.filter(F.col("_reject_reason").isNull()).drop("_reject_reason", "_landed")
 
 
 def _accepted_weather(stream: DataFrame) -> DataFrame:
     typed = bronze.type_weather(stream.filter(F.col("loaded_at").isNotNull()))
-    return typed.filter(F.col("_reject_reason").isNull()).drop("_reject_reason")
+    return typed.filter(F.col("_reject_reason").isNull()).drop("_reject_reason", "_landed")
 
 
 def _keyed_latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail import jobs
@@ -130,3 +131,34 @@ def test_field_drift_counts_objects_in_mixed_lists(spark):
            for r in ingest.payload_field_drift(_payloads(spark, bodies)).collect()}
     assert got == {"number": (2, 2, True), "odd__x": (1, 1, False),
                    "movement__airport__iata": (1, 1, True)}
+
+
+def test_payloads_are_judged_by_type(spark):
+    # Made-up bodies: lists and objects inside texts, trailing text, and values that are not objects.
+    bodies = ['{"departures": "[{}]"}', '{"departures": ["{x"]}', '{"departures": []} and more', "[]", "1],[2",
+              '{"departures": [{"number": "{\\"a\\": 1}"}]}']
+    df = _payloads(spark, bodies)
+    bad = {r["fetch_id"]: r["reason"] for r in ingest.bad_departure_payloads(df).collect()}
+    assert bad == {0: "departures_not_list", 1: "non_object_element", 2: "invalid_json", 4: "invalid_json"}
+    assert [r["number"] for r in ingest.departure_records(df).collect()] == ['{"a": 1}']
+    assert [r["field"] for r in ingest.payload_field_drift(df).collect()] == ["number"]
+    weather = spark.createDataFrame([(i, "BOS", 1.0, 2.0, START, b) for i, b in
+                                     enumerate(["[]", "null", '[{"id": 5}]', '{"id": 5} x', '{"id": 6}'])],
+                                    WEATHER_PAYLOADS_SCHEMA)
+    assert {r["fetch_id"]: r["city_id"] for r in ingest.weather_rows(weather).collect()} == \
+        {0: None, 1: None, 2: None, 4: 6}
+
+
+def test_ingest_jobs_land_what_they_return(spark, sf0001):
+    payloads = spark.read.parquet(f"{sf0001}/departure_payloads.parquet")
+    landed = jobs.departures_ingest(spark, sf0001)
+    assert normalize(spark_rows(landed)) == normalize(spark_rows(ingest.departure_records(payloads)))
+    assert "dt=" in landed.inputFiles()[0]
+    assert "dt=" in jobs.weather_ingest(spark, sf0001).inputFiles()[0]
+
+
+def test_jobs_stop_when_landed_files_lack_a_column(spark, tmp_path):
+    departures_df(spark, [departure()]).drop("departure_airport_iata") \
+        .write.parquet(str(tmp_path / "raw_departures.parquet"))
+    with pytest.raises(ValueError, match="departure_airport_iata"):
+        jobs.delay_by_airport(spark, str(tmp_path))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 from contrail import jobs
+from contrail.plans import ingest
+from contrail.plans.models import Layers
 
 
 def _plan(df) -> str:
@@ -14,7 +16,7 @@ def _plan(df) -> str:
 
 
 def test_training_rows_plan(spark, sf0001):
-    plan = _plan(jobs.training_rows(spark, sf0001))
+    plan = _plan(Layers(spark, sf0001).training_rows)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     # Every landed table is scanned once.
@@ -27,8 +29,8 @@ def test_training_rows_plan(spark, sf0001):
 def test_top1_models_limit_before_the_shuffle(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        for df in (jobs.flight_snapshots(spark, sf0001), jobs.latest_flight(spark, sf0001),
-                   jobs.weather_observations(spark, sf0001)):
+        for df in (Layers(spark, sf0001).flight_snapshots, Layers(spark, sf0001).latest_flight,
+                   Layers(spark, sf0001).weather_observations):
             plan = df._jdf.queryExecution().executedPlan().toString()
             assert "WindowGroupLimit" in plan and ", Partial" in plan
     finally:
@@ -44,8 +46,11 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 
 
 def test_reports_have_no_python(spark, sf0001):
-    for job in (jobs.delay_by_airport, jobs.weather_hourly_fill, jobs.rolling_weather_features,
-                jobs.departures_ingest, jobs.weather_ingest, jobs.status_history):
-        plan = _plan(job(spark, sf0001))
+    layers = Layers(spark, sf0001)
+    for df in (jobs.delay_by_airport(spark, sf0001), jobs.weather_hourly_fill(spark, sf0001),
+               jobs.rolling_weather_features(spark, sf0001), jobs.status_history(spark, sf0001),
+               ingest.departure_records(layers.departure_payloads),
+               ingest.weather_rows(layers.weather_payloads)):
+        plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
