@@ -106,6 +106,11 @@ def training_rows_lead_sweep(spark: SparkSession, root: str) -> DataFrame:
                                         LEAD_SWEEP_MINUTES)
 
 
+def label_horizon_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Delay-label rates for horizons from 0 to 72 hours after departure."""
+    return gold.label_horizon_sweep(Layers(spark, root).flight_snapshots)
+
+
 def weather_asof(spark: SparkSession, root: str) -> DataFrame:
     """Backward as-of match of each flight's cutoff to airport weather."""
     layers = Layers(spark, root)
@@ -180,6 +185,12 @@ def weather_hourly_fill(spark: SparkSession, root: str) -> DataFrame:
     return weather.weather_hourly_fill(Layers(spark, root).weather_observations)
 
 
+def weather_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Hours without weather per airport, as unbroken gaps."""
+    layers = Layers(spark, root)
+    return weather.weather_feed_gaps(layers.weather_observations, layers.flight_snapshots)
+
+
 def rolling_weather_features(spark: SparkSession, root: str) -> DataFrame:
     """Trailing three-hour weather trends per observation."""
     return weather.rolling_weather_features(Layers(spark, root).weather_observations)

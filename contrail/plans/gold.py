@@ -149,3 +149,25 @@ def weather_asof(snapshots: DataFrame, observations: DataFrame,
     joined = attach_weather_asof(states, observations)
     return joined.select("flight_key", "departure_airport_iata", "cutoff_ts_utc", "wx_obs_ts_utc",
                          "temp_c", "humidity_pct", "condition_main")
+
+
+HORIZON_HOURS = (0, 1, 2, 3, 6, 12, 24, 72)
+
+
+def label_horizon_sweep(snapshots: DataFrame, hours: Sequence[int] = HORIZON_HOURS) -> DataFrame:
+    """Flights of the training rows, and how many are labelled delayed, for each label horizon.
+
+    One pass: a flight is delayed at every horizon from its first delayed snapshot on.
+    """
+    after = F.col("loaded_at_ts_utc") - F.col("sched_dep_ts_utc")
+    delayed = F.col("dep_delay_min") >= DEFAULT_DELAY_THRESHOLD_MIN
+    flights = (snapshots.filter("flight_key is not null").groupBy("flight_key")
+               .agg(F.min(after).alias("seen"), F.min(F.when(delayed, after)).alias("shown"))
+               .filter(F.col("seen") <= F.make_dt_interval(mins=F.lit(-DEFAULT_LEAD_MINUTES))))
+    by_horizon = [F.struct(F.lit(h).alias("horizon_h"),
+                           F.count_if(F.col("shown") <= F.make_dt_interval(hours=F.lit(h))).alias("delayed"))
+                  for h in hours]
+    return (flights.agg(F.count("*").alias("flights"), F.array(*by_horizon).alias("rates"))
+            .select("flights", F.inline("rates"))
+            .select("horizon_h", "flights", "delayed",
+                    F.try_divide(F.col("delayed").cast("double"), F.col("flights")).alias("delay_rate")))
