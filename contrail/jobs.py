@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.plans import (
-    bronze, gold, history, incremental, ingest, ml, network, quality, refresh, reports, silver,
-    weather,
+    bronze, gold, history, incremental, ingest, ml, network, quality, rebuild, refresh, reports,
+    silver, weather,
 )
 from contrail.plans.models import Layers
 from contrail.session import apply_session_conf, new_work_dir
@@ -111,6 +111,26 @@ def label_horizon_sweep(spark: SparkSession, root: str) -> DataFrame:
     return gold.label_horizon_sweep(Layers(spark, root).flight_snapshots)
 
 
+def delay_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Recent delays at each training row's airport, route and airline, as known at its cutoff."""
+    return gold.delay_history_features(Layers(spark, root).training_rows)
+
+
+def training_row_restatements(spark: SparkSession, root: str,
+                              published_at: _dt.datetime = _dt.datetime(2026, 3, 28)) -> DataFrame:
+    """Training rows that late loads added or changed since gold was published."""
+    layers = Layers(spark, root)
+    return gold.training_row_restatements(
+        layers.flight_snapshots, silver.weather_by_load(layers.bronze_weather), published_at)
+
+
+def rebuild_from_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows remade from the archived provider payloads alone."""
+    layers = Layers(spark, root)
+    return rebuild.rebuild_from_payloads(Warehouse(spark, new_work_dir(spark, "rebuild")),
+                                         layers.departure_payloads, layers.weather_payloads)
+
+
 def weather_asof(spark: SparkSession, root: str) -> DataFrame:
     """Backward as-of match of each flight's cutoff to airport weather."""
     layers = Layers(spark, root)

@@ -13,13 +13,16 @@ join, which never pairs a flight with all earlier observations.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.time import dow_sunday_zero, shift_minutes
+from contrail.functions.time import dow_sunday_zero, epoch_micros, ntz_literal, shift_minutes
 from contrail.operators.asof import asof_join
+from contrail.operators.latest import latest_by
+from contrail.sources.stored import store
 
 DEFAULT_LEAD_MINUTES = 180
 DEFAULT_HORIZON_MINUTES = 360
@@ -171,3 +174,67 @@ def label_horizon_sweep(snapshots: DataFrame, hours: Sequence[int] = HORIZON_HOU
             .select("flights", F.inline("rates"))
             .select("horizon_h", "flights", "delayed",
                     F.try_divide(F.col("delayed").cast("double"), F.col("flights")).alias("delay_rate")))
+
+
+HISTORY_GROUPS = {
+    "airport": ["departure_airport_iata"],
+    "route": ["departure_airport_iata", "arrival_airport_iata"],
+    "airline": ["airline_iata"],
+}
+HISTORY_HOURS = 7 * 24
+
+
+def delay_history_features(rows: DataFrame) -> DataFrame:
+    """Flights and delayed flights of the week before each cutoff, by airport, route and airline.
+
+    A past flight counts once its label is complete, a label horizon after its departure; so
+    nothing loaded after a cutoff changes that flight's features. Flights are summed by
+    departure minute before the running totals, so the totals of a busy airport grow with the
+    time covered and not with its flights.
+    """
+    codes = ["departure_airport_iata", "arrival_airport_iata", "airline_iata"]
+    flights = store(rows.filter("flight_key is not null").select(
+        "flight_key", *codes, "sched_dep_ts_utc", "cutoff_ts_utc", "is_delayed_15"), "delay_history")
+    found = flights.select("flight_key", *codes, "cutoff_ts_utc")
+    point = lambda at, n, delayed: F.struct(F.col(at).alias("cutoff_ts_utc"), n.alias("n"), delayed.alias("delayed"))
+    points = F.array(point("sched_dep_ts_utc", F.lit(1), F.col("is_delayed_15")),
+                     point("cutoff_ts_utc", F.lit(0), F.lit(0)))
+    for group, keys in HISTORY_GROUPS.items():
+        times = (flights.dropna(subset=keys).select(*keys, F.inline(points))
+                 .groupBy(*keys, "cutoff_ts_utc").agg(F.sum("n").alias("n"), F.sum("delayed").alias("delayed")))
+        by_time = Window.partitionBy(*keys).orderBy(epoch_micros("cutoff_ts_utc"))
+
+        def before(column: str, minutes: int) -> F.Column:
+            until = by_time.rangeBetween(Window.unboundedPreceding, -minutes * 60_000_000)
+            return F.coalesce(F.sum(column).over(until), F.lit(0))
+
+        recent = {f"{group}_{name}_7d": before(column, DEFAULT_HORIZON_MINUTES) - before(column, HISTORY_HOURS * 60)
+                  for name, column in (("flights", "n"), ("delayed", "delayed"))}
+        found = found.join(times.select(*keys, "cutoff_ts_utc", *[c.alias(n) for n, c in recent.items()]),
+                           [*keys, "cutoff_ts_utc"], "left").fillna(0, list(recent))
+    return found.drop(*codes, "cutoff_ts_utc")
+
+
+def training_row_restatements(snapshots: DataFrame, weather_by_load: DataFrame,
+                              published_at: dt.datetime) -> DataFrame:
+    """Training rows that loads after ``published_at`` added or changed.
+
+    Both inputs hold one row per key and load time. So the build of any past moment is a
+    filter on the load time, and the two builds can't differ by how they decide ties.
+    """
+    snapshots = store(snapshots, "restatements")
+    weather = store(weather_by_load, "restatements")
+    features = [c for c in TRAINING_COLUMNS if c not in ("flight_key", "is_delayed_15")]
+
+    def build(when: str, loaded: F.Column) -> DataFrame:
+        observations = latest_by(weather.filter(loaded), ["airport_iata", "obs_ts_utc"], ["loaded_at_ts_utc"])
+        return training_rows(snapshots.filter(loaded), observations).filter("flight_key is not null").select(
+            "flight_key", F.col("is_delayed_15").alias(f"label_{when}"), F.struct(*features).alias(f"features_{when}"))
+
+    both = build("after", F.lit(True)).join(
+        build("before", F.col("loaded_at_ts_utc") <= ntz_literal(published_at)), "flight_key", "left")
+    known = F.col("features_before").isNotNull()
+    differs = lambda what: ~F.col(f"{what}_before").eqNullSafe(F.col(f"{what}_after"))
+    return both.filter(~known | differs("features") | differs("label")).select(
+        "flight_key", F.when(known, "changed").otherwise("added").alias("change"), "label_before", "label_after",
+        F.when(known, differs("features")).alias("features_changed"))

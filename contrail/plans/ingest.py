@@ -111,11 +111,14 @@ def classify_departure_payloads(payloads: DataFrame) -> DataFrame:
             .withColumns({"bad_reason": reason, "_records": records}).drop("_json"))
 
 
-def departure_records(payloads: DataFrame) -> DataFrame:
-    """One flattened, stamped row per list element of the usable payloads."""
+def departure_records(payloads: DataFrame, *carried: str) -> DataFrame:
+    """One flattened, stamped row per list element of the usable payloads.
+
+    ``carried`` names payload columns that each of its records repeats.
+    """
     classified = classify_departure_payloads(payloads).filter(F.col("bad_reason").isNull())
     exploded = classified.select(
-        "fetch_id", "airport_code", "window_start_utc",
+        "fetch_id", "airport_code", "window_start_utc", *carried,
         F.posexplode("_records").alias("element_pos", "rec"))
     stamps = [
         F.col("fetch_id"),
@@ -128,8 +131,8 @@ def departure_records(payloads: DataFrame) -> DataFrame:
         F.lit(SCHEMA_VERSION).alias("schema_version"),
         F.date_format("window_start_utc", "yyyy-MM-dd").alias("sched_dep_date"),
     ]
-    flat = exploded.select(*stamps, *leaf_columns(DEPARTURE_RECORD_SCHEMA, "rec"))
-    return flat.select(*STAMP_COLUMNS, *DEPARTURE_RECORD_FIELDS)
+    flat = exploded.select(*stamps, *carried, *leaf_columns(DEPARTURE_RECORD_SCHEMA, "rec"))
+    return flat.select(*STAMP_COLUMNS, *DEPARTURE_RECORD_FIELDS, *carried)
 
 
 def bad_departure_payloads(payloads: DataFrame) -> DataFrame:
@@ -139,8 +142,8 @@ def bad_departure_payloads(payloads: DataFrame) -> DataFrame:
                     "payload"))
 
 
-def weather_rows(payloads: DataFrame) -> DataFrame:
-    """One landed weather row per usable payload, with the 14 weather fields."""
+def weather_rows(payloads: DataFrame, *carried: str) -> DataFrame:
+    """One landed weather row per usable payload: the 14 weather fields and ``carried`` columns."""
     lat, lon, code = F.col("lat"), F.col("lon"), F.col("airport_code")
     usable = payloads.filter(lat.isNotNull() & ~F.isnan(lat) & lon.isNotNull() & ~F.isnan(lon)
                              & (code.isNull() | (F.trim(code) != "")))
@@ -159,7 +162,7 @@ def weather_rows(payloads: DataFrame) -> DataFrame:
         F.col("_p.visibility").alias("visibility"),
         first["main"].alias("weather_main"),
         first["description"].alias("weather_desc"),
-        F.col("_p.id").alias("city_id"))
+        F.col("_p.id").alias("city_id"), *carried)
 
 
 def bad_weather_payloads(payloads: DataFrame) -> DataFrame:

@@ -127,6 +127,12 @@ def weather_observations(bronze: DataFrame) -> DataFrame:
                      OBSERVATION_DEDUP_ORDER).select(*OBSERVATION_COLUMNS)
 
 
+def weather_by_load(bronze: DataFrame) -> DataFrame:
+    """One row per (airport, observation time, load time), from which any past build can choose."""
+    return latest_by(clean_weather(bronze), ["airport_iata", "obs_ts_utc", "loaded_at_ts_utc"],
+                     ["row_hash", "source_file"]).select(*OBSERVATION_COLUMNS)
+
+
 def latest_weather(observations: DataFrame) -> DataFrame:
     """The newest observation of each airport."""
     return latest_by(observations, ["airport_iata"], LATEST_WEATHER_ORDER).select(*observations.columns)
