@@ -4,8 +4,8 @@ Documents are sets of word shingles, and documents with equal sets are joined fi
 tree branches the distinct sets by minwise tokens: a node chooses a position of the sketch,
 and sets with the same token there go to the same child. Sets of a small node are compared
 with each other in full. Independent trees repeat this, so that similar sets meet in at
-least one of them: at a similarity of 0.85 a tree of depth 3 brings a pair together with
-probability 0.61, ten trees with 0.9999.
+least one of them: at a similarity of 0.8 a tree of depth 3 brings a pair together with
+probability 0.51, sixteen trees over a sketch of 64 tokens with 0.9998.
 
 Large nodes are groups of near copies. Their sets are first compared with one of them,
 which joins most of a group. A node that still holds several groups branches on, twice
@@ -30,7 +30,7 @@ from contrail.session import apply_session_conf
 from contrail.sources.stored import store
 
 SHINGLE_WORDS = 5
-SKETCH, TREES, DEPTH, BRANCHES = 32, 10, 3, 2
+SKETCH, TREES, DEPTH, BRANCHES = 64, 16, 3, 2
 SMALL_NODE, BLOCK = 64, 256
 MIXERS = np.random.default_rng(11).integers(1, 2**63, (2, SKETCH), np.uint64) | np.uint64(1)
 
@@ -51,8 +51,8 @@ def shingles(text: str) -> np.ndarray:
 def sketch(found: np.ndarray) -> np.ndarray:
     """The least value of the set under each of SKETCH random orders."""
     least = np.full(SKETCH, np.iinfo(np.uint32).max, np.uint32)
-    for begin in range(0, len(found), 4096):
-        part = found[begin:begin + 4096, None] ^ (found[begin:begin + 4096, None] >> np.uint64(31))
+    for begin in range(0, len(found), 2048):
+        part = found[begin:begin + 2048, None] ^ (found[begin:begin + 2048, None] >> np.uint64(31))
         mixed = part * MIXERS[0] + MIXERS[1]
         mixed = (mixed ^ (mixed >> np.uint64(29))) * MIXERS[1]
         least = np.minimum(least, (mixed >> np.uint64(32)).astype(np.uint32).min(axis=0))

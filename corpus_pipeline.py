@@ -18,6 +18,9 @@ from contrail.llm.quality import classify_documents
 from contrail.session import apply_session_conf
 from contrail.sources.stored import store
 
+#: Jaccard similarity of five-word shingles from which two documents are copies.
+COPY_SIMILARITY = 0.8
+
 
 def with_text(changed: DataFrame, columns: list[str]) -> DataFrame:
     """Documents from (row, text): the row's columns with the new text and its length."""
@@ -38,7 +41,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies; documents without an id all stay."""
-    copies = similar_documents(docs).filter("not kept").select("doc_id").distinct()
+    copies = similar_documents(docs, COPY_SIMILARITY).filter("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -29,3 +29,11 @@ def test_every_stage_takes_effect(documents, folder, spark):
     assert "[email]" in masked[501]
     packed = corpus_pipeline.pack(spark, docs, path)
     assert {r.doc_id for r in packed.collect()} == set(masked)
+
+
+def test_copies_are_dropped_from_a_similarity_of_four_fifths(documents, spark):
+    """Two changed words of a hundred leave 86 of 106 shingles shared, three leave 81 of 111."""
+    words = [f"w{k}" for k in range(100)]
+    changed = lambda *places: " ".join("new" if k in places else word for k, word in enumerate(words))
+    docs = documents([(1, changed()), (2, changed(30, 60)), (3, changed(20, 45, 70))])
+    assert {r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, "").collect()} == {1, 3}
