@@ -5,6 +5,10 @@ runs of windows with one such anchor, and only runs whose anchor occurs again ca
 repeated window. Equal runs are kept once, with their number. The others go to shards by
 anchor, each of which is one string with a suffix array, built by induced sorting. Common
 prefixes of neighbouring suffixes, computed in text order, tell which windows repeat.
+
+A frequent passage gives its anchor more runs than one shard should hold. They are dealt
+over several shards, and each tells the hashes of its distinct windows, so that counting
+them finds the windows that repeat only across shards.
 """
 
 from __future__ import annotations
@@ -168,17 +172,46 @@ def spans_of(flags: np.ndarray) -> list[dict[str, int]]:
 
 
 def repeats_in_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """(anchor, content, spans): repeated windows of each run, as first and last starts."""
+    """(anchor, content, spans, hashes, starts): repeated windows of each run.
+
+    ``spans`` holds their first and last starts. If the anchor has runs in other shards too,
+    ``hashes`` holds each distinct window of this shard once, and ``starts`` its place in the
+    run, or -1 if the window is known to repeat.
+    """
     rows = rows.sort_values(["anchor", "content"])
     text = np.frombuffer(b"".join(data + b"\0" for data in rows["data"]), np.uint8).astype(np.int64) + 2
     ends = np.cumsum(rows["data"].map(len).to_numpy() + 1)
     text[ends - 1] = 1
     repeated = repeated_starts(np.append(text, 0), WINDOW)
-    spans = []
-    for end, data, n in zip(ends, rows["data"], rows["n"]):
-        starts = repeated[end - 1 - len(data):end - WINDOW]
-        spans.append(spans_of(starts if n == 1 else np.ones(len(starts), bool)))
-    return pd.DataFrame({"anchor": rows["anchor"], "content": rows["content"], "spans": spans})
+    found, told = [], set()
+    for end, anchor, data, n, parts in zip(ends, rows["anchor"], rows["data"], rows["n"], rows["parts"]):
+        flags = repeated[end - 1 - len(data):end - WINDOW] | (n > 1)
+        hashes, starts = [], []
+        for k, again in enumerate(flags.tolist() if parts > 1 else []):
+            window = xxhash.xxh3_64_intdigest(data[k:k + WINDOW])
+            if not again or (anchor, window) not in told:
+                hashes.append(window)
+                starts.append(-1 if again else k)
+            if again:
+                told.add((anchor, window))
+        found.append((spans_of(flags), np.array(hashes, np.uint64).view(np.int64), np.array(starts, np.int32)))
+    spans, hashes, starts = zip(*found)
+    return pd.DataFrame({"anchor": rows["anchor"].to_numpy(), "content": rows["content"].to_numpy(),
+                         "spans": spans, "hashes": hashes, "starts": starts})
+
+
+def repeats_across_shards(compared: DataFrame) -> DataFrame:
+    """(anchor, content, spans): windows that are single in their shard but not in all."""
+    windows = compared.filter(F.size("hashes") > 0).select(
+        "anchor", "content", F.explode(F.arrays_zip("hashes", "starts")).alias("w"))
+    single = F.col("w.starts") >= 0
+    # A window is single in a shard at most once, so a list holds at most one place a shard.
+    places = windows.groupBy("anchor", F.col("w.hashes").alias("hash")).agg(
+        F.count("*").alias("shards"), F.collect_list(F.when(single, F.struct("content", "w.starts"))).alias("places"),
+        F.max(~single).alias("known"))
+    return places.filter("shards > 1 or known").select("anchor", F.explode("places").alias("p")) \
+        .groupBy("anchor", "p.content").agg(F.collect_list(F.struct(
+            F.col("p.starts").alias("a"), F.col("p.starts").alias("b"))).alias("spans"))
 
 
 def document_runs(documents: DataFrame) -> DataFrame:
@@ -203,23 +236,24 @@ def document_runs(documents: DataFrame) -> DataFrame:
 
 
 def run_contents(documents: DataFrame, runs: DataFrame) -> DataFrame:
-    """(anchor, content, n, data): the bytes of the given runs."""
+    """(anchor, content, n, parts, data): the bytes of the given runs."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(begin, ROWS_AT_ONCE)
-                found = {(r["anchor"], r["content"]): (r["n"], data[r["first"]:r["last"] + WINDOW])
+                found = {(r["anchor"], r["content"]): (r["n"], r["parts"], data[r["first"]:r["last"] + WINDOW])
                          for data, own in zip(part["data"].to_pylist(), part["runs"].to_pylist()) for r in own}
                 yield pa.RecordBatch.from_pydict({
                     "anchor": pa.array([k[0] for k in found], pa.int64()),
                     "content": pa.array([k[1] for k in found], pa.int64()),
                     "n": pa.array([v[0] for v in found.values()], pa.int64()),
-                    "data": pa.array([v[1] for v in found.values()], pa.binary())})
+                    "parts": pa.array([v[1] for v in found.values()], pa.int64()),
+                    "data": pa.array([v[2] for v in found.values()], pa.binary())})
 
     own = runs.groupBy(*[F.col(c).alias(f"of_{c}") for c in DOCUMENT]).agg(
-        F.collect_list(F.struct("anchor", "content", "n", "first", "last")).alias("runs"))
+        F.collect_list(F.struct("anchor", "content", "n", "parts", "first", "last")).alias("runs"))
     found = documents.join(own, same_document()).select("data", "runs").mapInArrow(
-        read, "anchor long, content long, n long, data binary")
+        read, "anchor long, content long, n long, parts long, data binary")
     return found
 
 
@@ -243,17 +277,22 @@ def drop_repeated_strings(documents: DataFrame) -> DataFrame:
     kinds = shared.groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.max("twice").alias("twice"), F.min_by(
             F.struct(*DOCUMENT, "first", "last"), F.struct("text_key", "doc_id", "first")).alias("at"))
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("twice").alias("any_twice"))
+    length = F.col("at.last") - F.col("at.first") + WINDOW
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("twice").alias("any_twice"),
+                                        F.sum(length).alias("bytes"))
     kinds = store(kinds.join(mixed, "anchor").select(
-        "anchor", "content", "n", "at.*", (F.col("any_twice") | (F.col("kinds") > 1)).alias("differ")), "suffixes")
+        "anchor", "content", "n", "at.*", F.ceil(F.col("bytes") / SHARD_BYTES).alias("parts"), (F.col("any_twice") | (F.col("kinds") > 1)).alias("differ")), "suffixes")
     size = kinds.filter("differ").agg(F.sum(F.col("last") - F.col("first") + WINDOW)).first()[0] or 0
     shards = size // SHARD_BYTES + 1
-    compared = run_contents(texts, kinds.filter("differ")) \
-        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")) \
-        .applyInPandas(repeats_in_shard, "anchor long, content long, spans array<struct<a: int, b: int>>")
+    part = F.pmod(F.xxhash64("content"), F.col("parts"))
+    compared = store(run_contents(texts, kinds.filter("differ"))
+                     .groupBy(F.pmod(F.xxhash64("anchor", part), F.lit(shards)).alias("shard"))
+                     .applyInPandas(repeats_in_shard, "anchor long, content long, spans array<struct<a: int, b: int>>, "
+                                                      "hashes array<long>, starts array<int>"), "suffixes")
     equal = kinds.filter("not differ").select("anchor", "content", F.array(F.struct(
         F.lit(0).alias("a"), (F.col("last") - F.col("first")).alias("b"))).alias("spans"))
-    spans = compared.unionByName(equal).filter(F.size("spans") > 0)
+    spans = compared.select("anchor", "content", "spans").unionByName(equal) \
+        .unionByName(repeats_across_shards(compared)).filter(F.size("spans") > 0)
     found = shared.select(*DOCUMENT, "first", "anchor", "content").distinct().join(spans, ["anchor", "content"])
     removed = found.groupBy(*[F.col(c).alias(f"of_{c}") for c in DOCUMENT]).agg(F.flatten(F.collect_list(
         F.transform("spans", lambda s: F.struct((F.col("first") + s.a).alias("a"),

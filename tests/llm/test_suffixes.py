@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from contrail.llm import suffixes
 from contrail.llm.suffixes import remove_repeated_strings, repeated_starts, suffix_array
 
 
@@ -46,3 +47,24 @@ def test_matches_brute_force(documents, folder, spark):
 
 def test_empty_table(documents, folder, spark):
     assert remove_repeated_strings(spark, folder(documents=documents([(1, "a")]).limit(0))).collect() == []
+
+
+def test_frequent_passage_is_dealt_over_bounded_shards(documents, folder, spark, monkeypatch, tmp_path):
+    """Some texts around the passage occur twice, so that shards have to agree on them."""
+    rng = random.Random(5)
+    prose = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    passage, ends = prose(210), [prose(150) for _ in range(40)]
+    rows = [(k, prose(150) + passage + ends[k % 40]) for k in range(80)]
+    rows += [(k, prose(150) + passage[:120] + ends[k % 40]) for k in range(80, 160)]
+    shard, sizes = suffixes.repeats_in_shard, tmp_path / "sizes"
+    sizes.mkdir()
+
+    def measured(group):
+        (sizes / str(group["content"].min())).write_text(str(group["data"].map(len).sum()))
+        return shard(group)
+
+    monkeypatch.setattr(suffixes, "SHARD_BYTES", 4000)
+    monkeypatch.setattr(suffixes, "repeats_in_shard", measured)
+    found = remove_repeated_strings(spark, folder(documents=documents(rows))).collect()
+    assert Counter(map(tuple, found)) == Counter(brute_force(rows))
+    assert max(int(f.read_text()) for f in sizes.iterdir()) < 5 * 4000
