@@ -26,9 +26,10 @@ DIMENSIONS = 5
 #: Share of a group's rows that its estimate rests on, and the factor by which the
 #: covariance of that central share of a five-dimensional normal sample falls short.
 BULK, BULK_FACTOR = 0.75, 1.41
-#: Standard deviations below which a statistic never counts as unusual, and the number of
-#: rows that this prior weighs as much as.
-PRIOR_DEVIATIONS, PRIOR_ROWS = (1.0, 0.15, 0.7, 0.7, 0.7), 30
+#: Standard deviations expected before any row is seen, and the number of rows that this
+#: prior weighs as much as. A group's rows never weigh more than FULL_ROWS against it: most
+#: texts repeat nothing, so one repeated line would otherwise be unusual in a large group.
+PRIOR_DEVIATIONS, PRIOR_ROWS, FULL_ROWS = (1.0, 0.15, 0.7, 0.7, 0.7), 30, 100
 MAX_DISTANCE = 11.0
 
 
@@ -110,7 +111,8 @@ def estimate_from_moments(moments: DataFrame) -> DataFrame:
             center = np.stack(frame["sums"]) / n[:, 0]
             products = np.stack(frame["products"]).reshape(-1, DIMENSIONS, DIMENSIONS)
             scatter = BULK_FACTOR * (products - n * center[:, :, None] * center[:, None, :])
-            covariance = (scatter + PRIOR_ROWS * prior) / (n + PRIOR_ROWS)
+            weight = np.minimum(n, FULL_ROWS)
+            covariance = (scatter / n * weight + PRIOR_ROWS * prior) / (weight + PRIOR_ROWS)
             whiten = np.linalg.inv(np.linalg.cholesky(covariance))
             yield pd.DataFrame({"kind": frame["kind"], "center": list(center),
                                 "whiten": list(whiten.reshape(len(frame), -1)),
@@ -154,7 +156,8 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, lang, source, counts, base_failed, distance, kept) for every document.
 
     Nulls in language or source form groups of their own. A group of few rows leans on a
-    wide prior, so it rejects only extreme texts. Rows that repeat are judged alike.
+    wide prior, so it rejects only extreme texts; from some hundred rows on, the size of a
+    group changes no verdict. Rows that repeat are judged alike.
     """
     counts = store(document_counts(documents), "outliers")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))

@@ -7,7 +7,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from contrail.llm.outliers import COUNTS, check_document_quality, text_counts
+from contrail.llm.outliers import COUNTS, check_document_quality, judge_documents, text_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -45,3 +45,16 @@ def test_junk_is_rejected_and_prose_kept(documents, folder, spark):
 
 def test_empty_table(documents, folder, spark):
     assert check_document_quality(spark, folder(documents=documents([(1, "a")]).limit(0))).collect() == []
+
+
+def test_growing_groups_change_no_verdict(documents, spark):
+    rng = random.Random(6)
+    prose = lambda n: "\n".join(" ".join(f"w{rng.randrange(3000)}" for _ in range(12)) for _ in range(n))
+    rows = [(k, prose(rng.randrange(8, 20))) for k in range(300)]
+    text = prose(12)
+    rows += [(500, text + "\n" + text.split("\n")[0]), (501, " ".join("%%%" + w for w in text.split()))]
+    table = documents(rows)
+    verdicts = lambda docs: {(r.doc_id, r.kept) for r in judge_documents(docs).select("doc_id", "kept").distinct().collect()}
+    once = verdicts(table)
+    assert (500, True) in once and (501, False) in once
+    assert verdicts(table.crossJoin(spark.range(100).select())) == once
