@@ -8,10 +8,11 @@ least one of them: at a similarity of 0.8 a tree of depth 3 brings a pair togeth
 probability 0.51, sixteen trees over a sketch of 64 tokens with 0.9998.
 
 Large nodes are groups of near copies. Their sets are first compared with one of them,
-which joins most of a group. A node that still holds several groups branches on, twice
-over so that a similar pair is unlikely to part. In the nodes below it, all sets
-outside the largest group are compared with the whole node, in blocks. So no pair is dropped
-for the size of its node.
+which joins most of a group. If few sets are left outside the largest group, they are
+compared with the whole node, in blocks. A node with more of them branches on, twelve times
+over so that a similar pair hardly ever parts, and the same comparison follows in the nodes
+below it. So a pair is found about as surely in a large node as in a small one: at 0.8,
+sixteen trees bring it together with probability 0.9998 in both.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from contrail.session import apply_session_conf
 from contrail.sources.stored import store
 
 SHINGLE_WORDS = 5
-SKETCH, TREES, DEPTH, BRANCHES = 64, 16, 3, 2
+SKETCH, TREES, DEPTH, BRANCHES = 64, 16, 3, 12
 SMALL_NODE, BLOCK = 64, 256
 MIXERS = np.random.default_rng(11).integers(1, 2**63, (2, SKETCH), np.uint64) | np.uint64(1)
 
@@ -146,6 +147,20 @@ def shared_nodes(nodes: DataFrame) -> DataFrame:
     return sizes.filter("n > 1").groupBy("n", "mark").agg(F.min("node").alias("node")).select("node", "n")
 
 
+def outside_largest(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, doc_id, pivot, outside) of nodes that hold several groups.
+
+    ``pivot`` marks the documents outside the node's largest group, ``outside`` counts them.
+    """
+    rows = members.join(groups, "doc_id", "left").select(
+        "node", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    largest = rows.groupBy("node", "component").count().groupBy("node").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outside")).filter("outside > 0")
+    return rows.join(largest, "node").select(
+        "node", "doc_id", (F.col("component") != F.col("largest")).alias("pivot"), "outside")
+
+
 def similar_documents(documents: DataFrame, similarity: float = 0.85) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): near-duplicate groups of documents.
 
@@ -173,17 +188,15 @@ def similar_documents(documents: DataFrame, similarity: float = 0.85) -> DataFra
 
     if not large.isEmpty():
         groups = component_roots(links, "a", "b").withColumnRenamed("node", "doc_id")
-        deeper = large.join(first.select(F.col("first_id").alias("doc_id"), "sketch"), "doc_id").select(
+        mixed = store(outside_largest(large, groups), "near_dups")
+        deeper = mixed.filter(F.col("outside") > SMALL_NODE).join(
+            first.select(F.col("first_id").alias("doc_id"), "sketch"), "doc_id").select(
             "doc_id", F.explode(F.array(*[branch(F.xxhash64("node", F.lit(t)), DEPTH)
                                           for t in range(BRANCHES)])).alias("node"))
-        open_nodes = store(deeper.join(shared_nodes(deeper), "node").join(groups, "doc_id", "left").select(
-            "node", "doc_id", F.coalesce("component", "doc_id").alias("component")), "near_dups")
-        parts = open_nodes.groupBy("node", "component").count()
-        largest = parts.groupBy("node").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                                            F.count("*").alias("parts")).filter("parts > 1")
-        rest = open_nodes.join(largest, "node").select(
-            "node", "doc_id", (F.col("component") != F.col("largest")).alias("pivot"))
-        links = links.unionByName(store(compare(in_blocks(store(rest, "near_dups")), documents, similarity), "near_dups"))
+        deeper = store(deeper.join(shared_nodes(deeper), "node"), "near_dups")
+        rest = mixed.filter(F.col("outside") <= SMALL_NODE).unionByName(outside_largest(deeper, groups))
+        rest = store(rest.select("node", "doc_id", "pivot"), "near_dups")
+        links = links.unionByName(store(compare(in_blocks(rest), documents, similarity), "near_dups"))
 
     roots = component_roots(links.unionByName(same), "a", "b").withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")

@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 
-from contrail.llm.near_dups import group_similar_documents
+from contrail.llm.near_dups import group_similar_documents, similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -65,3 +65,15 @@ def test_repeated_and_missing_ids(documents, folder, spark):
 
 def test_empty_table(documents, folder, spark):
     assert group_similar_documents(spark, folder(documents=documents([(1, "a")]).limit(0))).collect() == []
+
+
+def test_pairs_under_a_shared_template_are_found(documents, spark):
+    """Every document holds the template, so pairs meet in nodes of many other documents."""
+    rng = random.Random(4)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    template, rows = text(300), []
+    for k in range(250):
+        own = text(100)
+        rows += [(2 * k, " ".join(template + own)), (2 * k + 1, " ".join(template + own[:62] + text(38)))]
+    found = {r.doc_id: r.component_id for r in similar_documents(documents(rows), 0.8).collect()}
+    assert found == {k: k - k % 2 for k in range(500)}
