@@ -40,9 +40,18 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies; documents without an id all stay."""
-    copies = similar_documents(docs, COPY_SIMILARITY).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, that of the smallest id; texts without words all stay.
+
+    Rows are told apart by keys of their own, since ids may repeat or be missing.
+    """
+    rows = store(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")),
+                 "corpus_pipeline")
+    groups = similar_documents(rows.select(F.col("key").alias("doc_id"), "row.text"), COPY_SIMILARITY)
+    doc_id = F.col("row.doc_id")
+    kept = rows.select("key", F.struct(doc_id.isNull(), doc_id, "key").alias("order")).join(
+        groups.select(F.col("doc_id").alias("key"), "component_id"), "key").groupBy("component_id").agg(
+        F.min("order").getField("key").alias("key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,3 +37,10 @@ def test_copies_are_dropped_from_a_similarity_of_four_fifths(documents, spark):
     changed = lambda *places: " ".join("new" if k in places else word for k, word in enumerate(words))
     docs = documents([(1, changed()), (2, changed(30, 60)), (3, changed(20, 45, 70))])
     assert {r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, "").collect()} == {1, 3}
+
+
+def test_one_row_of_repeated_rows_stays(documents, spark):
+    text, other = " ".join(f"w{k}" for k in range(50)), " ".join(f"v{k}" for k in range(50))
+    docs = documents([(7, text), (7, text), (None, text), (5, text), (None, other), (None, other), (8, None), (8, None)])
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(5, text), (None, other), (8, None), (8, None)], key=str)
