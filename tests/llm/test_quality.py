@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from contrail.llm.quality import classify_documents, score_document_quality
+from contrail.llm.quality import classify_documents, page_features, score_document_quality
 
 
 def made_up(rng, good):
@@ -29,3 +29,8 @@ def test_without_labels_everything_stays(documents, spark):
     found = classify_documents(documents([(1, "a b"), (2, None)]), labels).select("row.doc_id", "quality", "kept")
     assert sorted(map(tuple, found.collect())) == [(1, None, True), (2, None, True)]
     assert classify_documents(documents([(1, "a")]).limit(0), labels).collect() == []
+
+
+def test_capitals_are_counted_over_the_whole_text():
+    assert "upper 3" in page_features("Aaaaaaa" * 20, "en", "src")
+    assert "upper 3" in page_features("aaaAaaa" * 20, "en", "src")
