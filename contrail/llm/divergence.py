@@ -79,7 +79,8 @@ def source_differences(terms: DataFrame, groups: DataFrame) -> DataFrame:
 
     merged = terms.groupBy("lang", F.array_sort("places").alias("places")).agg(F.count("term").alias("m"))
     one = merged.select("lang", "places", "m", F.inline("places").alias("source", "a"))
-    both = one.select(*GROUP, "a", "m", F.inline("places").alias("item", "b")).filter("source != item")
+    both = one.select(*GROUP, "a", "m", F.inline("places").alias("item", "b")).filter("source != item") \
+              .groupBy(*GROUP, "item", "a", "b").agg(F.sum("m").alias("m"))
     counts = one.groupBy(*GROUP, "a").agg(F.sum("m").alias("m"))
     a, b, m = F.col("a"), F.col("b"), F.col("m")
     items, others = pairs.select(*GROUP, "item"), counts.withColumnRenamed("source", "item")
