@@ -489,27 +489,27 @@ def stream_bronze_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_latest_flight(spark: SparkSession, root: str) -> DataFrame:
-    """Current flight states maintained by a stateful stream."""
+    """Current flight states kept up to date as departures stream in."""
     out, ckpt = _stream_dirs(spark, "stream_latest_flight")
-    streams.stream_latest_flight(spark, raw.table_path(root, "raw_departures"), out, ckpt)
-    return streams.read_current(spark, out, ["flight_key"]).select(
+    streams.stream_latest(spark, "latest_flight", raw.table_path(root, "raw_departures"), out, ckpt)
+    return streams.read_latest(spark, "latest_flight", out).select(
         "flight_key", "loaded_at_ts_utc", "status_normalized", "sched_dep_ts_utc",
         "dep_best_ts_utc", "dep_delay_min", "source_file")
 
 
 def stream_weather_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated weather observations maintained by a stateful stream."""
+    """Deduplicated weather observations kept up to date as weather streams in."""
     out, ckpt = _stream_dirs(spark, "stream_weather_observations")
-    streams.stream_weather_observations(spark, raw.table_path(root, "raw_weather"), out, ckpt)
-    return streams.read_current(spark, out, ["airport_iata", "obs_ts_utc"]).select(
+    streams.stream_latest(spark, "weather_observations", raw.table_path(root, "raw_weather"), out, ckpt)
+    return streams.read_latest(spark, "weather_observations", out).select(
         "airport_iata", "obs_ts_utc", "loaded_at_ts_utc", "temp_c", "humidity", "source_file")
 
 
 def stream_latest_weather(spark: SparkSession, root: str) -> DataFrame:
-    """Newest observation per airport maintained by a stateful stream."""
+    """Newest observation per airport kept up to date as weather streams in."""
     out, ckpt = _stream_dirs(spark, "stream_latest_weather")
-    streams.stream_latest_weather(spark, raw.table_path(root, "raw_weather"), out, ckpt)
-    return streams.read_current(spark, out, ["airport_iata"]).select(
+    streams.stream_latest(spark, "latest_weather", raw.table_path(root, "raw_weather"), out, ckpt)
+    return streams.read_latest(spark, "latest_weather", out).select(
         "airport_iata", "obs_ts_utc", "loaded_at_ts_utc", "temp_c", "condition_main",
         "source_file")
 

@@ -72,10 +72,3 @@ def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return changes.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
 
-
-def null_first_order(*cols: str):
-    """A struct ordering where NULL ranks above every value (for ``max_by``)."""
-    parts = []
-    for c in cols:
-        parts += [F.col(c).isNull().alias(f"{c}_is_null"), F.col(c).alias(c)]
-    return F.struct(*parts)

@@ -12,9 +12,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from contrail.functions.time import truncate_ntz
 from contrail.plans import bronze, silver
+from contrail.sources.parts import PartTable
 from contrail.sources.raw import RAW_DEPARTURES_SCHEMA, RAW_WEATHER_SCHEMA
 from contrail.streaming.common import (
-    batch_writer, current_rows, null_first_order, read_batches, read_landed_stream, run_available,
+    batch_writer, current_rows, read_batches, read_landed_stream, run_available,
 )
 
 DELAY_THRESHOLD_MIN = 15
@@ -54,41 +55,45 @@ def _accepted_weather(stream: DataFrame) -> DataFrame:
     return typed.filter(F.col("_reject_reason").isNull()).drop("_reject_reason", "_landed")
 
 
-def _keyed_latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    payload = F.struct(*[F.col(c) for c in rows.columns])
-    return (rows.groupBy(*keys).agg(F.max_by(payload, null_first_order(*order)).alias("_row"))
-                .select("_row.*"))
-
-
-def stream_latest_flight(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> None:
-    """Keep each flight's newest snapshot in state, emitting changed flights per batch."""
-    stream = read_landed_stream(spark, source, RAW_DEPARTURES_SCHEMA, max_files_per_trigger)
-    cleaned = silver.clean_flights(_accepted_flights(stream))
-    latest = _keyed_latest(cleaned, ["flight_key"], ["loaded_at_ts_utc"] + silver.SNAPSHOT_DEDUP_ORDER)
-    run_available(latest, checkpoint, batch_writer(out), output_mode="update")
-
+#: Latest-state tables: how rows are cleaned, their key, their order within the key (first wins)
+#: and the part of the table that a key falls into.
+LATEST = {
+    "latest_flight": (
+        RAW_DEPARTURES_SCHEMA, lambda rows: silver.clean_flights(_accepted_flights(rows)), ["flight_key"],
+        ["loaded_at_ts_utc", *silver.SNAPSHOT_DEDUP_ORDER],
+        "CASE WHEN flight_key IS NOT NULL THEN date_format(sched_dep_ts_utc, 'yyyy-MM-dd') END"),
+    "weather_observations": (
+        RAW_WEATHER_SCHEMA, lambda rows: silver.clean_weather(_accepted_weather(rows)),
+        ["airport_iata", "obs_ts_utc"], silver.OBSERVATION_DEDUP_ORDER,
+        "date_format(obs_ts_utc, 'yyyy-MM-dd')"),
+    "latest_weather": (
+        RAW_WEATHER_SCHEMA, lambda rows: silver.clean_weather(_accepted_weather(rows)), ["airport_iata"],
+        silver.LATEST_WEATHER_ORDER, "CAST(pmod(xxhash64(airport_iata), 16) AS STRING)"),
+}
+
+
+def stream_latest(spark: SparkSession, model: str, source: str, out: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None) -> None:
+    """Merge landed rows into a table of the newest row per key as they arrive.
 
-def stream_weather_observations(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                max_files_per_trigger: int | None = None) -> None:
-    """Keep the most recently loaded copy of each airport observation in state."""
-    stream = read_landed_stream(spark, source, RAW_WEATHER_SCHEMA, max_files_per_trigger)
-    cleaned = silver.clean_weather(_accepted_weather(stream))
-    obs = _keyed_latest(cleaned, ["airport_iata", "obs_ts_utc"], silver.OBSERVATION_DEDUP_ORDER)
-    run_available(obs, checkpoint, batch_writer(out), output_mode="update")
+    The table itself is the state, so memory doesn't grow with the number of keys. Each batch
+    rewrites only the parts (days, mostly) that its keys fall into. Late rows count, nothing
+    is evicted, and a batch that is replayed after a stop changes nothing.
+    """
+    schema, clean, keys, order, part = LATEST[model]
+    table = PartTable(spark, out)
+    run_available(read_landed_stream(spark, source, schema, max_files_per_trigger), checkpoint,
+                  lambda batch, _: table.merge(clean(batch), part, keys, order))
 
 
-def stream_latest_weather(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> None:
-    """Keep each airport's newest observation in state."""
-    stream = read_landed_stream(spark, source, RAW_WEATHER_SCHEMA, max_files_per_trigger)
-    cleaned = silver.clean_weather(_accepted_weather(stream))
-    latest = _keyed_latest(cleaned, ["airport_iata"], silver.LATEST_WEATHER_ORDER)
-    run_available(latest, checkpoint, batch_writer(out), output_mode="update")
+def read_latest(spark: SparkSession, model: str, out: str) -> DataFrame:
+    """The current table of a latest-state stream."""
+    schema, clean, *_ = LATEST[model]
+    return PartTable(spark, out).read(clean(spark.createDataFrame([], schema)).schema)
 
 
 def read_current(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The current table of a latest-state stream: the newest emitted row per key."""
+    """The newest emitted row per key of a stream that writes changes."""
     return current_rows(read_batches(spark, out), keys)
 
 

@@ -64,24 +64,24 @@ def test_stream_bronze_flights_equals_batch(spark, sf001, staged):
 
 
 def test_stream_latest_flight_equals_batch(spark, sf001, staged):
-    out = _run_in_two_rounds(spark, staged[0], lambda src, o, c: streams.stream_latest_flight(
-        spark, src, o, c, max_files_per_trigger=1))
-    got = streams.read_current(spark, out, ["flight_key"])
+    out = _run_in_two_rounds(spark, staged[0], lambda src, o, c: streams.stream_latest(
+        spark, "latest_flight", src, o, c, max_files_per_trigger=1))
+    got = streams.read_latest(spark, "latest_flight", out)
     want = jobs.latest_flight(spark, sf001)
     cols = ["flight_key", "loaded_at_ts_utc", "row_hash", "source_file", "dep_delay_min"]
     assert normalize(spark_rows(got.select(cols))) == normalize(spark_rows(want.select(cols)))
 
 
 def test_stream_weather_equals_batch(spark, sf001, staged):
-    out = _run_in_two_rounds(spark, staged[1], lambda src, o, c: streams.stream_weather_observations(
-        spark, src, o, c, max_files_per_trigger=1))
-    got = streams.read_current(spark, out, ["airport_iata", "obs_ts_utc"])
+    out = _run_in_two_rounds(spark, staged[1], lambda src, o, c: streams.stream_latest(
+        spark, "weather_observations", src, o, c, max_files_per_trigger=1))
+    got = streams.read_latest(spark, "weather_observations", out)
     want = jobs.weather_observations(spark, sf001)
     cols = ["airport_iata", "obs_ts_utc", "loaded_at_ts_utc", "row_hash", "source_file"]
     assert normalize(spark_rows(got.select(cols))) == normalize(spark_rows(want.select(cols)))
-    out2 = _run_in_two_rounds(spark, staged[1], lambda src, o, c: streams.stream_latest_weather(
-        spark, src, o, c, max_files_per_trigger=2))
-    got2 = streams.read_current(spark, out2, ["airport_iata"])
+    out2 = _run_in_two_rounds(spark, staged[1], lambda src, o, c: streams.stream_latest(
+        spark, "latest_weather", src, o, c, max_files_per_trigger=2))
+    got2 = streams.read_latest(spark, "latest_weather", out2)
     want2 = jobs.latest_weather(spark, sf001)
     assert normalize(spark_rows(got2.select(cols))) == normalize(spark_rows(want2.select(cols)))
 
