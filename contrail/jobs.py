@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.plans import (
-    bronze, gold, history, incremental, ingest, ml, network, quality, rebuild, refresh, reports,
+    bronze, gold, history, incremental, ingest, ingest_runs, ml, network, quality, rebuild, refresh, reports,
     silver, weather,
 )
 from contrail.plans.models import Layers
@@ -381,6 +381,22 @@ def weather_ingest(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_landed(spark, f"{out}/raw").select(*rows.columns)
 
 
+def _land_runs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    layers = Layers(spark, root)
+    return ingest_runs.land_runs(spark, new_work_dir(spark, "raw_ingest"), layers.departure_payloads,
+                                 layers.airport_directory, layers.weather_payloads)
+
+
+def raw_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that every six-hourly ingest run landed in each of its three datasets."""
+    return _land_runs(spark, root)["runs"].select("run_ts", "dataset", "rows")
+
+
+def trace_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The provider requests that each landed ingest batch derives from."""
+    return ingest_runs.trace_batches(_land_runs(spark, root))
+
+
 def airports_in_use(spark: SparkSession, root: str) -> DataFrame:
     """Directory airports mentioned by landed departures."""
     layers = Layers(spark, root)

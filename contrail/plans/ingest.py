@@ -172,15 +172,16 @@ def bad_weather_payloads(payloads: DataFrame) -> DataFrame:
                     F.lit("invalid_json").alias("reason"), "payload"))
 
 
-def airports_in_use(raw_departures: DataFrame, directory: DataFrame) -> DataFrame:
+def airports_in_use(raw_departures: DataFrame, directory: DataFrame, *by: str) -> DataFrame:
     """Directory airports mentioned by landed departures, as origin or destination.
 
-    Codes are matched exactly as landed. The candidate codes are reduced to a
+    ``by`` names columns, such as a run, for each value of which airports are listed. Codes
+    are matched exactly as landed. The candidate codes are reduced to a
     distinct set (map-side combined) before the lookup, so the join sees one
     row per code.
     """
     codes = (raw_departures
-             .select(F.explode(F.array("departure_airport_iata", "movement__airport__iata"))
+             .select(*by, F.explode(F.array("departure_airport_iata", "movement__airport__iata"))
                      .alias("airport_code"))
              .filter(F.col("airport_code").isNotNull() & (F.trim("airport_code") != ""))
              .distinct())

@@ -67,7 +67,7 @@ def land_departures(payloads: DataFrame, out_path: str, quarantine_path: str,
                     ingest_ts: dt.datetime, parent_key: str | None = None,
                     caller_lineage: dict[str, str] | None = None) -> DataFrame:
     """Flatten departures payloads, quarantine bad ones, and land the records."""
-    records = ingest.departure_records(payloads)
+    records = ingest.departure_records(payloads, "fetched_at")
     require_non_empty(records, "departure records")
     bad = ingest.bad_departure_payloads(payloads)
     bad.write.mode("append").parquet(quarantine_path)
@@ -75,8 +75,8 @@ def land_departures(payloads: DataFrame, out_path: str, quarantine_path: str,
                 "source": "departures"}
     if parent_key:
         defaults["parent_key"] = parent_key
-    land(records, out_path, "window_start_utc", ingest.lineage_map(defaults, caller_lineage))
-    return records
+    land(records, out_path, "fetched_at", ingest.lineage_map(defaults, caller_lineage))
+    return records.drop("fetched_at")
 
 
 def land_weather(payloads: DataFrame, out_path: str, quarantine_path: str,
