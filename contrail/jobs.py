@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.plans import (
-    bronze, gold, history, incremental, ingest, ingest_runs, ml, network, quality, rebuild, refresh, reports,
-    silver, weather,
+    bronze, gold, gold_updates, history, incremental, ingest, ingest_runs, layer_tables as named_tables, ml,
+    network, quality, rebuild, refresh, reports, silver, weather,
 )
 from contrail.plans.models import Layers
 from contrail.session import apply_session_conf, new_work_dir
 from contrail.sources import export, landing, raw
+from contrail.sources.parts import PartTable
+from contrail.sources.stored import store
 from contrail.sources.warehouse import Warehouse
 from contrail.streaming import jobs as streams
 
@@ -435,6 +437,15 @@ def delay_classifier(spark: SparkSession, root: str) -> DataFrame:
     return ml.train_and_score(layers.training_rows, new_work_dir(spark, "delay_classifier"))
 
 
+# Named tables -------------------------------------------------------------------------
+
+def layer_tables(spark: SparkSession, root: str) -> DataFrame:
+    """All models published under their names; rows and latest load time of each table."""
+    layers = Layers(spark, root)
+    return named_tables.publish_layers(spark, new_work_dir(spark, "layer_tables"),
+                                       store(layers.bronze_flights, "bronze_flights"), layers.bronze_weather)
+
+
 # Incremental and scheduled jobs ------------------------------------------------------
 
 def _next_load_time(layers: Layers) -> _dt.datetime:
@@ -469,6 +480,16 @@ def incremental_flight_snapshots(spark: SparkSession, root: str) -> DataFrame:
         .select(*incremental.SNAPSHOT_MERGE_COLUMNS)
 
 
+def incremental_training_rows(spark: SparkSession, root: str,
+                              built_until: _dt.datetime = _dt.datetime(2026, 3, 28)) -> DataFrame:
+    """Training rows stored from the loads until a past time, then updated with all later ones."""
+    layers = Layers(spark, root)
+    work = new_work_dir(spark, "incremental_training_rows")
+    return gold_updates.incremental_training_rows(
+        PartTable(spark, f"{work}/training_rows"), store(layers.bronze_flights, "bronze_flights"),
+        store(layers.bronze_weather, "bronze_weather"), built_until)
+
+
 def upsert_latest_flight(spark: SparkSession, root: str) -> DataFrame:
     """Latest flights stored up to mid-history, then merged with the later loads."""
     layers = Layers(spark, root)

@@ -4,8 +4,9 @@ Stages run in order; a stage fails when its job raises or, for tests and the
 freshness gate, when any violation is returned. Every stage after a failure
 is skipped and writes nothing. Loads go through the ledger, so rerunning or
 resuming a stopped refresh never loads a file twice; models are published as
-new committed versions only after their upstream stage passed. Silver is built
-incrementally: each model takes in the loads that it does not hold yet.
+new committed versions only after their upstream stage passed. Silver and gold are built
+incrementally: each model takes in the loads that it does not hold yet, and only the training
+rows that these concern are computed again.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.plans import gold, incremental, quality
+from contrail.plans import gold_updates, incremental, quality
 from contrail.sources.warehouse import Warehouse
 
 STAGES = ["load_flights", "load_weather", "silver_build", "silver_tests", "freshness",
@@ -57,9 +58,8 @@ def refresh_layers(spark: SparkSession, wh: Warehouse, raw_departures: DataFrame
 
     def gold_build():
         m = state["models"]
-        wh.publish("gold", "training_rows",
-                   gold.training_rows(m["flight_snapshots"], m["weather_observations"]))
-        state["models"]["training_rows"] = wh.read_model("gold", "training_rows")
+        m["training_rows"] = gold_updates.refresh_training_rows(
+            wh, m["flight_snapshots"], m["weather_observations"])
         return True
 
     def gold_tests():

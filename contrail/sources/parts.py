@@ -44,6 +44,10 @@ class PartTable:
         number, path = commits[-1]
         return number, self.spark.read.schema(COMMIT_SCHEMA).parquet(path).collect()
 
+    def is_new(self) -> bool:
+        """Whether no update has been committed yet."""
+        return not self._commits()
+
     def mark(self) -> dt.datetime | None:
         """The mark that the last update stored, such as the latest load time taken in."""
         return next((row["mark"] for row in self._folders()[1]), None)
@@ -84,6 +88,6 @@ class PartTable:
         """
         new = store(latest_by(rows, keys, order).withColumn("part", F.coalesce(F.expr(part), F.lit("none"))), "merge")
         touched = [row["part"] for row in new.select("part").distinct().collect()]
-        if touched or not self._commits():
+        if touched or self.is_new():
             both = self.read(new.schema, touched).unionByName(new)
             self.replace(latest_by(both, keys, order), mark=mark)
