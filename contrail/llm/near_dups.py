@@ -2,17 +2,15 @@
 
 Documents are sets of word shingles, and documents with equal sets are joined first. Every
 tree branches the distinct sets by minwise tokens: a node chooses a position of the sketch,
-and sets with the same token there go to the same child. Sets of a small node are compared
-with each other in full. Independent trees repeat this, so that similar sets meet in at
-least one of them: at a similarity of 0.8 a tree of depth 3 brings a pair together with
-probability 0.51, sixteen trees over a sketch of 64 tokens with 0.9998.
-
-Large nodes are groups of near copies. Their sets are first compared with one of them,
-which joins most of a group. If few sets are left outside the largest group, they are
-compared with the whole node, in blocks. A node with more of them branches on, twelve times
-over so that a similar pair hardly ever parts, and the same comparison follows in the nodes
-below it. So a pair is found about as surely in a large node as in a small one: at 0.8,
-sixteen trees bring it together with probability 0.9998 in both.
+and sets with the same token there go to the same child. Members of small nodes are compared
+with each other. Large nodes branch on in several ways until their parts are small: sets are
+sorted by the nodes they would reach further down, and neighbours in that order are compared.
+So no node is too large for a task, and near copies end up beside each other.
+
+Comparisons start with the sketches. Only sets that may be similar, and that earlier trees
+have not connected yet, are compared in full. Independent trees repeat the search: at a
+similarity of 0.8 a tree of depth 3 brings a pair together with probability 0.51, sixteen
+trees with 0.99999.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.graph import component_roots
@@ -31,8 +29,10 @@ from contrail.session import apply_session_conf
 from contrail.sources.stored import store
 
 SHINGLE_WORDS = 5
-SKETCH, TREES, DEPTH, BRANCHES = 64, 16, 3, 12
-SMALL_NODE, BLOCK = 64, 256
+#: Trees are searched in two rounds; the first connects most copies, so the second skips them.
+SKETCH, DEPTH, ROUNDS = 64, 3, (range(4), range(4, 16))
+#: Nodes with more members branch on in this many ways, and this many levels deep at most.
+SMALL_NODE, BRANCHES, LEVELS = 64, 4, 16
 MIXERS = np.random.default_rng(11).integers(1, 2**63, (2, SKETCH), np.uint64) | np.uint64(1)
 
 
@@ -79,35 +79,118 @@ def document_sketches(documents: DataFrame) -> DataFrame:
         read, "doc_id long, n_shingles long, key_a long, key_b long, sketch array<int>")
 
 
-def branch(node: Column, levels: int) -> Column:
-    """The node that a set reaches from ``node``, which chooses the sketch position."""
+def descend(node: np.ndarray, sketches: np.ndarray, levels: int) -> Iterator[np.ndarray]:
+    """The nodes that sets reach below ``node``, level by level."""
+    rows = np.arange(len(node))
     for _ in range(levels):
-        position = F.pmod(node, F.lit(SKETCH)).cast("int")
-        node = F.xxhash64(node, F.get(F.col("sketch"), position))
-    return node
+        token = sketches[rows, (node >> np.uint64(7)) % np.uint64(SKETCH)]
+        node = (node ^ token) * np.uint64(0x9E3779B97F4A7C15)
+        node = node ^ (node >> np.uint64(31))
+        yield node
+
+
+def tree_nodes(sets: DataFrame, trees: range) -> DataFrame:
+    """Every set once for each tree, with its node at the depth of the tree."""
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                sketches = np.stack(frame["sketch"]).view(np.uint32).astype(np.uint64)
+                for tree in trees:
+                    *_, node = descend(np.full(len(frame), MIXERS[0][tree]), sketches, DEPTH)
+                    yield frame.assign(node=node.view(np.int64))
+
+    return sets.mapInPandas(read, f"{NODE_COLUMNS}, node long")
+
+
+NODE_COLUMNS = "doc_id long, n_shingles long, component long, sketch array<int>"
+
+
+def sort_keys(nodes: DataFrame) -> DataFrame:
+    """(node, path, doc_id, n_shingles, component, bits) of (set, node, n) rows.
+
+    ``path`` orders the members of a node by the nodes they reach below it. Members of large
+    nodes come once for each branch, with a node of its own. ``bits`` is a short sketch.
+    """
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for branch in range(BRANCHES):
+                part = frame if branch == 0 else frame[frame["n"] > SMALL_NODE]
+                if part.empty:
+                    continue
+                sketches = np.stack(part["sketch"]).view(np.uint32)
+                node = part["node"].to_numpy().view(np.uint64) ^ MIXERS[1][branch]
+                steps = np.stack([(reached >> np.uint64(48)).astype(">u2") for reached in
+                                  descend(node, sketches.astype(np.uint64), LEVELS)], axis=1)
+                yield pd.DataFrame({
+                    "node": node.view(np.int64), "path": [row.tobytes() for row in steps], "doc_id": part["doc_id"],
+                    "n_shingles": part["n_shingles"], "component": part["component"],
+                    "bits": [row.tobytes() for row in sketches.astype(np.uint8)]})
+
+    return nodes.mapInPandas(read, "node long, path binary, doc_id long, n_shingles long, component long, bits binary")
+
+
+def similar_in_sketch(rows: pd.DataFrame, similarity: float) -> np.ndarray:
+    """Ids of the rows that may be similar to another row of another component.
+
+    The limit lies four standard deviations of the estimate below the similarity.
+    """
+    bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), SKETCH)
+    size, component = rows["n_shingles"].to_numpy(), rows["component"].to_numpy()
+    least = similarity * SKETCH - 4 * (similarity * (1 - similarity) * SKETCH) ** 0.5
+    near = (bits[:, None] == bits).sum(axis=2) >= least
+    near &= (component[:, None] != component) & (size[:, None] >= similarity * size) & (size >= similarity * size[:, None])
+    return rows["doc_id"].to_numpy()[near.any(axis=1)]
+
+
+def places_to_compare(sets: DataFrame, trees: range, similarity: float) -> DataFrame:
+    """(block, doc_id): small blocks of sets to be compared in full.
+
+    Only nodes that hold more than one component matter. Their members are sorted over all
+    tasks, so a node may spread over several of them. A block is named by its members, so
+    that trees which find the same ones give one block.
+    """
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            nodes = frame["node"].to_numpy()
+            starts = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1])) if len(nodes) else []
+            blocks, ids = [], []
+            for start, end in zip(starts, [*starts[1:], len(nodes)]):
+                for block in np.array_split(np.arange(start, end), -(-(end - start) // SMALL_NODE)):
+                    if len(block) > 1:
+                        found = np.sort(similar_in_sketch(frame.iloc[block[0]:block[-1] + 1], similarity))
+                        blocks += [xxhash.xxh3_64_intdigest(found.tobytes())] * len(found)
+                        ids.append(found)
+            if blocks:
+                yield pd.DataFrame({"block": np.array(blocks, np.uint64).view(np.int64), "doc_id": np.concatenate(ids)})
+
+    nodes = tree_nodes(sets, trees)
+    mixed = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("least"),
+                                      F.max("component").alias("most")).filter("least < most")
+    members = sort_keys(nodes.join(store(mixed.select("node", "n"), "near_dups"), "node"))
+    order = ["node", "path", "doc_id"]
+    return members.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        read, "block long, doc_id long").distinct()
 
 
 def compare(places: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """(a, b) links that connect what is similar within each (node, chunk, block).
+    """(a, b) links that connect what is similar within each block, on full sets.
 
-    Rows marked ``pivot`` are compared with all rows of their block, on full sets. Links
-    that would only repeat a connection made in the same block are left out.
+    Links that would only repeat a connection made in the same block are left out.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, len(batch), 256):
                 part = batch.slice(k, 256)
                 sets = [shingles(text or "").tobytes() for text in part["text"].to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part[name] for name in ("node", "chunk", "block", "doc_id", "pivot")),
-                     pa.array(sets, pa.binary())], ["node", "chunk", "block", "doc_id", "pivot", "words"])
+                yield pa.RecordBatch.from_arrays([part["block"], part["doc_id"], pa.array(sets, pa.binary())],
+                                                 ["block", "doc_id", "words"])
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["pivot", "doc_id"], ascending=[False, True]).drop_duplicates("doc_id")
+        rows = rows.sort_values("doc_id").drop_duplicates("doc_id")
         ids, sets = rows["doc_id"].to_numpy(), [np.frombuffer(w, np.uint64) for w in rows["words"]]
         root, links = np.arange(len(ids)), []
         sizes = np.array([len(s) for s in sets])
-        for p in range(int(rows["pivot"].sum())):
+        for p in range(len(ids)):
             near = np.minimum(sizes, sizes[p]) >= similarity * np.maximum(sizes, sizes[p])
             for k in np.flatnonzero(near & (root != root[p])):
                 if root[k] == root[p]:
@@ -120,45 +203,9 @@ def compare(places: DataFrame, documents: DataFrame, similarity: float) -> DataF
                     root[root == root[k]] = root[p]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    texts = documents.select("doc_id", "text").join(places, "doc_id").select(
-        "node", "chunk", "block", "doc_id", "pivot", "text")
-    sets = texts.mapInArrow(read, "node long, chunk int, block int, doc_id long, pivot boolean, words binary")
-    return sets.groupBy("node", "chunk", "block").applyInPandas(link, "a long, b long")
-
-
-def in_blocks(members: DataFrame) -> DataFrame:
-    """Deal (node, doc_id, pivot) rows into blocks in which each pivot meets each row once."""
-    sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.count_if("pivot").alias("pivots"))
-    rows = members.join(sizes, "node").select(
-        "node", "doc_id", "pivot", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
-        F.ceil(F.col("pivots") / BLOCK).cast("int").alias("chunks"))
-    own = lambda count: F.pmod(F.xxhash64("doc_id", "node"), count).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    as_member = rows.select("node", "doc_id", F.lit(False).alias("pivot"), own(F.col("blocks")).alias("block"),
-                            every("chunks").alias("chunk"))
-    as_pivot = rows.filter("pivot").select("node", "doc_id", "pivot", own(F.col("chunks")).alias("chunk"),
-                                           every("blocks").alias("block"))
-    return as_member.unionByName(as_pivot)
-
-
-def shared_nodes(nodes: DataFrame) -> DataFrame:
-    """(node, n) of nodes with two documents or more, one for each distinct set of members."""
-    sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("mark"))
-    return sizes.filter("n > 1").groupBy("n", "mark").agg(F.min("node").alias("node")).select("node", "n")
-
-
-def outside_largest(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """(node, doc_id, pivot, outside) of nodes that hold several groups.
-
-    ``pivot`` marks the documents outside the node's largest group, ``outside`` counts them.
-    """
-    rows = members.join(groups, "doc_id", "left").select(
-        "node", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    largest = rows.groupBy("node", "component").count().groupBy("node").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        (F.sum("count") - F.max("count")).alias("outside")).filter("outside > 0")
-    return rows.join(largest, "node").select(
-        "node", "doc_id", (F.col("component") != F.col("largest")).alias("pivot"), "outside")
+    texts = documents.select("doc_id", "text").join(places, "doc_id").select("block", "doc_id", "text")
+    sets = texts.mapInArrow(read, "block long, doc_id long, words binary")
+    return sets.groupBy("block").applyInPandas(link, "a long, b long")
 
 
 def similar_documents(documents: DataFrame, similarity: float = 0.85) -> DataFrame:
@@ -171,34 +218,19 @@ def similar_documents(documents: DataFrame, similarity: float = 0.85) -> DataFra
     """
     known = store(document_sketches(documents), "near_dups")
     sets = known.filter("n_shingles > 0 and doc_id is not null")
-    first = sets.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first_id"),
-                                               F.min_by("sketch", "doc_id").alias("sketch"))
-    first = store(first, "near_dups")
-    trees = F.explode(F.array(*[branch(F.xxhash64(F.lit(t)), DEPTH) for t in range(TREES)]))
-    nodes = store(first.select(F.col("first_id").alias("doc_id"), trees.alias("node")), "near_dups")
-    members = store(nodes.join(shared_nodes(nodes), "node"), "near_dups")
-
-    large = members.filter(F.col("n") > SMALL_NODE)
-    heads = large.groupBy("node").agg(F.min("doc_id").alias("head"))
-    places = in_blocks(members.filter(F.col("n") <= SMALL_NODE).select("node", "doc_id", F.lit(True).alias("pivot"))
-                       .unionByName(large.join(heads, "node").select(
-                           "node", "doc_id", (F.col("doc_id") == F.col("head")).alias("pivot"))))
-    same = sets.join(first, ["key_a", "key_b"]).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    links = store(compare(places, documents, similarity), "near_dups")
-
-    if not large.isEmpty():
-        groups = component_roots(links, "a", "b").withColumnRenamed("node", "doc_id")
-        mixed = store(outside_largest(large, groups), "near_dups")
-        deeper = mixed.filter(F.col("outside") > SMALL_NODE).join(
-            first.select(F.col("first_id").alias("doc_id"), "sketch"), "doc_id").select(
-            "doc_id", F.explode(F.array(*[branch(F.xxhash64("node", F.lit(t)), DEPTH)
-                                          for t in range(BRANCHES)])).alias("node"))
-        deeper = store(deeper.join(shared_nodes(deeper), "node"), "near_dups")
-        rest = mixed.filter(F.col("outside") <= SMALL_NODE).unionByName(outside_largest(deeper, groups))
-        rest = store(rest.select("node", "doc_id", "pivot"), "near_dups")
-        links = links.unionByName(store(compare(in_blocks(rest), documents, similarity), "near_dups"))
-
-    roots = component_roots(links.unionByName(same), "a", "b").withColumnRenamed("node", "doc_id")
+    first = store(sets.groupBy("key_a", "key_b").agg(
+        F.min("doc_id").alias("first_id"), F.min_by("sketch", "doc_id").alias("sketch"),
+        F.first("n_shingles").alias("n_shingles")), "near_dups")
+    links = sets.join(first.select("key_a", "key_b", "first_id"), ["key_a", "key_b"]).select(
+        F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    distinct = first.select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
+    roots = component_roots(links, "a", "b").withColumnRenamed("node", "doc_id")
+    for trees in ROUNDS:
+        labelled = store(distinct.join(roots, "doc_id", "left").select(
+            "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), "sketch"), "near_dups")
+        found = store(compare(places_to_compare(labelled, trees, similarity), documents, similarity), "near_dups")
+        # Earlier links are kept as stars around the smallest member.
+        roots = component_roots(found.unionByName(roots.toDF("a", "b")), "a", "b").withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
     return known.join(roots, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
