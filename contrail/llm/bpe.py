@@ -29,7 +29,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 STABLE_CUT = re.compile(r" (?=\S)")
 LEAF_CHARS = 1 << 14
 LEAF_IDS = 1 << 14
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 17
 ROWS_AT_ONCE = 256
 
 

@@ -15,11 +15,13 @@ import string
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.session import apply_session_conf
+from contrail.sources.stored import store
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_CHARS = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -187,9 +189,10 @@ class Tagger:
 
 
 def telling_windows(text: str) -> list[int]:
-    """Starts of the overlapping windows that hold a digit or an at sign."""
+    """Starts of the overlapping windows that hold a digit or an at sign, and of those beside them."""
     last = max(0, -(-(len(text) - WINDOW) // STRIDE))
-    found = {min(k, last) for m in TELLING.finditer(text) for k in (m.start() // STRIDE, m.start() // STRIDE - 1)}
+    near = {m.start() // STRIDE for m in TELLING.finditer(text)}
+    found = {min(k + beside, last) for k in near for beside in (-2, -1, 0, 1)}
     return sorted(k * STRIDE for k in found if k >= 0)
 
 
@@ -201,7 +204,7 @@ def padded(text: str, start: int) -> np.ndarray:
 
 
 def tagged_spans(tags: np.ndarray, chance: np.ndarray) -> Iterator[tuple[float, int, int, int]]:
-    """(confidence, kind, start, end) of the tag runs in one window."""
+    """(confidence, kind, start, end) of the tag runs."""
     starts = np.flatnonzero(tags % 2 == 1)
     for start in starts:
         end = start + 1
@@ -213,21 +216,27 @@ def tagged_spans(tags: np.ndarray, chance: np.ndarray) -> Iterator[tuple[float,
 def model_spans(tagger: Tagger, texts: list[str], taken: list[list[Span]]) -> list[list[Span]]:
     """Spans that the tagger adds to each text, given those the patterns found.
 
-    A span cut by a window's edge is left to the neighbouring window. Of spans that
+    Windows overlap by half; each character takes its tag from the window in which it lies
+    further inside, so spans longer than the overlap are read in one piece. Of spans that
     overlap, the surest one in the whole text stays.
     """
     windows = [(k, start) for k, text in enumerate(texts) for start in telling_windows(text)]
-    offers: list[list[tuple[float, int, int, int]]] = [[] for _ in texts]
+    read: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    before = (-1, 0)
     for at in range(0, len(windows), WINDOWS_AT_ONCE):
         some = windows[at:at + WINDOWS_AT_ONCE]
         tags, chance = tagger.decode(np.stack([padded(texts[k], start) for k, start in some]))
-        for row in np.flatnonzero((tags > 0).any(axis=1)):
-            k, begin = some[row]
-            size = min(WINDOW, len(texts[k]) - begin)
-            for sure, kind, start, end in tagged_spans(tags[row, :size], chance[row]):
-                whole = (start > 0 or begin == 0) and (end < size or begin + size == len(texts[k]))
-                if whole and sure >= SURE and valid(kind, texts[k][begin + start:begin + end]):
-                    offers[k].append((sure, kind, begin + start, begin + end))
+        for row, (k, start) in enumerate(some):
+            if k not in read:
+                read[k] = np.zeros(len(texts[k]) + WINDOW, np.int8), np.zeros(len(texts[k]) + WINDOW, np.float32)
+            skip = STRIDE // 2 if before == (k, start - STRIDE) else 0
+            for whole, part in zip(read[k], (tags, chance)):
+                whole[start + skip:start + WINDOW] = part[row, skip:]
+            before = (k, start)
+    offers: list[list[tuple[float, int, int, int]]] = [[] for _ in texts]
+    for k, (tags, chance) in read.items():
+        offers[k] = [span for span in tagged_spans(tags[:len(texts[k])], chance)
+                     if span[0] >= SURE and valid(span[1], texts[k][span[2]:span[3]])]
     added = []
     for known, offered in zip(taken, offers):
         used, new = [(a, b) for _, a, b in known], []
@@ -287,8 +296,9 @@ def train_tagger(documents: DataFrame, sample: int = 3000) -> Tagger | None:
             yield pa.RecordBatch.from_arrays([pa.array([w[k] for w in found], pa.list_(pa.int32()))
                                               for k in (0, 1)], ["ids", "tags"])
 
-    found = (documents.select("text").mapInArrow(windows, "ids array<int>, tags array<int>")
-                      .orderBy(F.xxhash64("ids"), "ids", "tags").limit(sample).collect())
+    # Stored first, so that the driver gets the sample and not every task's share of it.
+    found = store(documents.select("text").mapInArrow(windows, "ids array<int>, tags array<int>")
+                  .orderBy(F.xxhash64("ids"), "ids", "tags").limit(sample), "personal_data").collect()
     if not found:
         return None
     tagger = Tagger()
@@ -296,6 +306,12 @@ def train_tagger(documents: DataFrame, sample: int = 3000) -> Tagger | None:
     return tagger
 
 
+def all_spans(tagger: Tagger | None, texts: list[str]) -> tuple[list[list[Span]], list[list[Span]]]:
+    """For each text, the spans of the patterns and those that the tagger adds."""
+    found = [pattern_spans(text) for text in texts]
+    return found, model_spans(tagger, texts, found) if tagger else [[] for _ in texts]
+
+
 def find_personal_data(documents: DataFrame, sample: int = 3000) -> DataFrame:
     """(row, found, added) for every document: spans of the patterns, and of the tagger.
 
@@ -306,11 +322,8 @@ def find_personal_data(documents: DataFrame, sample: int = 3000) -> DataFrame:
     span = "array<struct<kind: int, start: int, end: int>>"
 
     @F.pandas_udf(f"found {span}, added {span}")
-    def find(texts):
-        import pandas as pd
-        texts = [text or "" for text in texts]
-        found = [pattern_spans(text) for text in texts]
-        added = model_spans(tagger, texts, found) if tagger else [[] for _ in texts]
+    def find(texts: pd.Series) -> pd.DataFrame:
+        found, added = all_spans(tagger, [text or "" for text in texts])
         return pd.DataFrame({name: [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in column]
                              for name, column in (("found", found), ("added", added))})
 
@@ -318,26 +331,29 @@ def find_personal_data(documents: DataFrame, sample: int = 3000) -> DataFrame:
     return rows.withColumn("spans", find("row.text")).select("row", "spans.found", "spans.added")
 
 
-def mask_personal_data(documents: DataFrame) -> DataFrame:
-    """(row, text): each document's text with every span replaced by its kind in brackets."""
+def masked(text: str, spans: list[Span]) -> str:
+    """The text with every span replaced by its kind in brackets; overlapping ones share a part."""
+    end = len(text) + 1
+    for kind, start, stop in sorted(spans, key=lambda span: span[1:], reverse=True):
+        if start < end:
+            text, end = f"{text[:start]}[{KINDS[kind]}]{text[min(stop, end):]}", start
+    return text
+
+
+def mask_personal_data(documents: DataFrame, sample: int = 3000) -> DataFrame:
+    """(row, text): each document's text with every span replaced by its kind in brackets.
+
+    ``row`` is a struct of the input columns. A null text stays null.
+    """
+    tagger = train_tagger(documents, sample)
+
     @F.pandas_udf("string")
-    def mask(texts, spans):
-        import pandas as pd
-        out = []
-        for text, own in zip(texts, spans):
-            end = len(text or "") + 1
-            for s in sorted(own, key=lambda s: (s["start"], s["end"]), reverse=True):
-                if s["end"] <= end:
-                    text, end = f"{text[:s['start']]}[{KINDS[s['kind']]}]{text[s['end']:]}", s["start"]
-                elif s["start"] < end:
-                    text, end = f"{text[:s['start']]}[{KINDS[s['kind']]}]{text[end:]}", s["start"]
-            out.append(text)
-        return pd.Series(out)
-
-    found = find_personal_data(documents)
-    spans = F.concat("found", "added")
-    return found.select("row", F.when(F.size(spans) > 0, mask("row.text", spans))
-                                .otherwise(F.col("row.text")).alias("text"))
+    def mask(texts: pd.Series) -> pd.Series:
+        known = [text or "" for text in texts]
+        spans = all_spans(tagger, known)
+        return pd.Series([text and masked(text, found + added) for text, found, added in zip(texts, *spans)], dtype=object)
+
+    return documents.select(F.struct("*").alias("row")).select("row", mask("row.text").alias("text"))
 
 
 def list_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

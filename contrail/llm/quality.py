@@ -119,7 +119,7 @@ def training_rows(documents: DataFrame, labels: DataFrame, sample: int) -> DataF
                                   for r in rows], pa.list_(pa.int32()))})
 
     # At most twice ``sample`` ids and numbers, whatever the size of the corpus.
-    rows = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", "good", "text", "lang", "source")
+    rows = documents.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
     return rows.mapInArrow(read, "doc_id long, good double, words array<int>, page array<int>")
 
 

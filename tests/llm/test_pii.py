@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from contrail.llm.pii import (TAGS, KINDS, Tagger, list_personal_data, mask_personal_data, passes_luhn,
-                              pattern_spans)
+                              pattern_spans, STRIDE, WINDOW, char_ids, model_spans)
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -37,7 +37,7 @@ def test_luhn():
     assert passes_luhn("4111111111111111") and not passes_luhn("4111111111111112")
 
 
-def test_gradient_agrees_with_finite_differences():
+def test_marginals_are_probabilities():
     rng = np.random.default_rng(0)
     tagger, ids, tags = Tagger(), rng.integers(1, 90, (4, 9)), rng.integers(0, TAGS, (4, 9))
     tagger.w = {k: v.astype(float) for k, v in tagger.w.items()}
@@ -50,6 +50,23 @@ def test_gradient_agrees_with_finite_differences():
     assert np.allclose(tagger.marginals(tagger.emissions(ids)[0])[0].sum(axis=2), 1) and loss() > 0
 
 
+def test_spans_longer_than_the_overlap_are_read_in_one_piece():
+    class Words:
+        """Tags every run of characters other than spaces as an e-mail address."""
+
+        def decode(self, ids):
+            inside = ids > char_ids(" ")[0]
+            first = inside & ~np.pad(inside, ((0, 0), (1, 0)))[:, :-1]
+            first[:, 0] = False
+            return np.where(first, 1, np.where(inside, 2, 0)), np.ones(ids.shape)
+
+    address = "someone" * 9 + "1@host" + ".example" * 2
+    assert STRIDE < len(address) < WINDOW
+    for gap in range(1, 2 * WINDOW, 7):
+        text = " " * gap + address + " " * 200
+        assert model_spans(Words(), [text], [[]]) == [[(0, gap, gap + len(address))]]
+
+
 def some_rows(n):
     rng = random.Random(3)
     for k in range(n):

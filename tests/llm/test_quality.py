@@ -17,7 +17,8 @@ def test_held_out_documents_are_told_apart(documents, folder, spark):
     rows = [(k, text + " dreadful insult" * (k in toxic)) for k, text in rows] + [(900, None), (901, ""), (5, "again")]
     labels = spark.createDataFrame([(k, int(k % 3 > 0), int(k in toxic)) for k in range(400)] + [(None, 1, 0), (7, None, None)],
                                    "doc_id long, quality int, toxic int")
-    found = score_document_quality(spark, folder(documents=documents(rows), labels=labels)).collect()
+    table = documents(rows).selectExpr("*", "1 AS good", "2 AS words", "3 AS page", "4 AS quality", "5 AS kept")
+    found = score_document_quality(spark, folder(documents=table, labels=labels)).collect()
     assert len(found) == len(rows)
     held = [r for r in found if 400 <= r.doc_id < 600]
     right = sum(r.kept == (r.doc_id % 3 > 0 and r.doc_id not in toxic) for r in held)
