@@ -46,13 +46,15 @@ def build_session(master: str | None = None, app_name: str = "contrail",
 
 
 def apply_session_conf(spark: SparkSession) -> None:
-    """Pin the runtime settings that change results (zone, ANSI).
+    """Pin the runtime settings that change results (zone, ANSI), and the rows that Python
+    workers hold at a time: texts can be long.
 
     Spark evaluates TIMESTAMP_NTZ arithmetic (``date_trunc``, ``timestamp_diff``)
     through the session zone, so every job sets the session to UTC on entry.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2048")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
