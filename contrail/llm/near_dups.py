@@ -97,12 +97,9 @@ def tree_nodes(sets: DataFrame, trees: range) -> DataFrame:
                 sketches = np.stack(frame["sketch"]).view(np.uint32).astype(np.uint64)
                 for tree in trees:
                     *_, node = descend(np.full(len(frame), MIXERS[0][tree]), sketches, DEPTH)
-                    yield frame.assign(node=node.view(np.int64))
+                    yield frame[["doc_id", "component"]].assign(node=node.view(np.int64))
 
-    return sets.mapInPandas(read, f"{NODE_COLUMNS}, node long")
-
-
-NODE_COLUMNS = "doc_id long, n_shingles long, component long, sketch array<int>"
+    return sets.mapInPandas(read, "doc_id long, component long, node long")
 
 
 def sort_keys(nodes: DataFrame) -> DataFrame:
@@ -166,7 +163,9 @@ def places_to_compare(sets: DataFrame, trees: range, similarity: float) -> DataF
     nodes = tree_nodes(sets, trees)
     mixed = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("least"),
                                       F.max("component").alias("most")).filter("least < most")
-    members = sort_keys(nodes.join(store(mixed.select("node", "n"), "near_dups"), "node"))
+    # Sketches are added once nodes of no interest are gone, so that few of them are moved.
+    members = sort_keys(nodes.select("node", "doc_id").join(store(mixed.select("node", "n"), "near_dups"), "node")
+                        .join(sets, "doc_id"))
     order = ["node", "path", "doc_id"]
     return members.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
         read, "block long, doc_id long").distinct()
@@ -228,7 +227,9 @@ def similar_documents(documents: DataFrame, similarity: float = 0.85) -> DataFra
     for trees in ROUNDS:
         labelled = store(distinct.join(roots, "doc_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), "sketch"), "near_dups")
-        found = store(compare(places_to_compare(labelled, trees, similarity), documents, similarity), "near_dups")
+        # Stored, so that Spark knows its size and moves no texts if it is small enough to broadcast.
+        places = store(places_to_compare(labelled, trees, similarity), "near_dups")
+        found = store(compare(places, documents, similarity), "near_dups")
         # Earlier links are kept as stars around the smallest member.
         roots = component_roots(found.unionByName(roots.toDF("a", "b")), "a", "b").withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
