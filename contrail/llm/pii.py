@@ -357,7 +357,7 @@ def mask_personal_data(documents: DataFrame, sample: int = 3000) -> DataFrame:
 
 
 def list_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: pattern counts by kind, their digest, and all spans as text."""
+    """Per document: pattern counts by kind, their digest, all spans as text and their number."""
     apply_session_conf(spark)
     found = find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     names = F.array(*map(F.lit, KINDS))
@@ -371,4 +371,5 @@ def list_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     counts = [number(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("row.doc_id", *counts, F.sha2(listed(F.col("found")), 256).alias("base_sha256"),
-                        listed(F.concat("found", "added")).alias("spans"))
+                        listed(F.concat("found", "added")).alias("spans"),
+                        (F.size("found") + F.size("added")).cast("long").alias("n_spans"))

@@ -1,9 +1,11 @@
 """Quality classifier by co-training on two views of a document.
 
 One classifier reads the words, the other the page's metadata: language, source, size and
-layout. Both start from labelled documents. In each round, documents that one view is sure
-about become training rows of the other. A last fit on held-out labels weighs and
-calibrates the two views, and the result scores every document.
+layout. Both start from labelled documents. In each round, every other document that one view
+is sure about teaches the other view. These pseudo-labels are gathered in the tasks as counts
+per feature, so what reaches the next fit covers the whole corpus and never grows beyond the
+number of features. A last fit on held-out labels weighs and calibrates the two views, and
+the result scores every document.
 """
 
 from __future__ import annotations
@@ -25,9 +27,10 @@ SURE = 0.95
 
 
 def word_features(text: str) -> set[str]:
-    """Distinct words in lower case, and how words end."""
-    words = set(text.split())
-    return {w.lower().strip(".,;:!?\"'()") for w in words} | {"~" + w[-2:] for w in words if not w[-1].isalpha()}
+    """Distinct words in lower case, how they begin, so that inflected forms share a feature, and how words end."""
+    found = set(text.split())
+    words = {w.lower().strip(".,;:!?\"'()") for w in found}
+    return words | {w[:3] + "~" for w in words if len(w) > 3} | {"~" + w[-2:] for w in found if not w[-1].isalpha()}
 
 
 def page_features(text: str, lang: str | None, source: str | None) -> set[str]:
@@ -53,102 +56,162 @@ class Rows:
         self.ids = np.concatenate([np.array(r, np.int64) for r in rows])
         self.of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
 
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.of, weights[self.ids], len(self.rows))
+
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        return weights[-1] + np.bincount(self.of, weights[self.ids], len(self.rows))
+        return weights[-1] + self.sums(weights)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(rows: Rows, labels: np.ndarray, steps: int = 120, penalty: float = 3e-5) -> np.ndarray:
-    """Weights of a logistic regression, the last one for the constant, by Adam."""
-    weights, mean, square = (np.zeros(FEATURES + 1) for _ in range(3))
+def log_odds(taught: np.ndarray) -> np.ndarray:
+    """How far each feature speaks for a good document, from its counts in bad and good ones.
+
+    The last column counts the documents. Features never seen say nothing, nor does anything
+    while one of the two classes is empty.
+    """
+    documents = taught[:, -1:]
+    if not documents.all():
+        return np.zeros(FEATURES)
+    bad, good = np.log((taught[:, :-1] + documents / documents.sum()) / documents)
+    return good - bad
+
+
+def fit(rows: Rows, labels: np.ndarray, taught: np.ndarray, steps: int = 200, penalty: float = 3e-4) -> np.ndarray:
+    """Weights of a logistic regression, the last one for the constant, by Adam.
+
+    What the other view ``taught`` enters as one more column, the sum of a row's log odds. The
+    penalty keeps words of single documents from explaining their labels.
+    """
+    odds = log_odds(taught)
+    hint = rows.sums(odds)
+    middle, spread = hint.mean(), hint.std() or 1.0
+    hint = (hint - middle) / spread
+    weights, mean, square = (np.zeros(FEATURES + 2) for _ in range(3))
     for step in range(1, steps + 1):
-        error = (sigmoid(rows.scores(weights)) - labels) / len(labels)
-        slope = np.append(np.bincount(rows.ids, error[rows.of], FEATURES), error.sum()) + penalty * weights
+        error = (sigmoid(rows.scores(weights) + weights[-2] * hint) - labels) / len(labels)
+        slope = np.concatenate([np.bincount(rows.ids, error[rows.of], FEATURES), [error @ hint, error.sum()]])
+        slope += penalty * weights
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope * slope - square)
         weights -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    return weights
-
+    lean = weights[-2] / spread
+    return np.append(weights[:-2] + lean * odds, weights[-1] - lean * middle)
 
-def co_train(views: list[list[list[int]]], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Weights of each view, and the three numbers that combine their scores.
 
-    ``labels`` holds 0, 1, or NaN where unknown. A fifth of the labelled rows is held out
-    to calibrate the views.
-    """
-    known = np.flatnonzero(~np.isnan(labels))
-    held, first = known[::5], np.setdiff1d(known, known[::5])
-    pool = np.flatnonzero(np.isnan(labels))
-    own = [dict(zip(first.tolist(), labels[first])) for _ in views]
-    weights = [np.zeros(0)] * len(views)
-    for round_number in range(ROUNDS):
-        for v, view in enumerate(views):
-            weights[v] = fit(Rows([view[k] for k in own[v]]), np.array(list(own[v].values())))
-        if round_number < ROUNDS - 1 and len(pool):
-            for v, view in enumerate(views):
-                sure = sigmoid(Rows([view[k] for k in pool]).scores(weights[v]))
-                own[1 - v] |= {int(k): float(p > 0.5) for k, p in zip(pool, sure) if max(p, 1 - p) >= SURE}
-    scores = np.stack([*(Rows([view[k] for k in held]).scores(w) for view, w in zip(views, weights)),
-                       np.ones(len(held))], axis=1)
-    blend, step = np.zeros(3), 4 * len(held) / np.linalg.eigvalsh(scores.T @ scores)[-1]
+def blend_views(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The three numbers that combine the scores of both views into one logit."""
+    scores = np.column_stack([scores, np.ones(len(labels))])
+    blend, step = np.zeros(3), 4 * len(labels) / np.linalg.eigvalsh(scores.T @ scores)[-1]
     for _ in range(2000):
-        blend += step * scores.T @ (labels[held] - sigmoid(scores @ blend)) / len(held)
-    return weights, blend
+        blend += step * scores.T @ (labels - sigmoid(scores @ blend)) / len(labels)
+    return blend
+
+
+def both_views(text: str | None, lang: str | None, source: str | None) -> tuple[list[int], list[int]]:
+    text = text or ""
+    return feature_ids(word_features(text)), feature_ids(page_features(text, lang, source))
 
 
 def training_rows(documents: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
-    """(good, words, page) of up to ``sample`` labelled and as many other documents."""
+    """(doc_id, good, words, page) of up to ``sample`` labelled documents, one row for each id."""
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     known = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min(good.cast("double")).alias("good"))
-    order = F.xxhash64("doc_id", F.lit(5))
-    ids = documents.filter("doc_id is not null").select("doc_id").distinct().join(known, "doc_id", "left")
-    chosen = ids.filter("good is not null").orderBy(order).limit(sample).unionByName(
-        ids.filter("good is null").orderBy(order).limit(sample))
+    chosen = known.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(
+        F.xxhash64("doc_id", F.lit(5)), "doc_id").limit(sample)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pylist()
+            views = [both_views(**r["page"]) for r in rows]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": [r["doc_id"] for r in rows], "good": pa.array([r["good"] for r in rows], pa.float64()),
-                "words": pa.array([feature_ids(word_features(r["text"] or "")) for r in rows], pa.list_(pa.int32())),
-                "page": pa.array([feature_ids(page_features(r["text"] or "", r["lang"], r["source"]))
-                                  for r in rows], pa.list_(pa.int32()))})
+                "words": pa.array([words for words, _ in views], pa.list_(pa.int32())),
+                "page": pa.array([page for _, page in views], pa.list_(pa.int32()))})
+
+    # At most ``sample`` ids and numbers, whatever the size of the corpus.
+    rows = documents.select("doc_id", F.struct("text", "lang", "source").alias("page")).join(F.broadcast(chosen), "doc_id")
+    return rows.groupBy("doc_id", "good").agg(F.min("page").alias("page")).mapInArrow(
+        read, "doc_id long, good double, words array<int>, page array<int>")
+
+
+def gather_pseudo_labels(documents: DataFrame, weights: list[np.ndarray]) -> np.ndarray:
+    """Counts by view, class and feature of all documents that the other view is sure about.
+
+    The last column counts the documents. Each task adds up its own documents, so a task sends
+    at most one row for each view, class and feature.
+    """
+    weights = [w.astype("f4") for w in weights]
 
-    # At most twice ``sample`` ids and numbers, whatever the size of the corpus.
-    rows = documents.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
-    return rows.mapInArrow(read, "doc_id long, good double, words array<int>, page array<int>")
+    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 2, FEATURES + 1), np.int64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                views = both_views(**row)
+                for v, (ids, w) in enumerate(zip(views, weights)):
+                    chance = sigmoid(w[-1] + w[ids].sum())
+                    if max(chance, 1 - chance) >= SURE:
+                        counts[1 - v, int(chance > 0.5), views[1 - v] + [FEATURES]] += 1
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"cell": cells, "documents": counts.ravel()[cells]})
+
+    found = documents.select("text", "lang", "source").mapInArrow(teach, "cell long, documents long").groupBy(
+        "cell").agg(F.sum("documents").alias("documents")).toPandas()
+    counts = np.zeros(4 * (FEATURES + 1))
+    counts[found["cell"].to_numpy(np.int64)] = found["documents"]
+    return counts.reshape(2, 2, FEATURES + 1)
+
+
+def co_train(documents: DataFrame, views: list[list[list[int]]], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Weights of each view, and the three numbers that combine their scores.
+
+    ``views`` and ``labels`` describe the labelled documents, ``documents`` are all others. A
+    fifth of the labelled rows is held out to calibrate the views.
+    """
+    held = np.arange(len(labels)) % 5 == 0
+    split = [[Rows([row for row, out in zip(view, held) if out == part]) for part in (False, True)] for view in views]
+    taught = np.zeros((2, 2, FEATURES + 1))
+    for round_number in range(ROUNDS):
+        if round_number:
+            taught = gather_pseudo_labels(documents, weights)
+        weights = [fit(first, labels[~held], t) for (first, _), t in zip(split, taught)]
+    scores = np.stack([rest.scores(w) for (_, rest), w in zip(split, weights)], axis=1)
+    return weights, blend_views(scores, labels[held])
 
 
 def classify_documents(documents: DataFrame, labels: DataFrame, sample: int = 6000) -> DataFrame:
     """(row, word_score, page_score, quality, kept) for every document.
 
-    A document is good if its label says so and it is not toxic. ``sample`` bounds the
-    labelled and the unlabelled rows that the classifiers are fitted on; every document is
-    scored. ``row`` is a struct of the input columns. Null texts are read as empty ones.
-    Without labels of both classes nothing can be learnt, and every document is kept with
-    null scores.
+    A document is good if its label says so and it is not toxic. ``sample`` bounds the labelled
+    rows that the classifiers are fitted on; all other documents can give pseudo-labels, and
+    every document is scored. ``row`` is a struct of the input columns. Null texts are read as
+    empty ones. Rows that repeat an id teach once and are scored each. Without labels of both
+    classes nothing can be learnt, and every document is kept with null scores. An empty table
+    gives an empty result.
     """
     rows = documents.select(F.struct("*").alias("row"))
-    found = training_rows(documents, labels, sample).toPandas().sort_values("doc_id")
+    # Shuffled alike each time, so that no pattern in the ids decides which rows are held out.
+    found = training_rows(documents, labels, sample).toPandas().sort_values("doc_id").sample(frac=1, random_state=5)
     if found["good"].nunique() < 2:
         unknown = F.lit(None).cast("double")
         return rows.select("row", unknown.alias("word_score"), unknown.alias("page_score"),
                            unknown.alias("quality"), F.lit(True).alias("kept"))
-    (words, page), blend = co_train([[list(r) for r in found["words"]], [list(r) for r in found["page"]]],
+    fitted = documents.sparkSession.createDataFrame([(int(k),) for k in found["doc_id"]], "doc_id long")
+    others = documents.select("doc_id", "text", "lang", "source").join(F.broadcast(fitted), "doc_id", "left_anti")
+    (words, page), blend = co_train(others, [[list(r) for r in found["words"]], [list(r) for r in found["page"]]],
                                     found["good"].to_numpy())
     words, page = words.astype("f4"), page.astype("f4")
 
     @F.pandas_udf("word_score double, page_score double")
     def score(text, lang, source):
         import pandas as pd
-        read = [(t or "", a, b) for t, a, b in zip(text, lang, source)]
-        return pd.DataFrame({
-            "word_score": [float(words[-1] + words[feature_ids(word_features(t))].sum()) for t, _, _ in read],
-            "page_score": [float(page[-1] + page[feature_ids(page_features(*r))].sum()) for r in read]})
+        read = [both_views(*r) for r in zip(text, lang, source)]
+        return pd.DataFrame({"word_score": [float(words[-1] + words[ids].sum()) for ids, _ in read],
+                             "page_score": [float(page[-1] + page[ids].sum()) for _, ids in read]})
 
     scored = rows.withColumn("s", score("row.text", "row.lang", "row.source"))
     logit = F.col("s.word_score") * float(blend[0]) + F.col("s.page_score") * float(blend[1]) + float(blend[2])

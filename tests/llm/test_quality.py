@@ -2,7 +2,11 @@ from __future__ import annotations
 
 import random
 
-from contrail.llm.quality import classify_documents, page_features, score_document_quality
+import numpy as np
+
+from contrail.llm.quality import (
+    FEATURES, SURE, both_views, classify_documents, gather_pseudo_labels, log_odds, page_features,
+    score_document_quality)
 
 
 def made_up(rng, good):
@@ -35,3 +39,30 @@ def test_without_labels_everything_stays(documents, spark):
 def test_capitals_are_counted_over_the_whole_text():
     assert "upper 3" in page_features("Aaaaaaa" * 20, "en", "src")
     assert "upper 3" in page_features("aaaAaaa" * 20, "en", "src")
+
+
+def test_all_other_documents_teach_the_other_view(documents, spark):
+    rng = random.Random(3)
+    rows = [(k, made_up(rng, k % 2)) for k in range(50)] + [(None, None), (60, ""), (1, made_up(rng, True))]
+    weights = [np.zeros(FEATURES + 1) for _ in range(2)]
+    for view in weights:
+        view[:FEATURES] = np.random.default_rng(1).normal(0, 2, FEATURES)
+    table = documents(rows)
+    counts = gather_pseudo_labels(table.repartition(5), weights)
+    wanted = np.zeros((2, 2, FEATURES + 1))
+    for row in table.collect():
+        views = both_views(row.text, row.lang, row.source)
+        for v in (0, 1):
+            score = weights[v][-1] + weights[v][views[v]].sum()
+            if abs(score) >= np.log(SURE / (1 - SURE)):
+                for feature in [*views[1 - v], FEATURES]:
+                    wanted[1 - v, int(score > 0), feature] += 1
+    assert wanted.any() and (counts == wanted).all()
+
+
+def test_log_odds_follow_the_counts_and_say_nothing_of_unseen_features():
+    taught = np.zeros((2, FEATURES + 1))
+    assert not log_odds(taught).any()
+    taught[:, [3, 4, FEATURES]] = [[9, 0, 10], [1, 20, 40]]
+    odds = log_odds(taught)
+    assert odds[3] < 0 < odds[4] and abs(odds[5]) < 1e-12
