@@ -61,15 +61,35 @@ def duplicate_combinations(df: DataFrame, model: str, columns: Sequence[str]) ->
     return groups.select(F.lit(model).alias("model"), key.alias("key_text"), "occurrences")
 
 
-def unique_failures_count(df: DataFrame, columns: Sequence[str], ignore_nulls: bool) -> DataFrame:
-    """One row: the number of rows that sit in duplicated groups."""
-    src = df
-    if ignore_nulls:
-        for c in columns:
-            src = src.filter(F.col(c).isNotNull())
-    groups = src.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))
-                      .cast("long").alias("failures"))
+def count_failures(df: DataFrame, model: str, not_null: Sequence[str], unique: Sequence[str],
+                   unique_combinations: Sequence[Sequence[str]]) -> DataFrame:
+    """(test_name, failures) of all tests of a model, zeros included, from one scan.
+
+    A not-null test counts NULL rows. A uniqueness test counts the rows in duplicated groups;
+    single columns ignore NULLs, in combinations NULLs compare equal. The rows are grouped by
+    every tested key at once with grouping sets, and the first set also counts the NULLs.
+    """
+    tests = [("unique", [c]) for c in unique] + [("unique_combination", list(cs)) for cs in unique_combinations]
+    keys = [f"key{i}" for i in range(len(tests))]
+    nulls = [f"null{i}" for i in range(len(not_null))]
+    rows = df.select(*[F.struct(*columns).alias(key) for key, (_, columns) in zip(keys, tests)],
+                     *[F.col(c).isNull().alias(name) for name, c in zip(nulls, not_null)])
+    groups = rows.groupingSets([[key] for key in keys], *keys) if keys else rows.groupBy()
+    counted = groups.agg(F.count("*").alias("rows"), *[F.count_if(name).alias(f"{name}_rows") for name in nulls],
+                         *[(F.grouping(key) == 0).alias(f"by_{key}") for key in keys])
+
+    def total(name: str, rows: str, when: Column) -> Column:
+        failures = F.coalesce(F.sum(F.when(when, F.col(rows))), F.lit(0)).cast("long")
+        return F.struct(F.lit(name).alias("test_name"), failures.alias("failures"))
+
+    first = F.col(f"by_{keys[0]}") if keys else F.lit(True)
+    found = [total(f"not_null:{model}:{c}", f"{name}_rows", first) for name, c in zip(nulls, not_null)]
+    for key, (kind, columns) in zip(keys, tests):
+        repeated = F.col(f"by_{key}") & (F.col("rows") > 1)
+        if kind == "unique":
+            repeated &= F.col(key).getField(columns[0]).isNotNull()
+        found.append(total(f"{kind}:{model}:{'+'.join(columns)}", "rows", repeated))
+    return counted.agg(F.array(*found).alias("tests")).select(F.inline("tests"))
 
 
 def rows_since(df: DataFrame, time_col: str, now: dt.datetime, window_minutes: int) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions.time import truncate_ntz
+from contrail.functions.time import parse_utc_time, truncate_ntz
+from contrail.operators.asof import asof_join
 from contrail.operators.flatten import leaf_columns
 from contrail.sources.stored import store
 
@@ -282,29 +283,29 @@ def raw_lineage(raw_departures: DataFrame, raw_weather: DataFrame,
                 caller: dict[str, str] | None = None) -> DataFrame:
     """Lineage metadata per landed batch (file): ingest time, source and parent key.
 
-    The ingest time is the batch's earliest fetch time; the parent key of a
-    batch is the partition prefix it was landed under.
+    The ingest time is the batch's earliest fetch time, read in any of the accepted time
+    formats. Weather is fetched for the airports of the newest departures landed by then, so
+    that departures file is a weather batch's parent. Departures come from the provider and
+    have none; entries without a value are left out.
     """
-    dep = (raw_departures.groupBy("source_file")
-           .agg(F.min("window_start_utc").alias("_fetch"), F.count(F.lit(1)).alias("rows"))
-           .withColumn("source_table", F.lit("raw_departures"))
-           .withColumn("_source", F.lit("departures")))
-    obs = F.coalesce(F.col("obs_ts_utc"), F.lit(""))
-    wx = (raw_weather.groupBy("source_file")
-          .agg(F.min(F.when(obs != "", obs)).alias("_obs"), F.count(F.lit(1)).alias("rows"))
-          .select("source_file", "rows",
-                  F.regexp_replace(F.regexp_replace("_obs", "T", " "), "Z$", "")
-                  .try_cast("timestamp_ntz").alias("_fetch"))
-          .withColumn("source_table", F.lit("raw_weather"))
-          .withColumn("_source", F.lit("weather")))
-    batches = dep.unionByName(wx)
-    parent = F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1)
+    def batches(rows: DataFrame, source: str, fetched: Column) -> DataFrame:
+        return rows.groupBy("source_file").agg(F.min(fetched).alias("fetched_at"), F.count("*").alias("rows")).select(
+            F.lit(f"raw_{source}").alias("source_table"), "source_file", "rows", "fetched_at", F.lit(source).alias("source"))
+
+    departures = store(batches(raw_departures, "departures", F.col("window_start_utc")), "raw_lineage")
+    # One file for each time is enough to find the newest, and decides ties by name.
+    newest = departures.groupBy("fetched_at").agg(F.max("source_file").alias("parent_key")).withColumnRenamed(
+        "fetched_at", "landed_at").withColumn("child", F.lit("weather"))
+    weather = asof_join(batches(raw_weather, "weather", parse_utc_time("obs_ts_utc")), newest,
+                        left_on=["source"], right_on=["child"], left_time="fetched_at", right_time="landed_at",
+                        right_cols=["parent_key"])
     meta = lineage_map({
-        "ingest_ts_utc": F.date_format("_fetch", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        "source": F.col("_source"),
-        "parent_key": parent,
+        "ingest_ts_utc": F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        "source": F.col("source"),
+        "parent_key": F.col("parent_key"),
     }, caller)
-    return batches.select("source_table", "source_file", "rows", meta.alias("lineage"))
+    return departures.withColumn("parent_key", F.lit(None).cast("string")).unionByName(weather).select(
+        "source_table", "source_file", "rows", F.map_filter(meta, lambda _, value: value.isNotNull()).alias("lineage"))
 
 
 # Reference SQL (DuckDB), used by the tests.

@@ -59,22 +59,12 @@ def check_unique_combination(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def model_tests(models: dict[str, DataFrame], only: list[str] | None = None) -> DataFrame:
-    """Every declarative test as (test_name, failures, passed)."""
-    frames = []
-    for m, cols in NOT_NULL_TESTS:
-        if m in models and (only is None or m in only):
-            frames.append(checks.null_counts(models[m], m, cols).select(
-                F.concat(F.lit("not_null:"), F.col("model"), F.lit(":"), F.col("column_name"))
-                .alias("test_name"), F.col("null_rows").alias("failures")))
-    for m, c in UNIQUE_TESTS:
-        if m in models and (only is None or m in only):
-            frames.append(checks.unique_failures_count(models[m], [c], ignore_nulls=True)
-                          .select(F.lit(f"unique:{m}:{c}").alias("test_name"), "failures"))
-    for m, cols in UNIQUE_COMBINATION_TESTS:
-        if m in models and (only is None or m in only):
-            name = f"unique_combination:{m}:{'+'.join(cols)}"
-            frames.append(checks.unique_failures_count(models[m], cols, ignore_nulls=False)
-                          .select(F.lit(name).alias("test_name"), "failures"))
+    """Every declarative test as (test_name, failures, passed); each model is scanned once."""
+    def tested(tests: list[tuple], model: str) -> list:
+        return [columns for m, columns in tests if m == model]
+
+    frames = [checks.count_failures(models[m], m, columns, tested(UNIQUE_TESTS, m), tested(UNIQUE_COMBINATION_TESTS, m))
+              for m, columns in NOT_NULL_TESTS if m in models and (only is None or m in only)]
     return _union(frames).withColumn("passed", F.col("failures") == 0)
 
 

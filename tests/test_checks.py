@@ -19,8 +19,19 @@ def test_not_null_unique_and_combination(spark):
     assert [tuple(r) for r in checks.duplicate_values(bad, "m", "k").collect()] == [("m", "k", "a", 2)]
     combos = sorted(tuple(r) for r in checks.duplicate_combinations(bad, "m", ["k", "t"]).collect())
     assert combos == [("m", "NULL|2026-03-01 00:00:00", 2), ("m", "a|2026-03-01 00:00:00", 2)]
-    assert checks.unique_failures_count(bad, ["k"], ignore_nulls=True).first()[0] == 2
-    assert checks.unique_failures_count(bad, ["k", "t"], ignore_nulls=False).first()[0] == 4
+
+
+def test_all_tests_of_a_model_take_one_scan(spark, tmp_path):
+    bad = [("a", T0), ("a", T0), (None, T0), (None, T0), ("b", None)]
+    spark.createDataFrame(bad, "k string, t timestamp_ntz").write.parquet(f"{tmp_path}/bad")
+    table = spark.read.parquet(f"{tmp_path}/bad")
+    found = checks.count_failures(table, "m", ["k", "t"], ["k"], [["k", "t"], ["t"]])
+    assert {r.test_name: r.failures for r in found.collect()} == {
+        "not_null:m:k": 2, "not_null:m:t": 1, "unique:m:k": 2, "unique_combination:m:k+t": 4, "unique_combination:m:t": 4}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    empty = checks.count_failures(table.limit(0), "m", ["k"], ["k"], [["k", "t"]])
+    assert [r.failures for r in empty.collect()] == [0, 0, 0]
+    assert [tuple(r) for r in checks.count_failures(table, "m", ["t"], [], []).collect()] == [("not_null:m:t", 1)]
 
 
 def test_require_columns(spark):

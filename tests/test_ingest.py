@@ -12,7 +12,7 @@ from contrail import jobs
 from contrail.plans import ingest
 from contrail.sources.raw import DEPARTURE_PAYLOADS_SCHEMA, WEATHER_PAYLOADS_SCHEMA
 from tests.duck import normalize, spark_rows
-from tests.rows import departure, departures_df
+from tests.rows import departure, departures_df, t, weather, weather_df
 
 START = dt.datetime(2026, 3, 1, 6, 0)
 RECORD = {"number": " xx 1", "status": "Expected", "isCargo": False, "extra": {"a": 1},
@@ -162,3 +162,24 @@ def test_jobs_stop_when_landed_files_lack_a_column(spark, tmp_path):
         .write.parquet(str(tmp_path / "raw_departures.parquet"))
     with pytest.raises(ValueError, match="departure_airport_iata"):
         jobs.delay_by_airport(spark, str(tmp_path))
+
+
+def test_weather_batches_lead_back_to_the_newest_departures(spark):
+    flights = departures_df(spark, [departure(source_file=name, window_start_utc=at) for name, at in
+                                    [("d1", t(1)), ("d1", t(2)), ("d2", t(3)), ("d3", t(3)), ("d4", t(9))]])
+    readings = weather_df(spark, [weather(source_file=name, obs_ts_utc=at) for name, at in [
+        ("w0", "2026-02-01T00:30:00Z"), ("w1", "2026-02-01T03:00:00Z"), ("w2", "2026-02-01 04:00"),
+        ("w2", "2026-02-01T03:59:00Z"), ("w2", "no time"), ("w3", None)]])
+    found = {r.source_file: (r.source_table, r.rows, r.lineage) for r in ingest.raw_lineage(flights, readings).collect()}
+    at = "2026-02-01T{}:00Z".format
+    assert found == {
+        "d1": ("raw_departures", 2, {"source": "departures", "ingest_ts_utc": at("01:00")}),
+        "d2": ("raw_departures", 1, {"source": "departures", "ingest_ts_utc": at("03:00")}),
+        "d3": ("raw_departures", 1, {"source": "departures", "ingest_ts_utc": at("03:00")}),
+        "d4": ("raw_departures", 1, {"source": "departures", "ingest_ts_utc": at("09:00")}),
+        "w0": ("raw_weather", 1, {"source": "weather", "ingest_ts_utc": at("00:30")}),
+        "w1": ("raw_weather", 1, {"source": "weather", "ingest_ts_utc": at("03:00"), "parent_key": "d3"}),
+        "w2": ("raw_weather", 3, {"source": "weather", "ingest_ts_utc": at("03:59"), "parent_key": "d3"}),
+        "w3": ("raw_weather", 1, {"source": "weather"})}
+    mine = ingest.raw_lineage(flights, readings, {"source": "mine", "run": "7"}).filter("source_file = 'w1'").first()
+    assert mine.lineage == {"source": "mine", "run": "7", "ingest_ts_utc": at("03:00"), "parent_key": "d3"}
