@@ -37,7 +37,7 @@ def page_features(text: str, lang: str | None, source: str | None) -> set[str]:
     """Language, source, size and layout in coarse steps."""
     n = len(text) + 1
     lines = text.split("\n")
-    shares = {"upper": sum(map(str.isupper, text)), "lines": len(lines) * 20,
+    shares = {"upper": sum(map(text.count, filter(str.isupper, set(text)))), "lines": len(lines) * 20,
               "same": (len(lines) - len(set(lines))) * 20, "space": text.count(" ") * 2,
               "marks": sum(map(text.count, "!#$%&*|<>"))}
     return {f"lang {lang}", f"source {source}", f"size {int(2 * math.log2(n))}",
