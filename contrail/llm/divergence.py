@@ -20,39 +20,53 @@ from contrail.session import apply_session_conf
 from contrail.sources.stored import store
 
 MIN_DOCUMENTS, TOP_TERMS = 3, 200
-SHARES = 1_000_000_000
+#: Counts that a task holds before it sends them on.
+HELD_TERMS = 1 << 19
 GROUP = ["lang", "source"]
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
     """(lang, source, term, n, documents): occurrences, and documents that hold the term.
 
-    A term may come in several rows, one for each batch that was read.
+    Each task adds up its own documents and sends its counts on whenever they fill ``HELD_TERMS``
+    entries, so a term may come in several rows.
     """
+    def send(seen: dict, holders: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), terms in seen.items():
+            size, held = len(terms), holders[lang, source]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * size, pa.string()), pa.array([source] * size, pa.string()),
+                 pa.array(list(terms), pa.binary()).cast(pa.string()), pa.array(list(terms.values()), pa.int64()),
+                 pa.array([held[term] for term in terms], pa.int64())], [*GROUP, "term", "n", "documents"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, holders = defaultdict(Counter), defaultdict(Counter)
         for batch in batches:
-            seen, holders = defaultdict(Counter), defaultdict(Counter)
             for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(),
                                           batch["text"].cast(pa.binary())):
-                found = Counter(split_words(text.as_py() or b""))
+                found = split_words(text.as_py() or b"")
                 seen[lang, source].update(found)
-                holders[lang, source].update(found.keys())
-            for (lang, source), terms in seen.items():
-                size = len(terms)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * size, pa.string()), pa.array([source] * size, pa.string()),
-                     pa.array(list(terms), pa.binary()).cast(pa.string()), pa.array(list(terms.values()), pa.int64()),
-                     pa.array([holders[lang, source][term] for term in terms], pa.int64())],
-                    [*GROUP, "term", "n", "documents"])
+                holders[lang, source].update(set(found))
+            if sum(map(len, seen.values())) >= HELD_TERMS:
+                yield from send(seen, holders)
+                seen.clear()
+                holders.clear()
+        yield from send(seen, holders)
 
     return documents.select(*GROUP, "text").mapInArrow(
         count, "lang string, source string, term string, n long, documents long")
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
-    """A term's smoothed share of the words, in billionths plus one; exact at any count."""
-    whole = F.greatest(total + terms, F.lit(1)).cast("decimal(28,0)")
-    return 1 + F.call_function("div", SHARES * (count + 1).cast("decimal(28,0)"), whole)
+    """A term's smoothed share of the words, in billionths plus one.
+
+    Divides three digits at a time, so that whole numbers stay exact up to 9e15 words.
+    """
+    whole, rest, found = F.greatest(total + terms, F.lit(1)), count + 1, F.lit(0).cast("long")
+    for _ in range(3):
+        found = found * 1000 + F.call_function("div", rest * 1000, whole)
+        rest = rest * 1000 % whole
+    return found + 1
 
 
 def difference(p: Column, q: Column) -> Column:
@@ -63,36 +77,42 @@ def difference(p: Column, q: Column) -> Column:
 def source_differences(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """(lang, source, item, value): every source against each other one of its language.
 
-    A cell is the pair of counts that a term has in the two sources. Terms that both hold
-    are paired by source, after terms with equal counts everywhere have been merged. The
-    cells with a zero follow from the totals: each pair first counts all V terms in cell
-    (0, 0), then moves those of either source, and last those of both.
+    A cell is the pair of counts that a term has in the two sources, and most cells hold a zero.
+    So each pair first takes all V terms as cell (0, 0). Every term that a source holds then adds
+    what its count changes on its own, and terms that both hold add the rest.
     """
-    left = groups.select(*GROUP, F.col("total").alias("total_a"), "kept")
-    right = groups.select("lang", F.col("source").alias("item"), F.col("total").alias("total_b"))
-    pairs = left.join(right, "lang").filter(F.col("source") != F.col("item"))
     zero = F.lit(0).cast("long")
-
-    def cells(rows: DataFrame, *moves: tuple[Column, Column, Column]) -> DataFrame:
-        return rows.select(*GROUP, "item", F.inline(F.array(*[
-            F.struct(a.alias("a"), b.alias("b"), n.alias("terms")) for a, b, n in moves])))
-
-    merged = terms.groupBy("lang", F.array_sort("places").alias("places")).agg(F.count("term").alias("m"))
-    one = merged.select("lang", "places", "m", F.inline("places").alias("source", "a"))
-    both = one.select(*GROUP, "a", "m", F.inline("places").alias("item", "b")).filter("source != item") \
-              .groupBy(*GROUP, "item", "a", "b").agg(F.sum("m").alias("m"))
-    counts = one.groupBy(*GROUP, "a").agg(F.sum("m").alias("m"))
-    a, b, m = F.col("a"), F.col("b"), F.col("m")
-    items, others = pairs.select(*GROUP, "item"), counts.withColumnRenamed("source", "item")
-    moved = (cells(pairs, (zero, zero, F.col("kept")))
-             .unionByName(cells(items.join(counts, GROUP), (a, zero, m), (zero, zero, -m)))
-             .unionByName(cells(items.join(others, ["lang", "item"]), (zero, a, m), (zero, zero, -m)))
-             .unionByName(cells(both, (a, b, m), (a, zero, -m), (zero, b, -m), (zero, zero, m))))
-    found = moved.groupBy(*GROUP, "item", "a", "b").agg(F.sum("terms").alias("terms"))
-    value = difference(share(a, F.col("total_a"), F.col("kept")), share(b, F.col("total_b"), F.col("kept")))
-    return found.join(pairs, [*GROUP, "item"]).groupBy(*GROUP, "item").agg(
-        F.sum(F.when(F.col("terms") > 0, value * F.col("terms")).otherwise(0).cast("decimal(38,0)"))
-        .cast("long").alias("value"))
+    sides = groups.select(*GROUP, F.struct("total", "kept", share(zero, F.col("total"), F.col("kept")).alias("none")).alias("side"))
+    one = terms.select("lang", "places", F.inline("places").alias("source", "a"))
+    both = one.select(*GROUP, "a", F.inline("places").alias("item", "b")).filter("source < item") \
+              .groupBy(*GROUP, "item", "a", "b").agg(F.count("*").alias("terms"))
+    counts = one.groupBy(*GROUP, "a").agg(F.count("*").alias("terms"))
+
+    def other(table: DataFrame) -> DataFrame:
+        return table.withColumnsRenamed({"source": "item", "side": "item_side"})
+
+    def of(count: str, side: str) -> Column:
+        return share(F.col(count), F.col(f"{side}.total"), F.col(f"{side}.kept"))
+
+    p, q, p0, q0 = F.col("p"), F.col("q"), F.col("side.none"), F.col("item_side.none")
+    pairs = sides.join(other(sides), "lang").filter("source != item")
+    alone = counts.join(sides.select(*GROUP, "side"), GROUP).select(*GROUP, "terms", of("a", "side").alias("p"))
+    shared = both.join(sides, GROUP).join(other(sides), ["lang", "item"]).select(
+        *GROUP, "item", "terms", "side", "item_side", of("a", "side").alias("p"), of("b", "item_side").alias("q"))
+
+    def rest(p: Column, q: Column, p0: Column, q0: Column) -> Column:
+        return F.col("terms") * (difference(p, q) - difference(p, q0) - difference(p0, q) + difference(p0, q0))
+
+    shared = shared.groupBy(*GROUP, "item").agg(F.sum(rest(p, q, p0, q0)).alias("there"), F.sum(rest(q, p, q0, p0)).alias("back"))
+    added = (pairs.select(*GROUP, "item", (F.col("side.kept") * difference(p0, q0)).alias("value"))
+             .unionByName(pairs.join(alone, GROUP).select(
+                 *GROUP, "item", (F.col("terms") * (difference(p, q0) - difference(p0, q0))).alias("value")))
+             .unionByName(pairs.join(other(alone).withColumnRenamed("p", "q"), ["lang", "item"]).select(
+                 *GROUP, "item", (F.col("terms") * (difference(p0, q) - difference(p0, q0))).alias("value")))
+             .unionByName(shared.select("lang", F.inline(F.array(
+                 F.struct("source", "item", F.col("there").alias("value")),
+                 F.struct(F.col("item").alias("source"), F.col("source").alias("item"), F.col("back").alias("value")))))))
+    return added.groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
 
 
 def leading_terms(terms: DataFrame, groups: DataFrame, top: int) -> DataFrame:
@@ -129,8 +149,9 @@ def compare_sources(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, to
     source without terms still counts as one and is compared by smoothed zero counts.
     """
     read = documents.select(*[F.coalesce(name, F.lit("")).alias(name) for name in (*GROUP, "text")])
-    counted = store(term_counts(read).groupBy(*GROUP, "term").agg(
-        F.sum("n").alias("n"), F.sum("documents").alias("documents")), "divergence")
+    # One shuffle by term serves both sums: each source's rows of a term meet in one task.
+    counted = term_counts(read).repartition("lang", "term").groupBy(*GROUP, "term").agg(
+        F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     terms = store(counted.groupBy("lang", "term").agg(
         F.sum("n").alias("n"), F.sum("documents").alias("documents"),
         F.collect_list(F.struct("source", "n")).alias("places"))
