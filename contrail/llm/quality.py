@@ -11,6 +11,7 @@ the result scores every document.
 from __future__ import annotations
 
 import math
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -24,28 +25,105 @@ from contrail.session import apply_session_conf
 FEATURES = 1 << 17
 ROUNDS = 3
 SURE = 0.95
+PAGE = ["text", "lang", "source"]
 
 
-def word_features(text: str) -> set[str]:
-    """Distinct words in lower case, how they begin, so that inflected forms share a feature, and how words end."""
-    found = set(text.split())
-    words = {w.lower().strip(".,;:!?\"'()") for w in found}
-    return words | {w[:3] + "~" for w in words if len(w) > 3} | {"~" + w[-2:] for w in found if not w[-1].isalpha()}
+def powers(base: int, size: int) -> np.ndarray:
+    """1, base, base^2, ... modulo 2^64."""
+    found = np.ones(size, np.uint64)
+    found[1:] = base
+    return np.multiply.accumulate(found)
 
 
-def page_features(text: str, lang: str | None, source: str | None) -> set[str]:
-    """Language, source, size and layout in coarse steps."""
-    n = len(text) + 1
-    lines = text.split("\n")
-    shares = {"upper": sum(map(text.count, filter(str.isupper, set(text)))), "lines": len(lines) * 20,
-              "same": (len(lines) - len(set(lines))) * 20, "space": text.count(" ") * 2,
-              "marks": sum(map(text.count, "!#$%&*|<>"))}
-    return {f"lang {lang}", f"source {source}", f"size {int(2 * math.log2(n))}",
-            *(f"{name} {int(10 * min(1.0, part / n) ** 0.5)}" for name, part in shares.items())}
+class Spans:
+    """Hashes of any spans of a byte string, from sums over its prefixes."""
+
+    BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(self.BASE, len(data)), out=self.sums[1:])
+        self.back = powers(pow(self.BASE, -1, 1 << 64), len(data) + 1)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, kind: int) -> np.ndarray:
+        """One well mixed number for each span, different for each kind of feature."""
+        found = (self.sums[ends] - self.sums[starts]) * self.back[starts] + np.uint64(kind)
+        for shift in (32, 29):
+            found = (found ^ (found >> np.uint64(shift))) * np.uint64(0xD6E8FEB86659FD93)
+        return found ^ (found >> np.uint64(32))
+
+
+def byte_set(chars: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(chars))
+
 
+LOWER = np.arange(256, dtype=np.uint8) + 32 * byte_set(string.ascii_uppercase.encode()).astype(np.uint8)
+BLANK, CAPITAL = byte_set(b" \t\n\v\f\r"), byte_set(string.ascii_uppercase.encode())
+EDGE = BLANK | byte_set(b".,;:!?\"'()")
+LETTER = byte_set(string.ascii_letters.encode()) | (np.arange(256) > 127)
+MARK = byte_set(b"!#$%&*|<>")
+#: Bytes of text that are read at a time; a longer text is read on its own.
+CHUNK_BYTES = 1 << 20
 
-def feature_ids(features: set[str]) -> list[int]:
-    return sorted({zlib.crc32(f.encode("utf-8", "replace")) % FEATURES for f in features})
+
+def split_rows(keys: np.ndarray, size: int) -> list[np.ndarray]:
+    """The distinct feature numbers of each document, from (document, feature) keys."""
+    keys = np.sort(keys)
+    keys = keys[np.diff(keys, prepend=-1) > 0]
+    return np.split((keys % FEATURES).astype(np.int32), np.searchsorted(keys, np.arange(1, size) * FEATURES))
+
+
+def word_features(data: np.ndarray, ends: np.ndarray, spans: Spans) -> list[np.ndarray]:
+    """Distinct words in lower case, how they begin, so that inflected forms share a feature, and how words end."""
+    blank = np.concatenate([[True], BLANK[data], [True]])
+    starts, stops = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
+    document = np.searchsorted(ends, starts, "right")
+    inner = np.concatenate([np.flatnonzero(~EDGE[data]), [len(data)]])
+    first = inner[np.searchsorted(inner, starts)]
+    last = inner[np.searchsorted(inner, stops) - 1] + 1
+    word, long = first < stops, (first < stops) & (last - first > 3)
+    odd = ~LETTER[data[stops - 1]]
+    found = [(document[word], spans.hashes(first[word], last[word], 1)),
+             (document[long], spans.hashes(first[long], first[long] + 3, 2)),
+             (document[odd], spans.hashes(np.maximum(starts, stops - 2)[odd], stops[odd], 3))]
+    return split_rows(np.concatenate([d * FEATURES + (h % np.uint64(FEATURES)).astype(np.int64) for d, h in found]), len(ends))
+
+
+def page_features(data: np.ndarray, ends: np.ndarray, spans: Spans, langs: list, sources: list) -> list[np.ndarray]:
+    """Language, source, size and layout in coarse steps."""
+    starts = np.concatenate([[0], ends[:-1]])
+
+    def count(hits: np.ndarray) -> np.ndarray:
+        before = np.concatenate([[0], np.cumsum(hits)])
+        return before[ends] - before[starts]
+
+    # Every text ends with a line break of its own.
+    stops = np.flatnonzero(data == 10)
+    document = np.searchsorted(ends, stops, "right")
+    lines = np.bincount(document, minlength=len(ends))
+    texts = spans.hashes(np.concatenate([[0], stops[:-1] + 1]), stops, 4) if len(stops) else np.zeros(0, np.uint64)
+    order = np.lexsort([texts, document])
+    again = (np.diff(document[order]) == 0) & (np.diff(texts[order]) == 0)
+    same = np.bincount(document[order][1:][again], minlength=len(ends))
+    size = count((data & 0xC0) != 0x80)
+    shares = {"upper": count(CAPITAL[data]), "lines": lines * 20, "same": same * 20, "space": count(data == 32) * 2,
+              "marks": count(MARK[data])}
+    steps = {name: (10 * np.minimum(1, part / size) ** 0.5).astype(int) for name, part in shares.items()}
+    names = [[f"lang {lang}", f"source {source}", f"size {int(2 * math.log2(n))}", *(f"{k} {v[i]}" for k, v in steps.items())]
+             for i, (lang, source, n) in enumerate(zip(langs, sources, size))]
+    return [np.unique([zlib.crc32(f.encode("utf-8", "replace")) % FEATURES for f in row]) for row in names]
+
+
+def both_views(texts: list, langs: list, sources: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Feature numbers of each document by its words and by its page; null texts are read as empty ones."""
+    texts = [(t or "").encode("utf-8", "replace") + b"\n" for t in texts]
+    chunk = np.cumsum([0, *map(len, texts)])[:-1] // CHUNK_BYTES
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(chunk)) + 1):
+        if len(part):
+            rows = slice(part[0], part[-1] + 1)
+            data, ends = np.frombuffer(b"".join(texts[rows]), np.uint8), np.cumsum([len(t) for t in texts[rows]])
+            spans = Spans(LOWER[data])
+            yield from zip(word_features(data, ends, spans), page_features(data, ends, spans, langs[rows], sources[rows]))
 
 
 class Rows:
@@ -111,11 +189,6 @@ def blend_views(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return blend
 
 
-def both_views(text: str | None, lang: str | None, source: str | None) -> tuple[list[int], list[int]]:
-    text = text or ""
-    return feature_ids(word_features(text)), feature_ids(page_features(text, lang, source))
-
-
 def training_rows(documents: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
     """(doc_id, good, words, page) of up to ``sample`` labelled documents, one row for each id."""
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
@@ -127,14 +200,14 @@ def training_rows(documents: DataFrame, labels: DataFrame, sample: int) -> DataF
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pylist()
-            views = [both_views(**r["page"]) for r in rows]
+            views = list(both_views(*([r["page"][name] for r in rows] for name in PAGE)))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": [r["doc_id"] for r in rows], "good": pa.array([r["good"] for r in rows], pa.float64()),
                 "words": pa.array([words for words, _ in views], pa.list_(pa.int32())),
                 "page": pa.array([page for _, page in views], pa.list_(pa.int32()))})
 
     # At most ``sample`` ids and numbers, whatever the size of the corpus.
-    rows = documents.select("doc_id", F.struct("text", "lang", "source").alias("page")).join(F.broadcast(chosen), "doc_id")
+    rows = documents.select("doc_id", F.struct(*PAGE).alias("page")).join(F.broadcast(chosen), "doc_id")
     return rows.groupBy("doc_id", "good").agg(F.min("page").alias("page")).mapInArrow(
         read, "doc_id long, good double, words array<int>, page array<int>")
 
@@ -150,16 +223,16 @@ def gather_pseudo_labels(documents: DataFrame, weights: list[np.ndarray]) -> np.
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 2, FEATURES + 1), np.int64)
         for batch in batches:
-            for row in batch.to_pylist():
-                views = both_views(**row)
+            for views in both_views(*(batch[name].to_pylist() for name in PAGE)):
                 for v, (ids, w) in enumerate(zip(views, weights)):
                     chance = sigmoid(w[-1] + w[ids].sum())
                     if max(chance, 1 - chance) >= SURE:
-                        counts[1 - v, int(chance > 0.5), views[1 - v] + [FEATURES]] += 1
+                        counts[1 - v, int(chance > 0.5), views[1 - v]] += 1
+                        counts[1 - v, int(chance > 0.5), FEATURES] += 1
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"cell": cells, "documents": counts.ravel()[cells]})
 
-    found = documents.select("text", "lang", "source").mapInArrow(teach, "cell long, documents long").groupBy(
+    found = documents.select(*PAGE).mapInArrow(teach, "cell long, documents long").groupBy(
         "cell").agg(F.sum("documents").alias("documents")).toPandas()
     counts = np.zeros(4 * (FEATURES + 1))
     counts[found["cell"].to_numpy(np.int64)] = found["documents"]
@@ -201,7 +274,7 @@ def classify_documents(documents: DataFrame, labels: DataFrame, sample: int = 60
         return rows.select("row", unknown.alias("word_score"), unknown.alias("page_score"),
                            unknown.alias("quality"), F.lit(True).alias("kept"))
     fitted = documents.sparkSession.createDataFrame([(int(k),) for k in found["doc_id"]], "doc_id long")
-    others = documents.select("doc_id", "text", "lang", "source").join(F.broadcast(fitted), "doc_id", "left_anti")
+    others = documents.select("doc_id", *PAGE).join(F.broadcast(fitted), "doc_id", "left_anti")
     (words, page), blend = co_train(others, [[list(r) for r in found["words"]], [list(r) for r in found["page"]]],
                                     found["good"].to_numpy())
     words, page = words.astype("f4"), page.astype("f4")
@@ -209,7 +282,7 @@ def classify_documents(documents: DataFrame, labels: DataFrame, sample: int = 60
     @F.pandas_udf("word_score double, page_score double")
     def score(text, lang, source):
         import pandas as pd
-        read = [both_views(*r) for r in zip(text, lang, source)]
+        read = list(both_views(list(text), list(lang), list(source)))
         return pd.DataFrame({"word_score": [float(words[-1] + words[ids].sum()) for ids, _ in read],
                              "page_score": [float(page[-1] + page[ids].sum()) for _, ids in read]})
 

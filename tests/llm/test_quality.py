@@ -5,8 +5,7 @@ import random
 import numpy as np
 
 from contrail.llm.quality import (
-    FEATURES, SURE, both_views, classify_documents, gather_pseudo_labels, log_odds, page_features,
-    score_document_quality)
+    CHUNK_BYTES, FEATURES, SURE, both_views, classify_documents, gather_pseudo_labels, log_odds, score_document_quality)
 
 
 def made_up(rng, good):
@@ -36,9 +35,24 @@ def test_without_labels_everything_stays(documents, spark):
     assert classify_documents(documents([(1, "a")]).limit(0), labels).collect() == []
 
 
+def views_of(*texts):
+    return [tuple(map(set, map(list, v))) for v in both_views(list(texts), ["en"] * len(texts), ["src"] * len(texts))]
+
+
 def test_capitals_are_counted_over_the_whole_text():
-    assert "upper 3" in page_features("Aaaaaaa" * 20, "en", "src")
-    assert "upper 3" in page_features("aaaAaaa" * 20, "en", "src")
+    first, moved, none = views_of("Aaaaaaa" * 20, "aaaAaaa" * 20, "aaaaaaa" * 20)
+    assert first[1] == moved[1] != none[1]
+
+
+def test_features_do_not_depend_on_the_texts_read_together():
+    texts = [None, "", " ", "Stone (stones), STONE!", "(!)", "\u00c4pfel \u65e5\u672c\u8a9e 7%", "a\n\na\nb", "x" * CHUNK_BYTES,
+             "many words " * (CHUNK_BYTES // 8), "last one."]
+    together = views_of(*texts)
+    assert together == [views_of(t)[0] for t in texts]
+    assert not together[0][0] and not together[2][0]
+    stone, short = views_of("Stone (stones), STONE!", "stone")
+    assert short[0] < stone[0] and len(short[0]) == 2 and len(stone[0]) == 5
+    assert views_of("a\na\nb\nc")[0][1] != views_of("a\nd\nb\nc")[0][1]
 
 
 def test_all_other_documents_teach_the_other_view(documents, spark):
@@ -51,7 +65,7 @@ def test_all_other_documents_teach_the_other_view(documents, spark):
     counts = gather_pseudo_labels(table.repartition(5), weights)
     wanted = np.zeros((2, 2, FEATURES + 1))
     for row in table.collect():
-        views = both_views(row.text, row.lang, row.source)
+        views = next(both_views([row.text], [row.lang], [row.source]))
         for v in (0, 1):
             score = weights[v][-1] + weights[v][views[v]].sum()
             if abs(score) >= np.log(SURE / (1 - SURE)):
