@@ -38,3 +38,15 @@ def test_few_or_no_vectors(folder, spark, tmp_path):
     found = vectors.similar_vectors(one).collect()
     assert sorted(map(tuple, found), key=str) == [(4, 1, 4, True), (4, 1, 4, True), (None, 0, None, True)]
     assert vectors.similar_vectors(one.limit(0)).collect() == []
+
+
+def test_vectors_move_once_for_each_span(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 4)
+    rows = np.random.default_rng(5).standard_normal((600, 8))
+    near = rows[:1] + 0.05 * np.random.default_rng(6).standard_normal((60, 8))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate([*rows, *near])], "vec_id long, embedding array<double>")
+    groups, spans = [], vectors.near_spans
+    monkeypatch.setattr(vectors, "near_spans", lambda *args: groups.append(spans(*args).count()) or spans(*args))
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.similar_vectors(table).collect()}
+    assert found == brute_force([(k, v.tolist()) for k, v in enumerate([*rows, *near])])
+    assert 0 < groups[0] <= vectors.SPANS * (vectors.SPANS + 1) // 2
