@@ -64,7 +64,8 @@ def read_batches(spark: SparkSession, out_path: str) -> DataFrame:
     """Everything the batch-keyed sink wrote, with its ``batch_id``; newest attempt per batch."""
     rows = spark.read.parquet(out_path)
     newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(newest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    # One short row per batch. A shuffle by batch would send all rows of a large one to one task.
+    return rows.join(F.broadcast(newest), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
