@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from contrail.functions.time import ntz_literal
 from contrail.operators.latest import latest_by
 from contrail.plans import bronze, silver
+from contrail.sources.stored import store
 from contrail.sources.warehouse import BRONZE_TABLES, Warehouse
 
 HISTORY_PREFIX = "initial-"
@@ -57,8 +58,10 @@ def write_load(wh: Warehouse, table: str, rows: DataFrame, run_id: str,
 
 def load_table(wh: Warehouse, table: str, raw: DataFrame, now: dt.datetime) -> DataFrame:
     """Load the waiting files of one landed table; return one summary row per loaded file."""
-    files = waiting_files(raw, BRONZE_TABLES[table], wh.ledger())
-    return write_load(wh, table, raw.join(files, "source_file", "left_semi"), Warehouse.new_run_id(now),
+    # Stored, so that Spark knows the size of the list and moves no rows if it is small enough to broadcast.
+    files = store(waiting_files(raw, BRONZE_TABLES[table], wh.ledger()), "waiting_files")
+    waiting = raw.filter(F.col("loaded_at").isNull()).join(files, "source_file", "left_semi")
+    return write_load(wh, table, waiting, Warehouse.new_run_id(now),
                       ntz_literal(now))
 
 

@@ -32,3 +32,14 @@ def test_batches_are_read_without_a_shuffle_of_their_rows(spark, tmp_path, no_br
     read = read_batches(spark, f"{tmp_path}/out")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "SortMergeJoin" not in plan(read) and read.count() == 100_000
+
+
+def test_waiting_rows_are_found_without_a_shuffle(spark, tmp_path, no_broadcast, monkeypatch):
+    landed = departures_df(spark, [departure(number="B6 1", source_file="new"),
+                                   departure(number="B6 2", source_file="old", loaded_at=t(1))])
+    raw = landed.crossJoin(spark.range(2000)).drop("id")
+    seen = []
+    monkeypatch.setattr(incremental, "write_load", lambda wh, table, rows, *_: seen.append(rows))
+    incremental.load_table(Warehouse(spark, f"{tmp_path}/wh"), "flights", raw, t(5))
+    assert "SortMergeJoin" not in plan(seen[0])
+    assert [tuple(r) for r in seen[0].groupBy("source_file").count().collect()] == [("new", 2000)]
