@@ -43,3 +43,15 @@ def test_waiting_rows_are_found_without_a_shuffle(spark, tmp_path, no_broadcast,
     incremental.load_table(Warehouse(spark, f"{tmp_path}/wh"), "flights", raw, t(5))
     assert "SortMergeJoin" not in plan(seen[0])
     assert [tuple(r) for r in seen[0].groupBy("source_file").count().collect()] == [("new", 2000)]
+
+
+def test_repeated_rows_are_counted_by_digest(spark):
+    values = [(None, "", 0.0, ["a"]), (None, "", -0.0, ["a"]), ("", None, 0.0, ["a"]), ("1:a", "", 0.0, ["a"]),
+              ("1", ":a", 0.0, ["a"]), ("x", "y", float("nan"), ["a", None]), ("x", "y", float("nan"), ["a", None]),
+              ("x", "y", None, ["a", ""]), ("x", "y", None, []), ("x", "y", None, None), ("x", "y", None, ["a,"])]
+    table = spark.createDataFrame(values, "a string, b string, c double, d array<string>")
+    assert table.select(sha256_of_row(table.schema).alias("k")).distinct().count() == table.distinct().count() == 9
+    report = quality.duplicate_rows_report({"t": table})
+    assert tuple(report.first()) == ("t", 11, 9, 2)
+    moved = [line for line in plan(report).splitlines() if "hashpartitioning" in line]
+    assert moved and not any("hashpartitioning(a#" in line for line in moved)
