@@ -79,15 +79,18 @@ class PartTable:
             f"{self.path}/_commits/commit={number + 1}")
 
     def merge(self, rows: DataFrame, part: str, keys: Sequence[str], order: Sequence[str],
-              mark: dt.datetime | None = None) -> None:
+              mark: dt.datetime | None = None) -> list[str]:
         """Keep, for each key, the first by ``order`` of its stored row and the new ones.
 
         ``part`` is an SQL expression that gives a row's part as plain text; it must depend on the
         key alone. Merging
-        the same rows again changes nothing.
+        the same rows again changes nothing. Returns the parts that the new rows fall into.
         """
         new = store(latest_by(rows, keys, order).withColumn("part", F.coalesce(F.expr(part), F.lit("none"))), "merge")
         touched = [row["part"] for row in new.select("part").distinct().collect()]
         if touched or self.is_new():
-            both = self.read(new.schema, touched).unionByName(new)
-            self.replace(latest_by(both, keys, order), mark=mark)
+            stored = {row["part"] for row in self._folders()[1] if row["folder"]}
+            if not stored.isdisjoint(touched):
+                new = latest_by(self.read(new.schema, touched).unionByName(new), keys, order)
+            self.replace(new, mark=mark)
+        return touched

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from contrail.functions.time import truncate_ntz
 from contrail.plans import bronze, silver
 from contrail.sources.parts import PartTable
 from contrail.sources.raw import RAW_DEPARTURES_SCHEMA, RAW_WEATHER_SCHEMA
+from contrail.sources.stored import store
 from contrail.streaming.common import (
     batch_writer, current_rows, read_batches, read_landed_stream, run_available,
 )
@@ -120,80 +117,57 @@ def read_load_monitor(spark: SparkSession, out: str) -> DataFrame:
             .agg(F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("files")))
 
 
+_SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("flight_key", T.StringType()),
+    T.StructField("loaded_at_ts_utc", T.TimestampNTZType()),
+    T.StructField("row_hash", T.BinaryType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("dep_delay_min", T.LongType()),
+    T.StructField("status_normalized", T.StringType()),
+    T.StructField("sched_dep_ts_utc", T.TimestampNTZType()),
+])
 ALERT_SCHEMA = T.StructType([
     T.StructField("flight_key", T.StringType()),
     T.StructField("alert_loaded_at", T.TimestampNTZType()),
     T.StructField("dep_delay_min", T.LongType()),
     T.StructField("status_normalized", T.StringType()),
     T.StructField("sched_dep_ts_utc", T.TimestampNTZType()),
-    T.StructField("alert_version", T.LongType()),
 ])
-_ALERT_STATE = ("snapshots string, alert_loaded_at timestamp_ntz, alert_delay long, "
-                "alert_version long")
-_SNAPSHOT_FIELDS = ["loaded_at_ts_utc", "row_hash", "source_file", "dep_delay_min",
-                    "status_normalized", "sched_dep_ts_utc"]
+_SCHEDULED_DAY = "date_format(sched_dep_ts_utc, 'yyyy-MM-dd')"
 
 
-def _rank_key(rec: list) -> tuple:
-    # Greatest row hash, then greatest source file; a NULL file ranks above any value.
-    return (rec[1], rec[2] is None, rec[2] or "")
-
-
-def _alert_step(key, batches, state: GroupState):
-    """Per flight: keep the chosen snapshot of each load, emit when the first delay changes.
-
-    State holds one small record per load that saw the flight (JSON text), plus
-    the alert last emitted and its version number.
-    """
-    flight_key = key[0]
-    if state.exists:
-        snaps_json, last_at, last_delay, version = state.get
-        best = {rec[0]: rec for rec in json.loads(snaps_json)}
-        last = (pd.Timestamp(last_at).isoformat() if last_at is not None else None, last_delay)
-    else:
-        best, last, version = {}, (None, None), 0
-    for batch in batches:
-        for rec in batch.itertuples(index=False):
-            loaded = pd.Timestamp(rec.loaded_at_ts_utc).isoformat()
-            cand = [loaded, bytes(rec.row_hash).hex(), rec.source_file, int(rec.dep_delay_min),
-                    rec.status_normalized, pd.Timestamp(rec.sched_dep_ts_utc).isoformat()]
-            cur = best.get(loaded)
-            if cur is None or _rank_key(cand) > _rank_key(cur):
-                best[loaded] = cand
-    delayed = sorted((r for r in best.values() if r[3] >= DELAY_THRESHOLD_MIN), key=lambda r: r[0])
-    emitted = None
-    if delayed:
-        first = delayed[0]
-        if (first[0], first[3]) != last:
-            version += 1
-            emitted = (flight_key, pd.Timestamp(first[0]).to_pydatetime(), first[3], first[4],
-                       pd.Timestamp(first[5]).to_pydatetime(), version)
-            last = (first[0], first[3])
-    last_at = pd.Timestamp(last[0]).to_pydatetime() if last[0] is not None else None
-    state.update((json.dumps(list(best.values())), last_at, last[1], version))
-    if emitted is not None:
-        yield pd.DataFrame([emitted], columns=[f.name for f in ALERT_SCHEMA.fields])
+def first_delays(snapshots: DataFrame) -> DataFrame:
+    """The earliest snapshot of each flight that shows a delay, as an alert."""
+    alert = F.struct(F.col("loaded_at_ts_utc").alias("alert_loaded_at"), *ALERT_SCHEMA.names[2:])
+    delayed = snapshots.filter(F.col("dep_delay_min") >= DELAY_THRESHOLD_MIN)
+    return delayed.groupBy("flight_key").agg(F.min_by(alert, "loaded_at_ts_utc").alias("alert")) \
+                  .select("flight_key", "alert.*")
 
 
 def stream_delay_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
     """One alert per flight the first time its snapshots show a delay of 15+ minutes.
 
-    An alert is emitted once and re-emitted only when a late-arriving snapshot
-    with an earlier load time changes which snapshot is the first delayed one.
+    ``raised`` logs each alert once; a flight has another one there only when a late snapshot with
+    an earlier load time, or a better one of the same load, changes which is the first delayed one.
+    ``alerts`` holds the current alert of each flight. Both follow from the chosen snapshot of each
+    flight and load, kept by day of departure, so a batch computes again only the days it touches.
     """
-    stream = read_landed_stream(spark, source, RAW_DEPARTURES_SCHEMA, max_files_per_trigger)
-    cleaned = (silver.clean_flights(_accepted_flights(stream))
-               .filter(F.col("flight_key").isNotNull())
-               .select("flight_key", *_SNAPSHOT_FIELDS))
-    alerts = cleaned.groupBy("flight_key").applyInPandasWithState(
-        _alert_step, outputStructType=ALERT_SCHEMA, stateStructType=_ALERT_STATE,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    run_available(alerts, checkpoint, batch_writer(out), output_mode="append")
+    snapshots, alerts = PartTable(spark, f"{out}/snapshots"), PartTable(spark, f"{out}/alerts")
+    log = batch_writer(f"{out}/raised")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = silver.clean_flights(_accepted_flights(batch)).filter(F.col("flight_key").isNotNull())
+        touched = snapshots.merge(rows.select(*_SNAPSHOT_SCHEMA.names), _SCHEDULED_DAY,
+                                  ["flight_key", "loaded_at_ts_utc"], silver.SNAPSHOT_DEDUP_ORDER)
+        current = store(first_delays(snapshots.read(_SNAPSHOT_SCHEMA, touched)), "delay_alerts")
+        log(current.exceptAll(alerts.read(ALERT_SCHEMA, touched)), batch_id)
+        # Last, so that a batch stopped before this raises the same alerts when it is replayed.
+        alerts.replace(current.withColumn("part", F.expr(_SCHEDULED_DAY)), emptied=touched)
+
+    run_available(read_landed_stream(spark, source, RAW_DEPARTURES_SCHEMA, max_files_per_trigger), checkpoint, update)
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """The current alert per flight (the newest version)."""
-    changes = read_batches(spark, out)
-    return current_rows(changes.withColumn("batch_id", F.col("alert_version")), ["flight_key"]) \
-        .drop("alert_version")
+    """The current alert per flight."""
+    return PartTable(spark, f"{out}/alerts").read(ALERT_SCHEMA)

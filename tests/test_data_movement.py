@@ -55,3 +55,17 @@ def test_repeated_rows_are_counted_by_digest(spark):
     assert tuple(report.first()) == ("t", 11, 9, 2)
     moved = [line for line in plan(report).splitlines() if "hashpartitioning" in line]
     assert moved and not any("hashpartitioning(a#" in line for line in moved)
+
+
+def test_alerts_are_raised_once_and_again_only_if_an_earlier_load_changes_them(spark, tmp_path):
+    def land(name, hour, revised):
+        row = departure(number="B6 1", departure_airport_iata="BOS", loaded_at=t(hour), source_file=name,
+                        movement__scheduledTime__utc="2026-02-01 10:00Z", movement__revisedTime__utc=revised)
+        departures_df(spark, [row]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landed")
+        streams.stream_delay_alerts(spark, f"{tmp_path}/landed", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        raised = read_batches(spark, f"{tmp_path}/out/raised").count()
+        return raised, [(r.alert_loaded_at, r.dep_delay_min) for r in streams.read_alerts(spark, f"{tmp_path}/out").collect()]
+
+    assert land("a", 5, "2026-02-01 10:30Z") == (1, [(t(5), 30)])
+    assert land("b", 6, "2026-02-01 10:50Z") == (1, [(t(5), 30)])
+    assert land("c", 4, "2026-02-01 10:20Z") == (2, [(t(4), 20)])
