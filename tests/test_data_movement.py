@@ -45,6 +45,12 @@ def test_waiting_rows_are_found_without_a_shuffle(spark, tmp_path, no_broadcast,
     assert [tuple(r) for r in seen[0].groupBy("source_file").count().collect()] == [("new", 2000)]
 
 
+def test_a_load_writes_both_outcomes_without_sorting(spark, tmp_path):
+    Warehouse(spark, str(tmp_path))
+    # A task sorts its rows as soon as it has as many files open as the setting allows.
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len(["accepted", "rejected"])
+
+
 def test_repeated_rows_are_counted_by_digest(spark):
     values = [(None, "", 0.0, ["a"]), (None, "", -0.0, ["a"]), ("", None, 0.0, ["a"]), ("1:a", "", 0.0, ["a"]),
               ("1", ":a", 0.0, ["a"]), ("x", "y", float("nan"), ["a", None]), ("x", "y", float("nan"), ["a", None]),
