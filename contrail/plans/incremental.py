@@ -166,12 +166,12 @@ def take_new_loads(wh: Warehouse, model: str) -> None:
 
 
 def stored_silver(wh: Warehouse, model: str) -> DataFrame:
-    """A silver model as stored; batches are reduced by key, since loads can share keys."""
+    """A silver model as stored; several batches are reduced by key, since loads can share keys."""
     table, build, keys, order, how = SILVER[model]
     folders = wh.version_folders("silver", model)
     if not folders:
         return build(wh.bronze(table, []))
-    if how == "merge":
+    if how == "merge" or len(folders) == 1:
         return wh.spark.read.parquet(folders[-1])
     batches = wh.spark.read.parquet(*folders)
     return latest_by(batches, keys, order).select(*batches.columns)

@@ -51,6 +51,16 @@ def test_a_load_writes_both_outcomes_without_sorting(spark, tmp_path):
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len(["accepted", "rejected"])
 
 
+def test_a_single_silver_batch_is_read_as_stored(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    raw = departures_df(spark, [departure(number="B6 1", departure_airport_iata="BOS", loaded_at=t(1),
+                                          movement__scheduledTime__utc="2026-02-01 10:00Z")] * 2)
+    incremental.load_history(wh, "flights", raw)
+    incremental.take_new_loads(wh, "flight_snapshots")
+    stored = incremental.stored_silver(wh, "flight_snapshots")
+    assert stored.count() == 1 and "Window" not in plan(stored)
+
+
 def test_repeated_rows_are_counted_by_digest(spark):
     values = [(None, "", 0.0, ["a"]), (None, "", -0.0, ["a"]), ("", None, 0.0, ["a"]), ("1:a", "", 0.0, ["a"]),
               ("1", ":a", 0.0, ["a"]), ("x", "y", float("nan"), ["a", None]), ("x", "y", float("nan"), ["a", None]),
