@@ -11,13 +11,15 @@ from contrail.plans import bronze, gold, silver
 from contrail.sources.catalog import create_schema, publish_table
 
 LOAD_TIMES = {"bronze": "loaded_at", "silver": "loaded_at_ts_utc", "gold": "snapshot_loaded_at_ts_utc"}
+#: Bronze columns that the published tables need: those of ``bronze.flights`` and one more for the snapshots.
+FLIGHT_COLUMNS = [*bronze.LOAD_BRONZE_FLIGHTS_COLUMNS, "airline__icao"]
 
 
 def publish_layers(spark: SparkSession, path: str, bronze_flights: DataFrame, bronze_weather: DataFrame) -> DataFrame:
     """Publish seven tables and report each: layer, table_name, row_count and last_loaded_at.
 
     Silver and gold are built from the published tables below them, flight snapshots from
-    ``bronze_flights`` with all its columns. Flight models are bucketed by flight, so the
+    ``bronze_flights`` with FLIGHT_COLUMNS. Flight models are bucketed by flight, so the
     training rows are aggregated per flight without moving the snapshots.
     """
     for layer in LOAD_TIMES:
