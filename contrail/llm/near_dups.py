@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 SKETCH, DEPTH, ROUNDS = 64, 3, (range(4), range(4, 16))
 #: Nodes with more members branch on in this many ways, and this many levels deep at most.
 SMALL_NODE, BRANCHES, LEVELS = 64, 4, 16
+#: Words of 64 bits in which the documents to be compared are marked.
+BIT_WORDS = 2**19
 MIXERS = np.random.default_rng(11).integers(1, 2**63, (2, SKETCH), np.uint64) | np.uint64(1)
 
 
@@ -171,6 +173,18 @@ def places_to_compare(sets: DataFrame, trees: range, similarity: float) -> DataF
         read, "block long, doc_id long").distinct()
 
 
+def likely_members(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """The documents that ``places`` names and a few more, chosen without moving any text.
+
+    The ids are marked in a bit set of fixed size, which every task can hold.
+    """
+    slot = F.xxhash64("doc_id")
+    word, bit = F.pmod(slot, F.lit(BIT_WORDS)).alias("word"), F.expr("1L << cast(xxhash64(doc_id) >>> 58 as int)")
+    marks = places.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return documents.select("doc_id", "text", word).join(F.broadcast(marks), "word") \
+                    .filter(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def compare(places: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """(a, b) links that connect what is similar within each block, on full sets.
 
@@ -202,7 +216,7 @@ def compare(places: DataFrame, documents: DataFrame, similarity: float) -> DataF
                     root[root == root[k]] = root[p]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    texts = documents.select("doc_id", "text").join(places, "doc_id").select("block", "doc_id", "text")
+    texts = likely_members(documents, places).join(places, "doc_id").select("block", "doc_id", "text")
     sets = texts.mapInArrow(read, "block long, doc_id long, words binary")
     return sets.groupBy("block").applyInPandas(link, "a long, b long")
 
